@@ -49,7 +49,7 @@ def late_hits(hits: DataFrame, min_delay_hours: int = 1) -> DataFrame:
     """Lines delivered in a file of a later hour than the hour they happened in."""
     day = F.regexp_extract("file_name", DELIVERY_FILE_PATTERN, 1)
     hour = F.regexp_extract("file_name", DELIVERY_FILE_PATTERN, 2).cast("int")
-    delivered_day = F.try_to_date(day, F.lit("yyyyMMdd")) if hasattr(F, "try_to_date") else F.to_date(day, "yyyyMMdd")
+    delivered_day = F.try_to_date(day, "yyyyMMdd")
     delivery_epoch = (
         F.datediff(delivered_day, F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + hour * 3600
     )
@@ -94,8 +94,12 @@ def field_parse_failures(hits: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(F.lit("hit_time_gmt").alias("field"), F.col("tp").alias("present"), F.col("ti").alias("invalid")),
-                F.struct(F.lit("date_time"), F.col("dp"), F.col("di")),
-                F.struct(F.lit("price"), F.coalesce("pp", F.lit(0).cast("bigint")), F.coalesce("pi", F.lit(0).cast("bigint"))),
+                F.struct(F.lit("date_time").alias("field"), F.col("dp").alias("present"), F.col("di").alias("invalid")),
+                F.struct(
+                    F.lit("price").alias("field"),
+                    F.coalesce("pp", F.lit(0).cast("bigint")).alias("present"),
+                    F.coalesce("pi", F.lit(0).cast("bigint")).alias("invalid"),
+                ),
             )
         )
     )
