@@ -189,6 +189,7 @@ def write_reports_per_file(
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs = jvm.org.apache.hadoop.fs.Path(scratch).getFileSystem(conf)
+    fs.setWriteChecksum(False)
     written = []
     for row in checks.filter("valid").join(dated, "file_name", "left").collect():
         name = row["report_file"] or f"{date.today():%Y-%m-%d}{cfg.report_suffix}"

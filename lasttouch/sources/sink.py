@@ -48,6 +48,7 @@ def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     )
     target = f"{out_dir.rstrip('/')}/{file_name}"
     jvm, conf, fs, scratch_path = _jvm_fs(spark, scratch)
+    fs.setWriteChecksum(False)  # no checksum sidecar: the folder holds just the report
     parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
     target_path = jvm.org.apache.hadoop.fs.Path(target)
     if parts:
