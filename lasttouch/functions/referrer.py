@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lasttouch.functions.text import clean_field, strip_ws
@@ -20,10 +20,6 @@ from lasttouch.functions.text import clean_field, strip_ws
 AUTHORITY_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
 # Text before the first ? (no # before it); group 1 is the query up to #.
 QUERY_PATTERN = r"^[^?#]*\?([^#]*)"
-# An opening bracket with no closing one after it.
-OPEN_BRACKET_UNCLOSED = r"\[[^\]]*$"
-# A closing bracket with no opening one before it.
-CLOSE_BRACKET_UNOPENED = r"^[^\[]*\]"
 # A percent sign that does not start a two-digit hex escape; it stays literal.
 STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
@@ -41,29 +37,38 @@ def url_component_decode(text: Column) -> Column:
 
 
 def authority(ref: Column) -> Column:
-    """The raw authority of a prepared referrer, NULL when there is no ``//`` part."""
-    return F.when(ref.rlike(AUTHORITY_PATTERN), F.regexp_extract(ref, AUTHORITY_PATTERN, 1))
+    """The raw authority of a prepared referrer; empty when there is no ``//`` part or
+    the authority is empty (neither gives a domain)."""
+    return F.regexp_extract(ref, AUTHORITY_PATTERN, 1)
 
 
 def brackets_ok(auth: Column) -> Column:
-    """False when the authority has an unbalanced ``[`` or ``]``; true when there is none."""
-    return F.coalesce(
-        ~(auth.rlike(OPEN_BRACKET_UNCLOSED) | auth.rlike(CLOSE_BRACKET_UNOPENED)),
-        F.lit(True),
-    )
+    """False when the authority has a ``[`` with no ``]`` after it, or a ``]`` with no
+    ``[`` before it; true otherwise (also for NULL). Plain string search, no regex."""
+    first_open, first_close = F.instr(auth, "["), F.instr(auth, "]")
+    # Positions counted from the end: a smaller one lies later in the authority.
+    last_open_back, last_close_back = F.instr(F.reverse(auth), "["), F.instr(F.reverse(auth), "]")
+    open_unclosed = (last_open_back > 0) & ((last_close_back == 0) | (last_close_back > last_open_back))
+    close_unopened = (first_close > 0) & ((first_open == 0) | (first_open > first_close))
+    bad = F.when(auth.contains("[") | auth.contains("]"), open_unclosed | close_unopened).otherwise(F.lit(False))
+    return F.coalesce(~bad, F.lit(True))
 
 
-def domain_of(auth: Column) -> Column:
-    """Lower-cased authority with the first ``www.`` removed wherever it occurs."""
-    return F.regexp_replace(F.lower(auth), r"^(.*?)www\.", "$1")
+def domain_of(low: Column) -> Column:
+    """A lower-cased authority with its first ``www.`` removed wherever it occurs."""
+    at = F.instr(low, "www.")
+    return F.when(at > 0, F.concat(F.substring(low, 1, at - 1), F.substr(low, at + 4))).otherwise(low)
 
 
 def query_pairs(ref: Column, search_params: Sequence[str]) -> Column:
     """Array of (priority, raw value), in URL order, for each ``&`` piece of the query that
     has ``=`` and a non-empty raw value and whose decoded name is a listed search
     parameter. priority is the 1-based position of the name in ``search_params``."""
+    return _pairs_of_query(F.regexp_extract(ref, QUERY_PATTERN, 1), search_params)
+
+
+def _pairs_of_query(query: Column, search_params: Sequence[str]) -> Column:
     names = F.array(*[F.lit(n) for n in search_params])
-    query = F.when(ref.rlike(QUERY_PATTERN), F.regexp_extract(ref, QUERY_PATTERN, 1))
     kept = F.filter(F.split(query, "&"), lambda p: (F.instr(p, "=") > 0) & (F.length(p) > F.instr(p, "=")))
     pairs = F.transform(
         kept,
@@ -118,31 +123,40 @@ def may_be_search(referrer: Column | str, owned_domain: str) -> Column:
     """Cheap necessary condition for a search touch: an external authority and a ``?``.
     Lets jobs drop most lines before the full keyword parse."""
     ref = prepared_referrer(referrer)
-    auth = F.regexp_extract(ref, AUTHORITY_PATTERN, 1)
+    auth = authority(ref)
     return F.coalesce(
         ref.contains("?") & (F.length(auth) > 0) & ~F.lower(auth).contains(owned_domain.lower()),
         F.lit(False),
     )
 
 
-def referrer_parts(referrer: Column | str, owned_domain: str, search_params: Sequence[str]) -> Column:
-    """One struct per referrer with every derived part:
+def with_referrer_parts(df: DataFrame, referrer: str, owned_domain: str, search_params: Sequence[str],
+                        out: str = "_ref") -> DataFrame:
+    """Adds ``out``, a struct with every derived part of the referrer:
 
     present: the stripped referrer is non-empty.
     domain: search engine domain, NULL without a usable authority.
     external: the authority does not contain the owned domain (NULL without a domain).
     choice: struct of the chosen search parameter and its keyword, fields NULL without one.
+
+    Each intermediate value is its own projected column, so every regular expression
+    runs once per line instead of once per use.
     """
     ref = prepared_referrer(referrer)
-    auth = authority(ref)
-    ok = brackets_ok(auth)
-    usable_auth = F.when(ok & (F.length(auth) > 0), auth)
-    domain = domain_of(usable_auth)
-    external = ~F.lower(usable_auth).contains(owned_domain.lower())
-    choice = F.when(ok, keyword_choice(query_pairs(ref, search_params), search_params))
-    return F.struct(
-        ref.isNotNull().alias("present"),
-        domain.alias("domain"),
-        external.alias("external"),
-        choice.alias("choice"),
+    staged = (
+        df.withColumn("_r", ref)
+        .withColumn("_auth", authority(F.col("_r")))
+        .withColumn("_query", F.regexp_extract(F.col("_r"), QUERY_PATTERN, 1))
+        .withColumn("_ok", brackets_ok(F.col("_auth")))
+        .withColumn("_low", F.when(F.col("_ok") & (F.length("_auth") > 0), F.lower("_auth")))
     )
+    choice = F.when(F.col("_ok"), keyword_choice(_pairs_of_query(F.col("_query"), search_params), search_params))
+    return staged.withColumn(
+        out,
+        F.struct(
+            F.col("_r").isNotNull().alias("present"),
+            domain_of(F.col("_low")).alias("domain"),
+            (~F.col("_low").contains(owned_domain.lower())).alias("external"),
+            choice.alias("choice"),
+        ),
+    ).drop("_r", "_auth", "_query", "_ok", "_low")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, REQUIRED_COLUMNS, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
+from lasttouch.session import materialize
 
 
 def normalize_hits(hits: DataFrame) -> DataFrame:
@@ -35,43 +36,32 @@ def identified_hits(hits: DataFrame) -> DataFrame:
 
 
 def _with_referrer(hits: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    return hits.withColumn("_ref", referrer.referrer_parts("referrer", cfg.owned_domain, cfg.search_params))
+    return referrer.with_referrer_parts(hits, "referrer", cfg.owned_domain, cfg.search_params)
 
 
-def search_domain(hits: DataFrame) -> DataFrame:
+def search_domain(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer has a usable authority, with its search engine domain."""
-    ref = referrer.prepared_referrer("referrer")
-    auth = referrer.authority(ref)
-    usable = F.when(referrer.brackets_ok(auth) & (F.length(auth) > 0), auth)
     return (
-        hits.select("hit_seq", referrer.domain_of(usable).alias("domain"))
+        _with_referrer(hits, cfg)
+        .select("hit_seq", F.col("_ref.domain").alias("domain"))
         .filter(F.col("domain").isNotNull())
     )
 
 
 def external_referrers(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer authority does not contain the owned domain."""
-    ref = referrer.prepared_referrer("referrer")
-    auth = referrer.authority(ref)
-    usable = F.when(referrer.brackets_ok(auth) & (F.length(auth) > 0), auth)
     return (
-        hits.select(
-            "hit_seq",
-            referrer.domain_of(usable).alias("domain"),
-            (~F.lower(usable).contains(cfg.owned_domain.lower())).alias("_external"),
-        )
-        .filter(F.col("domain").isNotNull() & F.col("_external"))
-        .drop("_external")
+        _with_referrer(hits, cfg)
+        .filter(F.col("_ref.domain").isNotNull() & F.col("_ref.external"))
+        .select("hit_seq", F.col("_ref.domain").alias("domain"))
     )
 
 
 def search_keyword(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer query yields a keyword under the parameter priority."""
-    ref = referrer.prepared_referrer("referrer")
-    ok = referrer.brackets_ok(referrer.authority(ref))
-    choice = F.when(ok, referrer.keyword_choice(referrer.query_pairs(ref, cfg.search_params), cfg.search_params))
     return (
-        hits.select("hit_seq", choice["keyword"].alias("search_keyword"))
+        _with_referrer(hits, cfg)
+        .select("hit_seq", F.col("_ref.choice.keyword").alias("search_keyword"))
         .filter(F.col("search_keyword").isNotNull())
     )
 
@@ -169,7 +159,9 @@ def enrich_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
-def attribution_lines(hits: DataFrame, cfg: AttributionConfig, keep: tuple[str, ...] = ()) -> DataFrame:
+def attribution_lines(
+    hits: DataFrame, cfg: AttributionConfig, keep: tuple[str, ...] = (), materialized: bool = True
+) -> DataFrame:
     """The lines attribution needs: identified lines that may be a search touch or are a
     purchase. Only cheap tests (trim and regular expressions) filter the lines, so the
     filter the optimizer pushes to the scan never repeats the URL and price parsing.
@@ -177,12 +169,16 @@ def attribution_lines(hits: DataFrame, cfg: AttributionConfig, keep: tuple[str,
     Columns: hit_seq, ip, user_agent, hit_time, touch (struct of search_domain and
     search_keyword, NULL when none), revenue (NULL unless a purchase above zero), plus
     ``keep``. Lines with neither touch nor revenue may remain; they give and get nothing.
+
+    With ``materialized`` (batch input only) the parsed lines are written once to the
+    shared checkpoint folder: attribution reads them twice (slice scan and carry-in), and
+    parsing referrers and prices is the most expensive step of the whole job.
     """
     is_purchase = events.has_event("event_list", cfg.purchase_event)
     candidates = _visitor(hits).filter(
         identified_filter() & (is_purchase | referrer.may_be_search("referrer", cfg.owned_domain))
     )
-    return (
+    lines = (
         touch_columns(candidates, cfg)
         .withColumn("_rev", F.when(is_purchase, products.revenue("product_list")))
         .select(
@@ -198,6 +194,7 @@ def attribution_lines(hits: DataFrame, cfg: AttributionConfig, keep: tuple[str,
             *keep,
         )
     )
+    return materialize(lines, "attribution-lines") if materialized else lines
 
 
 def product_items(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -116,9 +116,8 @@ def referrer_mix(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Da
         .when(parts["choice"]["keyword"].isNotNull(), "search")
         .otherwise("other_external")
     )
-    classified = _visitor(hits).select(
-        referrer.referrer_parts("referrer", cfg.owned_domain, cfg.search_params).alias("_ref"),
-        identified_filter().alias("_identified"),
+    classified = referrer.with_referrer_parts(_visitor(hits), "referrer", cfg.owned_domain, cfg.search_params).select(
+        "_ref", identified_filter().alias("_identified")
     )
     return (
         classified.select(cls.alias("referrer_class"), "_identified")

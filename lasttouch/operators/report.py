@@ -41,7 +41,7 @@ def rank_by_revenue(totals: DataFrame) -> DataFrame:
     ascending in binary order. Ranked by a range-partitioned sort, not one task."""
     ranked = global_rank(
         totals.select("search_domain", "search_keyword", "revenue"),
-        [F.col("revenue").desc(), F.col("search_domain").asc(), F.col("search_keyword").asc()],
+        [("revenue", True), ("search_domain", False), ("search_keyword", False)],
     )
     return ranked.select("search_domain", "search_keyword", "revenue", "rank")
 
@@ -54,14 +54,18 @@ def _report_rows(totals: DataFrame) -> DataFrame:
     )
 
 
-def report_order(domain: str = "search_engine_domain") -> list[Column]:
-    return [F.col("revenue").desc(), F.col(domain).asc(), F.col("search_keyword").asc()]
+# Report order: revenue descending, then domain and keyword ascending (binary order).
+REPORT_ORDER = (("revenue", True), ("search_engine_domain", False), ("search_keyword", False))
+
+
+def report_order() -> list[Column]:
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in REPORT_ORDER]
 
 
 def keyword_report_from_credits(credited: DataFrame) -> DataFrame:
     """Ranked report: revenue summed exactly, rounded half-up to cents once, then ranked."""
     rows = _report_rows(revenue_by_keyword(credited))
-    ranked = global_rank(rows, report_order())
+    ranked = global_rank(rows, REPORT_ORDER)
     return ranked.select("search_engine_domain", "search_keyword", "revenue", "rank")
 
 

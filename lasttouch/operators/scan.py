@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lasttouch.session import materialize
+
 
 def prior_max(
     rows: DataFrame,
@@ -66,33 +68,67 @@ def prior_max(
         .select(*keys, b, F.max("_bmax").over(carry_spec).alias("_carry"))
         .filter(F.col("_carry").isNotNull())
     )
-    # Later buckets hold later orders, so the row's own slice wins whenever it has a value.
     joined = hits.join(carry, [*keys, b], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop(
+    return joined.withColumn(out, F.greatest(F.col("_within"), F.col("_carry"))).drop(
         "_within", "_carry", "_bmax", "_rn", b, v
     )
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
-    """Adds ``out``: 1..n in the total order ``order`` (which must break every tie).
+def global_rank(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool]],
+    out: str = "rank",
+    rows_per_slice: int = 500_000,
+    sample_per_slice: int = 64,
+) -> DataFrame:
+    """Adds ``out``: 1..n in the total order ``order``, given as (non-null column,
+    descending) pairs that together break every tie.
 
-    The rows are range-partitioned and sorted by ``order``; each row's position inside
-    its partition comes from ``monotonically_increasing_id`` and the offset of its
-    partition from a per-partition count. Only that count, one row per partition, is
-    broadcast, so no single task ever holds the whole table.
+    The input is written once (``materialize``) and then cut into ordered slices of about
+    ``rows_per_slice`` rows: split keys come from a seeded sample (a bounded number of
+    rows reaches the driver), each row finds its slice by comparing its key with the
+    split keys, a per-slice count gives each slice's offset, and a window numbers the
+    rows inside each slice. Every step is deterministic and no task holds more than one
+    slice.
     """
-    sorted_df = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    data = materialize(df, "rank-input")
+    n = data.count()
+    slices = max(1, -(-n // rows_per_slice))
+    splits: list = []
+    if slices > 1:
+        fraction = min(1.0, slices * sample_per_slice / n)
+        keys = [c for c, _ in order]
+        sample = data.sample(fraction=fraction, seed=17).select(*keys).orderBy(*_order_exprs(order)).collect()
+        step = max(1, len(sample) // slices)
+        splits = [tuple(r) for r in sample[step::step]][: slices - 1]
+    slice_id = F.lit(0)
+    for split in splits:
+        slice_id = slice_id + F.when(~_before(order, split), 1).otherwise(0)
+    tagged = data.withColumn("_slice", slice_id.cast("int"))
+    counts = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, running = [], 0
+    for row in sorted(counts, key=lambda r: r["_slice"]):
+        offsets.append((row["_slice"], running))
+        running += row["_n"]
+    # At most one row per slice: a broadcast of proven small size.
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_slice int, _before bigint")
+    w = Window.partitionBy("_slice").orderBy(*_order_exprs(order))
+    ranked = tagged.join(F.broadcast(offset_df), "_slice").withColumn(
+        out, (F.col("_before") + F.row_number().over(w)).cast("int")
     )
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
-        "_pid", "_before", "_first"
-    )
-    ranked = sorted_df.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(
-        out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int")
-    ).drop("_pid", "_mid", "_before", "_first")
+    return ranked.drop("_slice", "_before")
+
+
+def _order_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+
+
+def _before(order: Sequence[tuple[str, bool]], split: tuple) -> Column:
+    """True when the row's key sorts strictly before ``split``."""
+    result = F.lit(False)
+    for (c, desc), v in reversed(list(zip(order, split))):
+        col, lit = F.col(c), F.lit(v)
+        first = col > lit if desc else col < lit
+        result = first | ((col == lit) & result)
+    return result

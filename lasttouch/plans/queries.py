@@ -30,7 +30,7 @@ def identified_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_domain(spark: SparkSession, folder: str) -> DataFrame:
-    return hits.search_domain(_hits(spark, folder))
+    return hits.search_domain(_hits(spark, folder), cfg)
 
 
 def external_referrers(spark: SparkSession, folder: str) -> DataFrame:

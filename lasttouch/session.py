@@ -45,3 +45,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input partitions than the cluster
+    has task slots (a small file written as one row group is read by one task).
+
+    Parsing the feed costs far more than moving its raw rows once, so a round-robin
+    repartition pays off for such inputs; a large input already has enough splits and
+    is returned unchanged, with no shuffle added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a fresh folder below the shared checkpoint
+    folder and return it read back. Used where a plan would otherwise compute the same
+    expensive input twice; it also cuts the lineage, so a lost executor costs a re-read
+    instead of a recomputation. Streaming frames are returned unchanged."""
+    if df.isStreaming:
+        return df
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -68,5 +68,5 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    ranked = global_rank(lines, [F.col("_start").asc(), F.col("_id").asc()], out="line_no")
+    ranked = global_rank(lines, [("_start", False), ("_id", False)], out="line_no")
     return ranked.select("line_no", "line")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lasttouch.session import spread_small_scan
+
 HIT_LOG_COLUMNS = (
     "hit_seq", "file_name", "hitid_high", "hitid_low", "hit_time_gmt", "date_time",
     "visid_high", "visid_low", "visit_num", "visit_page_num", "user_agent", "ip",
@@ -19,12 +21,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def hit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The hit feed: one row per delivered line, ``hit_seq`` giving line order."""
-    return read_table(spark, folder, "hit_log")
+    return spread_small_scan(read_table(spark, folder, "hit_log"))
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of delivered export files: (file_name, line_no, line)."""
-    return read_table(spark, folder, "feed_lines")
+    return spread_small_scan(read_table(spark, folder, "feed_lines"))
 
 
 def event_codes(spark: SparkSession, folder: str) -> DataFrame:

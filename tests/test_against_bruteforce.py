@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from lasttouch.config import AttributionConfig
 from lasttouch.operators import attribution, hits, report
 from lasttouch.sources import tables
 from tests import bruteforce as bf
@@ -78,3 +79,28 @@ def test_keyword_report(feed):
     assert [r["rank"] for r in ordered] == list(range(1, len(got) + 1))
     keys = [(-r["revenue"], r["search_engine_domain"], r["search_keyword"]) for r in ordered]
     assert keys == sorted(keys)
+
+
+SMALL = AttributionConfig(seq_bucket_lines=64, time_bucket_seconds=600)
+
+
+def test_small_buckets_same_credits(feed):
+    df, expected = feed
+    seq = _by_seq(attribution.attribute_sequence(df, SMALL), "touch_seq", "search_domain", "search_keyword", "revenue")
+    assert seq == bf.attribute_sequence(expected)
+    tim = _by_seq(attribution.attribute_event_time(df, SMALL), "touch_seq", "search_domain", "search_keyword", "revenue")
+    assert tim == bf.attribute_event_time(expected)
+
+
+def test_out_of_order_small_buckets(feed):
+    df, expected = feed
+    got = _by_seq(attribution.out_of_order_hits(df, SMALL), "hit_time", "prior_max_time")
+    best, want = {}, {}
+    for e in sorted(expected, key=lambda x: x["hit_seq"]):
+        if not e["identified"] or e["hit_time"] is None:
+            continue
+        v = (e["ip"], e["user_agent"])
+        if v in best and best[v] > e["hit_time"]:
+            want[e["hit_seq"]] = (e["hit_time"], best[v])
+        best[v] = max(best.get(v, e["hit_time"]), e["hit_time"])
+    assert got == want
