@@ -48,17 +48,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input partitions than the cluster
-    has task slots (a small file written as one row group is read by one task).
-
-    Parsing the feed costs far more than moving its raw rows once, so a round-robin
-    repartition pays off for such inputs; a large input already has enough splits and
-    is returned unchanged, with no shuffle added.
+    """Spread a scan over all task slots when it has fewer input partitions than the
+    cluster has slots (a small file written as one row group is read by one task).
+
+    Such an input is written once as one file per slot below the shared checkpoint
+    folder and read back, so every later scan runs on all cores and still gets filter
+    pushdown and column pruning. (A plain repartition would not do: the optimizer pushes
+    filters below it, back into the single scan task.) An input that already has enough
+    splits is returned unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
+        return df
+    return materialize(df.repartition(slots), "spread-input")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
