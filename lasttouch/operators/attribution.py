@@ -21,6 +21,7 @@ from lasttouch.operators.hits import (
     _visitor,
     attribution_lines,
     identified_filter,
+    line_order,
     purchase_hits,
     search_hits,
 )
@@ -55,7 +56,9 @@ def credit_sequence(lines: DataFrame, cfg: AttributionConfig, partition: tuple[s
         "hit_seq",
         F.when(
             F.col("touch").isNotNull(),
-            F.struct(F.col("hit_seq").alias("seq"), F.col("touch").alias("touch")),
+            F.struct(
+                line_order(lines).alias("order"), F.col("hit_seq").alias("seq"), F.col("touch").alias("touch")
+            ),
         ),
         inclusive=True,
         targets=F.col("revenue").isNotNull(),
@@ -183,10 +186,12 @@ def visitor_latest_touch(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFI
 
 
 def latest_touch_of(searches: DataFrame) -> DataFrame:
-    """Per visitor: greatest-hit_seq touch and the count of touch lines (an aggregate with
-    map-side combine, so a busy visitor is no hot spot)."""
+    """Per visitor: the touch of its latest search line and the count of touch lines (an
+    aggregate with map-side combine, so a busy visitor is no hot spot)."""
     agg = searches.groupBy("ip", "user_agent").agg(
-        F.max(F.struct("hit_seq", "search_domain", "search_keyword")).alias("t"),
+        F.max(
+            F.struct(line_order(searches).alias("o"), "hit_seq", "search_domain", "search_keyword")
+        ).alias("t"),
         F.count(F.lit(1)).alias("touch_count"),
     )
     return agg.select(

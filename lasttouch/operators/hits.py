@@ -26,6 +26,15 @@ def _visitor(hits: DataFrame) -> DataFrame:
     return hits.withColumn("ip", clean_field("ip")).withColumn("user_agent", clean_field("user_agent"))
 
 
+def line_order(df: DataFrame) -> Column:
+    """Key that orders lines as the feed does: hit_seq, preceded by the file split
+    (``seq_bucket``) when the table was read from text files, whose ids only increase
+    within a split."""
+    if "seq_bucket" in df.columns:
+        return F.struct(F.col("seq_bucket").alias("split"), F.col("hit_seq").alias("seq"))
+    return F.col("hit_seq")
+
+
 def identified_filter() -> Column:
     return F.col("ip").isNotNull() & F.col("user_agent").isNotNull()
 
@@ -121,6 +130,7 @@ def search_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Dat
             times.parse_epoch("hit_time_gmt").alias("hit_time"),
             "search_domain",
             "search_keyword",
+            *(["seq_bucket"] if "seq_bucket" in hits.columns else []),
         )
     )
 
@@ -191,6 +201,7 @@ def attribution_lines(
                 F.struct("search_domain", "search_keyword"),
             ).alias("touch"),
             F.when(F.col("_rev") > 0, F.col("_rev")).alias("revenue"),
+            *(["seq_bucket"] if "seq_bucket" in hits.columns else []),
             *keep,
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
-from lasttouch.operators.hits import _visitor, identified_filter, touch_columns
+from lasttouch.operators.hits import _visitor, identified_filter, line_order, touch_columns
 from lasttouch.session import broadcast_if_small
 
 # Columns that are not part of a hit's content: its position and delivery file.
@@ -37,10 +37,14 @@ def dedup_hits(hits: DataFrame) -> DataFrame:
     """One line per distinct hit: the copy with the smallest hit_seq, all columns kept.
     A single aggregate; the content columns are the grouping key."""
     cols = content_columns(hits)
-    kept = hits.groupBy(*cols).agg(F.min(F.struct("hit_seq", "file_name")).alias("_first"))
+    extra = ["seq_bucket"] if "seq_bucket" in hits.columns else []
+    kept = hits.groupBy(*cols).agg(
+        F.min(F.struct(line_order(hits).alias("o"), "hit_seq", "file_name", *extra)).alias("_first")
+    )
     return kept.select(
         F.col("_first.hit_seq").alias("hit_seq"),
         F.col("_first.file_name").alias("file_name"),
+        *[F.col(f"_first.{c}").alias(c) for c in extra],
         *cols,
     ).select(*hits.columns)
 
@@ -129,9 +133,10 @@ def referrer_mix(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Da
 def busiest_visitors(hits: DataFrame, k: int = 20) -> DataFrame:
     """The k visitors with the most lines and their share of identified lines. The top k
     is taken per task before the final merge; only k rows are ranked in one place."""
-    per = _visitor(hits).filter(identified_filter()).groupBy("ip", "user_agent").agg(F.count(F.lit(1)).alias("hits"))
+    identified = _visitor(hits).filter(identified_filter())
+    per = identified.groupBy("ip", "user_agent").agg(F.count(F.lit(1)).alias("hits"))
     top = per.orderBy(F.col("hits").desc(), F.col("ip").asc(), F.col("user_agent").asc()).limit(k)
-    total = per.agg(F.sum("hits").alias("_all"))
+    total = identified.agg(F.count(F.lit(1)).alias("_all"))
     w = Window.orderBy(F.col("hits").desc(), F.col("ip").asc(), F.col("user_agent").asc())
     return (
         top.crossJoin(F.broadcast(total))

@@ -11,6 +11,7 @@ from lasttouch.functions import events, products, times
 from lasttouch.operators import attribution as attr
 from lasttouch.operators.hits import _visitor, attribution_lines, identified_filter, search_hits
 from lasttouch.operators.scan import global_rank
+from lasttouch.session import materialize
 
 MONEY = DecimalType(28, 2)
 EXACT = DecimalType(28, 6)
@@ -102,10 +103,6 @@ def format_report(report: DataFrame) -> DataFrame:
     )
 
 
-def _total_row(credited: DataFrame) -> DataFrame:
-    return credited.agg(F.sum("revenue").alias("_total"))
-
-
 def revenue_by_engine(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Credited revenue per search engine domain with its share of all credited revenue."""
     credited = credits(hits, cfg)
@@ -114,8 +111,10 @@ def revenue_by_engine(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
         F.count(F.lit(1)).alias("purchases"),
         F.countDistinct("search_keyword").alias("keywords"),
     )
-    # One-row total: a broadcast of a single row.
-    with_total = per.crossJoin(F.broadcast(_total_row(credited)))
+    # One row per domain, written once; the grand total is read from it, so the
+    # attribution runs once.
+    per = materialize(per, "engine-totals")
+    with_total = per.crossJoin(F.broadcast(per.agg(F.sum("_exact").alias("_total"))))
     return with_total.select(
         "search_domain",
         F.col("_exact").cast(MONEY).alias("revenue"),
