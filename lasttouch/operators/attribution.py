@@ -108,6 +108,8 @@ def credit_event_time(lines: DataFrame, cfg: AttributionConfig, partition: tuple
         F.col("prior.touch.search_domain").alias("search_domain"),
         F.col("prior.touch.search_keyword").alias("search_keyword"),
         "revenue",
+        "hit_time",
+        F.col("prior.time").alias("touch_time"),
     )
 
 
@@ -234,6 +236,24 @@ def attribution_mode_diff(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONF
     )
 
 
+def touch_to_purchase_lag(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per search engine domain, hours from the credited touch to the purchase under
+    event-time attribution: credited purchases, mean, and approximate median and 90th
+    percentile (fixed-size sketches, merged map-side, so a dominant domain is no hot spot)."""
+    lag = (F.col("hit_time") - F.col("touch_time")) / 3600.0
+    return (
+        credit_event_time(attribution_lines(hits, cfg), cfg)
+        .withColumn("lag_hours", lag)
+        .groupBy("search_domain")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.avg("lag_hours").alias("mean_lag_hours"),
+            F.percentile_approx("lag_hours", 0.5, 10_000).alias("median_lag_hours"),
+            F.percentile_approx("lag_hours", 0.9, 10_000).alias("p90_lag_hours"),
+        )
+    )
+
+
 def out_of_order_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Identified lines whose hit time is below that of an earlier line of the visitor."""
     lines = (
@@ -266,4 +286,5 @@ __all__ = [
     "out_of_order_hits",
     "credit_sequence",
     "credit_event_time",
+    "touch_to_purchase_lag",
 ]

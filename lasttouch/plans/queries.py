@@ -105,6 +105,10 @@ def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.attribution_mode_diff(_hits(spark, folder), cfg)
 
 
+def touch_to_purchase_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.touch_to_purchase_lag(_hits(spark, folder), cfg)
+
+
 def out_of_order_hits(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.out_of_order_hits(_hits(spark, folder), cfg)
 
@@ -130,6 +134,10 @@ def keyword_report_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return report.keyword_report(quality.dedup_hits(_hits(spark, folder)), cfg, report.SEQUENCE)
 
 
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.format_report(report.keyword_report(_hits(spark, folder), cfg))
+
+
 def keywords_found(spark: SparkSession, folder: str) -> DataFrame:
     return report.keywords_found(report.keyword_report(_hits(spark, folder), cfg))
 
