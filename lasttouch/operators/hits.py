@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lasttouch.config import DEFAULT_CONFIG, REQUIRED_COLUMNS, AttributionConfig
+from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
 from lasttouch.session import materialize
 
 
+# Output order of the normalized working fields.
+NORMALIZED_ORDER = ("hit_time_gmt", "date_time", "ip", "user_agent", "event_list", "product_list", "referrer")
+
+
 def normalize_hits(hits: DataFrame) -> DataFrame:
     """The seven working fields of every line, stripped, with blank as NULL."""
-    return hits.select("hit_seq", *[clean_field(c).alias(c) for c in REQUIRED_COLUMNS])
+    return hits.select("hit_seq", *[clean_field(c).alias(c) for c in NORMALIZED_ORDER])
 
 
 def _visitor(hits: DataFrame) -> DataFrame:
@@ -255,5 +259,4 @@ __all__ = [
     "attribution_lines",
     "product_items",
     "search_param_usage",
-    "strip_ws",
 ]

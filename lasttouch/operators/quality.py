@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
-from lasttouch.operators.hits import _visitor, identified_filter, line_order, touch_columns
+from lasttouch.operators.hits import _visitor, identified_filter, line_order
 from lasttouch.session import broadcast_if_small
 
 # Columns that are not part of a hit's content: its position and delivery file.
@@ -154,7 +154,3 @@ def event_mix(hits: DataFrame, codes: DataFrame, max_lookup_rows: int = 100_000)
     )
     lookup = broadcast_if_small(codes.select("event_code", "event_name"), max_lookup_rows)
     return per_code.join(lookup, "event_code", "left").select("event_code", "event_name", "hits")
-
-
-def search_touch_lines(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    return touch_columns(hits, cfg)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events
 from lasttouch.operators.hits import _visitor, attribution_lines, identified_filter
-from lasttouch.operators.report import EXACT, revenue_by_keyword
+from lasttouch.operators.report import revenue_by_keyword
 from lasttouch.plans.incremental import TOTALS_SCHEMA, StateStore, _merge_totals
 
 # Ship this module's Python functions to executors by value, so the state functions run
@@ -164,5 +164,4 @@ __all__ = [
     "running_totals",
     "line_counters_stream",
     "quality_summary_of",
-    "EXACT",
 ]
