@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
-from lasttouch.functions.text import clean_field, strip_ws
+from lasttouch.functions.text import clean_field
 from lasttouch.session import materialize
 
 

@@ -24,13 +24,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their tables and
-    streaming progress below it. Raises when the session names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``setCheckpointDir``); jobs keep their tables and streaming progress below it. When
+    the session names none, a folder below the session's warehouse folder is used, the
+    other location a session names for shared tables."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_lasttouch_work"
     return root.rstrip("/")
 
 
