@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field
-from lasttouch.session import materialize
+from lasttouch.session import materialize, spread_small_scan
+
+_FEED_FIELDS = ("hit_seq", "hit_time_gmt", "date_time", "ip", "user_agent", "event_list", "product_list", "referrer")
+
+
+def _spread(hits: DataFrame, *extra: str) -> DataFrame:
+    """The feed fields (plus ``extra``) of a hit table, spread over all task slots when
+    the input is a small single-split file. Parsing referrers and prices is the costly
+    step, so it runs on every core; only the needed columns are moved."""
+    cols = [c for c in (*_FEED_FIELDS, "seq_bucket", *extra) if c in hits.columns]
+    return spread_small_scan(hits.select(*dict.fromkeys(cols)))
 
 
 # Output order of the normalized working fields.
@@ -55,7 +65,7 @@ def _with_referrer(hits: DataFrame, cfg: AttributionConfig) -> DataFrame:
 def search_domain(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer has a usable authority, with its search engine domain."""
     return (
-        _with_referrer(hits, cfg)
+        _with_referrer(_spread(hits), cfg)
         .select("hit_seq", F.col("_ref.domain").alias("domain"))
         .filter(F.col("domain").isNotNull())
     )
@@ -64,7 +74,7 @@ def search_domain(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> D
 def external_referrers(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer authority does not contain the owned domain."""
     return (
-        _with_referrer(hits, cfg)
+        _with_referrer(_spread(hits), cfg)
         .filter(F.col("_ref.domain").isNotNull() & F.col("_ref.external"))
         .select("hit_seq", F.col("_ref.domain").alias("domain"))
     )
@@ -73,7 +83,7 @@ def external_referrers(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
 def search_keyword(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose referrer query yields a keyword under the parameter priority."""
     return (
-        _with_referrer(hits, cfg)
+        _with_referrer(_spread(hits), cfg)
         .select("hit_seq", F.col("_ref.choice.keyword").alias("search_keyword"))
         .filter(F.col("search_keyword").isNotNull())
     )
@@ -97,7 +107,7 @@ def touch_columns(hits: DataFrame, cfg: AttributionConfig) -> DataFrame:
 def search_touch(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines that arrived from an external search, with its domain and keyword."""
     return (
-        touch_columns(hits, cfg)
+        touch_columns(_spread(hits), cfg)
         .filter(F.col("search_domain").isNotNull())
         .select("hit_seq", "search_domain", "search_keyword")
     )
@@ -125,7 +135,7 @@ def parse_hit_times(hits: DataFrame) -> DataFrame:
 def search_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Identified lines carrying a search touch."""
     return (
-        touch_columns(_visitor(hits), cfg)
+        touch_columns(_visitor(_spread(hits)), cfg)
         .filter(identified_filter() & F.col("search_domain").isNotNull())
         .select(
             "hit_seq",
@@ -159,7 +169,7 @@ def purchase_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> D
 
 def enrich_hits(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed hit table: every line with visitor, times, purchase flag, revenue and touch."""
-    return touch_columns(_visitor(hits), cfg).select(
+    return touch_columns(_visitor(_spread(hits)), cfg).select(
         "hit_seq",
         "ip",
         "user_agent",
@@ -189,6 +199,7 @@ def attribution_lines(
     parsing referrers and prices is the most expensive step of the whole job.
     """
     is_purchase = events.has_event("event_list", cfg.purchase_event)
+    hits = _spread(hits, *keep)
     candidates = _visitor(hits).filter(
         identified_filter() & (is_purchase | referrer.may_be_search("referrer", cfg.owned_domain))
     )
@@ -236,7 +247,7 @@ def product_items(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> D
 def search_param_usage(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per search engine domain, how many touches took their keyword from each parameter."""
     return (
-        touch_columns(hits, cfg)
+        touch_columns(_spread(hits), cfg)
         .filter(F.col("search_domain").isNotNull())
         .groupBy("search_domain", F.col("search_param").alias("param"))
         .agg(F.count(F.lit(1)).alias("touches"))

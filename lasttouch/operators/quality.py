@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
-from lasttouch.operators.hits import _visitor, identified_filter, line_order
+from lasttouch.operators.hits import _spread, _visitor, identified_filter, line_order
 from lasttouch.session import broadcast_if_small
 
 # Columns that are not part of a hit's content: its position and delivery file.
@@ -120,7 +120,7 @@ def referrer_mix(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Da
         .when(parts["choice"]["keyword"].isNotNull(), "search")
         .otherwise("other_external")
     )
-    classified = referrer.with_referrer_parts(_visitor(hits), "referrer", cfg.owned_domain, cfg.search_params).select(
+    classified = referrer.with_referrer_parts(_visitor(_spread(hits)), "referrer", cfg.owned_domain, cfg.search_params).select(
         "_ref", identified_filter().alias("_identified")
     )
     return (

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, times
 from lasttouch.operators import attribution as attr
-from lasttouch.operators.hits import _visitor, attribution_lines, identified_filter, search_hits
+from lasttouch.operators.hits import _visitor, attribution_lines, identified_filter
 from lasttouch.operators.scan import global_rank
 from lasttouch.session import materialize
 
@@ -140,11 +140,14 @@ def daily_keyword_revenue(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONF
 def keyword_conversion(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (domain, keyword) seen in search lines: touches, distinct visitors, credited
     purchases and their revenue."""
-    arrivals = search_hits(hits, cfg).groupBy("search_domain", "search_keyword").agg(
-        F.count(F.lit(1)).alias("touches"),
-        F.count_distinct("ip", "user_agent").alias("visitors"),
+    # Search lines are the attribution lines with a touch: one parse serves both sides.
+    lines = attribution_lines(hits, cfg)
+    arrivals = (
+        lines.filter(F.col("touch").isNotNull())
+        .groupBy(F.col("touch.search_domain").alias("search_domain"), F.col("touch.search_keyword").alias("search_keyword"))
+        .agg(F.count(F.lit(1)).alias("touches"), F.count_distinct("ip", "user_agent").alias("visitors"))
     )
-    earned = revenue_by_keyword(credits(hits, cfg))
+    earned = revenue_by_keyword(attr.credit_sequence(lines, cfg))
     joined = arrivals.join(earned, ["search_domain", "search_keyword"], "left")
     return joined.select(
         "search_domain",
