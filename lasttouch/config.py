@@ -39,7 +39,7 @@ class AttributionConfig:
     seq_bucket_lines: width, in hit_seq units, of the slices a visitor's line-ordered history
         is cut into, so that one very busy visitor is scanned by many tasks instead of one.
     time_bucket_seconds: the same for event-time attribution, in seconds of hit time.
-    pair_salts: number of slices each visitor's purchases are spread over when every
+    pair_salts: number of slices a hot visitor's purchases are spread over when every
         purchase is paired with every earlier search.
     """
 

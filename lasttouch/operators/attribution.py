@@ -26,6 +26,7 @@ from lasttouch.operators.hits import (
     search_hits,
 )
 from lasttouch.operators.scan import prior_max
+from lasttouch.session import materialize
 
 VISITOR = ("ip", "user_agent")
 CREDIT_COLUMNS = ("hit_seq", "touch_seq", "search_domain", "search_keyword", "revenue")
@@ -118,15 +119,23 @@ def attribute_event_time(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFI
     return credit_event_time(attribution_lines(hits, cfg), cfg).select(*CREDIT_COLUMNS)
 
 
-def purchase_search_pairs(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def purchase_search_pairs(
+    hits: DataFrame,
+    cfg: AttributionConfig = DEFAULT_CONFIG,
+    hot_purchases: int = 10_000,
+    max_hot_visitors: int = 100_000,
+) -> DataFrame:
     """Every (purchase, strictly earlier search) pair of the same visitor.
 
-    The output is quadratic per visitor by definition. To keep a busy visitor from being
-    joined in one task, each purchase takes one of ``pair_salts`` slices and every search
-    is copied to all slices, so the pairs of one visitor are produced by that many tasks.
+    The output is quadratic per visitor by definition. Visitors with more than
+    ``hot_purchases`` purchases are hot: their purchases are spread over ``pair_salts``
+    slices and their searches copied to every slice, so their pairs are produced by that
+    many tasks. Other visitors are joined as they are. Hot visitors are found by an
+    aggregate; at most total purchases / hot_purchases of them exist, and above
+    ``max_hot_visitors`` every visitor is salted instead of broadcasting the list.
     """
     salts = cfg.pair_salts
-    purchases = (
+    purchases = materialize(
         purchase_hits(hits, cfg)
         .filter(F.col("hit_time").isNotNull())
         .select(
@@ -135,8 +144,22 @@ def purchase_search_pairs(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONF
             F.col("hit_seq").alias("purchase_seq"),
             F.col("hit_time").alias("purchase_time"),
             "revenue",
-            F.pmod(F.xxhash64("hit_seq"), F.lit(salts)).alias("_salt"),
-        )
+        ),
+        "pair-purchases",
+    )
+    hot = (
+        purchases.groupBy("ip", "user_agent")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_purchases)
+        .select("ip", "user_agent", F.lit(salts).alias("_salts"))
+    )
+    if hot.limit(max_hot_visitors + 1).count() <= max_hot_visitors:
+        hot = F.broadcast(hot)
+        salt_count = F.coalesce(F.col("_salts"), F.lit(1))
+    else:
+        salt_count = F.lit(salts)
+    salted = purchases.join(hot, ["ip", "user_agent"], "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("purchase_seq"), salt_count.cast("bigint"))
     )
     searches = (
         search_hits(hits, cfg)
@@ -148,10 +171,11 @@ def purchase_search_pairs(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONF
             F.col("hit_time").alias("search_time"),
             "search_domain",
             "search_keyword",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).alias("_salt"),
         )
+        .join(hot, ["ip", "user_agent"], "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count.cast("bigint") - 1)))
     )
-    pairs = purchases.join(searches, ["ip", "user_agent", "_salt"]).filter(
+    pairs = salted.join(searches, ["ip", "user_agent", "_salt"]).filter(
         F.col("search_time") < F.col("purchase_time")
     )
     return pairs.select(
