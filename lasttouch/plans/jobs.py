@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, REPORT_HEADER, AttributionConfig
@@ -20,6 +20,7 @@ from lasttouch.functions import times
 from lasttouch.operators import attribution as attr
 from lasttouch.operators import report as rep
 from lasttouch.operators.hits import attribution_lines
+from lasttouch.operators.scan import global_rank
 from lasttouch.sources import feed
 from lasttouch.sources.sink import write_report_tsv
 from lasttouch.sources.tsv import read_hits
@@ -104,9 +105,13 @@ def _per_file_report(lines: DataFrame, cfg: AttributionConfig) -> DataFrame:
         "search_keyword",
         F.col("revenue").cast(rep.MONEY).alias("revenue"),
     )
-    # A file's report is ranked within the file; files are spread over tasks.
-    w = Window.partitionBy("file_name").orderBy(*rep.report_order())
-    return rows.withColumn("rank", F.row_number().over(w))
+    # Rank within each file from one sliced rank over (file, report order): a file's
+    # position minus the position of its first row. No task holds a whole file's report.
+    ranked = global_rank(rows, [("file_name", False), *rep.REPORT_ORDER], out="_pos")
+    starts = ranked.groupBy("file_name").agg(F.min("_pos").alias("_start"))
+    return ranked.join(starts, "file_name").withColumn(
+        "rank", (F.col("_pos") - F.col("_start") + 1).cast("int")
+    ).drop("_pos", "_start")
 
 
 def keyword_report_per_file(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -104,3 +104,22 @@ def test_out_of_order_small_buckets(feed):
             want[e["hit_seq"]] = (e["hit_time"], best[v])
         best[v] = max(best.get(v, e["hit_time"]), e["hit_time"])
     assert got == want
+
+
+def test_report_per_file(spark):
+    from lasttouch.plans import jobs
+
+    df = tables.hit_log(spark, data_dir("sf0.01"))
+    rows = [r.asDict() for r in df.select("hit_seq", "file_name", *bf.REQUIRED).collect()]
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_name"], []).append(r)
+    want = {}
+    for name, lines in by_file.items():
+        totals = bf.report(bf.attribute_sequence(bf.enrich(lines)))
+        ordered = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))
+        for i, ((d, k), rev) in enumerate(ordered):
+            want[(name, d, k)] = (rev, i + 1)
+    got = {(r["file_name"], r["search_engine_domain"], r["search_keyword"]): (r["revenue"], r["rank"])
+           for r in jobs.keyword_report_per_file(df, SMALL).collect()}
+    assert got == want
