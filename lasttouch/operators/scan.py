@@ -106,6 +106,9 @@ def global_rank(
     for split in splits:
         slice_id = slice_id + F.when(~_before(order, split), 1).otherwise(0)
     tagged = data.withColumn("_slice", slice_id.cast("int"))
+    if not splits:
+        w = Window.partitionBy("_slice").orderBy(*_order_exprs(order))
+        return tagged.withColumn(out, F.row_number().over(w).cast("int")).drop("_slice")
     counts = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_slice"]):
