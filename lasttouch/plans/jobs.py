@@ -149,15 +149,21 @@ def write_reports_per_file(
     spark: SparkSession, lines: DataFrame, output_prefix: str, cfg: AttributionConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Write one dated report per valid export file as ``<prefix>/<file_name>/<name>``,
-    header only for files without credit. Rejects the run with MissingColumnsError when
-    any file lacks a required column. Returns (file_name, report_path).
+    header only for files without credit. Each file lacking a required column is
+    rejected with the error naming its missing columns (logged, and returned in
+    ``error``); the other files are still reported. Returns (file_name, report_path,
+    error), one row per file.
 
     All reports are written by one distributed job, partitioned by file; only the list of
     files and their report names (one row per file) reaches the driver, which moves each
     part file to its final name.
     """
     checks = feed.validate_columns(lines)
-    feed.require_valid(checks)
+    rejected = []
+    for row in checks.filter(~F.col("valid")).collect():
+        error = str(feed.MissingColumnsError(list(row["missing_columns"]), where=row["file_name"]))
+        log.error("rejected export file: %s", error)
+        rejected.append((row["file_name"], None, error))
     ranked = feed_report_per_file(lines, cfg)
     rows = feed.scan_hits_tsv(lines)
     dated = rows.groupBy("file_name").agg(
@@ -207,9 +213,9 @@ def write_reports_per_file(
             out = fs.create(target, True)
             out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
             out.close()
-        written.append((row["file_name"], str(target)))
+        written.append((row["file_name"], str(target), None))
     fs.delete(jvm.org.apache.hadoop.fs.Path(scratch), True)
-    return spark.createDataFrame(written, "file_name string, report_path string")
+    return spark.createDataFrame(written + rejected, "file_name string, report_path string, error string")
 
 
 def _partition_escape(value: str) -> str:

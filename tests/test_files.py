@@ -188,3 +188,28 @@ def test_feed_require_valid(spark):
     lines = spark.createDataFrame([("f1", 1, "ip\tuser_agent"), ("f1", 2, "a\tb")], "file_name string, line_no bigint, line string")
     with pytest.raises(MissingColumnsError, match="date_time, event_list, hit_time_gmt, product_list, referrer"):
         feed.require_valid(feed.validate_columns(lines))
+
+
+def test_write_reports_per_file(spark, tmp_path):
+    lines = tables.feed_lines(spark, data_dir("sf0.01"))
+    out = tmp_path / "reports"
+    out.mkdir()
+    result = {r["file_name"]: r for r in jobs.write_reports_per_file(spark, lines, str(out)).collect()}
+    checks = {r["file_name"]: list(r["missing_columns"]) for r in feed.validate_columns(lines).collect()}
+    assert set(result) == set(checks)
+    expected = {}
+    for r in jobs.feed_report_per_file(lines).collect():
+        expected.setdefault(r["file_name"], []).append(r)
+    for name, missing in checks.items():
+        row = result[name]
+        if missing:
+            assert row["report_path"] is None and all(c in row["error"] for c in missing)
+            continue
+        assert os.listdir(out / name) == [os.path.basename(row["report_path"])]
+        text = open(row["report_path"], encoding="utf-8", newline="").read()
+        assert text.startswith("Search Engine Domain\tSearch Keyword\tRevenue\n") and text.endswith("\n")
+        parsed = list(csv.reader(io.StringIO(text), delimiter="\t"))
+        want = sorted(expected.get(name, []), key=lambda r: r["rank"])
+        assert parsed[1:] == [[r["search_engine_domain"], r["search_keyword"], str(r["revenue"])] for r in want]
+        if want:
+            assert os.path.basename(row["report_path"]) == want[0]["report_file"]
