@@ -213,3 +213,19 @@ def test_write_reports_per_file(spark, tmp_path):
         assert parsed[1:] == [[r["search_engine_domain"], r["search_keyword"], str(r["revenue"])] for r in want]
         if want:
             assert os.path.basename(row["report_path"]) == want[0]["report_file"]
+
+
+def test_handle_request_status(spark, tmp_path):
+    out = tmp_path / "out"
+    out.mkdir()
+    settings = {"output_prefix": str(out)}
+    assert jobs.handle_request(spark, {}, settings)["statusCode"] == 400
+    missing = jobs.handle_request(spark, {"input_path": str(tmp_path / "nope.tsv")}, settings)
+    assert missing["statusCode"] == 500
+    bad = _write(tmp_path / "bad.tsv", HEADER[:-1], [r[:-1] for r in ROWS])
+    answer = jobs.handle_request(spark, {"input_path": bad}, settings)
+    assert answer["statusCode"] == 500 and "referrer" in answer["body"]["error"]
+    path = _write(tmp_path / "hits.tsv", HEADER, ROWS)
+    ok = jobs.handle_request(spark, {}, {**settings, "input_path": path})
+    assert ok["statusCode"] == 200 and ok["body"]["keywords_found"] == 2
+    assert ok["body"]["input_path"] == path and os.path.exists(ok["body"]["output_path"])
