@@ -54,27 +54,50 @@ def quarantined_files(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All lines of one hit content in this batch: emit the smallest-hit_seq line the
-    first time the hit is seen, then remember it forever."""
+    """All lines of one content fingerprint in this batch: emit the smallest-hit_seq line
+    the first time the hit is seen, then remember it forever."""
     df = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
     state.update((True,))
-    yield df.nsmallest(1, "hit_seq")
+    df = df.drop(columns=[c for c in df.columns if c.startswith(("_id_", "_fp_"))]).sort_values("hit_seq")
+    content = [c for c in df.columns if c not in ("hit_seq", "file_name")]
+    yield df.drop_duplicates(subset=content, keep="first")
+
+
+def content_fingerprint(hits: DataFrame, cols: list[str]) -> list:
+    """A compact key for a hit's content: the hit id pair when present, two independent
+    hashes of all content columns and a mask of which columns are NULL (the hashes skip
+    NULLs, so the mask keeps (a, NULL) apart from (NULL, a))."""
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    ids = [F.col(c) for c in ("hitid_high", "hitid_low") if c in cols]
+    return [
+        *[c.alias(f"_id_{i}") for i, c in enumerate(ids)],
+        F.xxhash64(*cols).alias("_fp_x"),
+        F.hash(*cols).alias("_fp_m"),
+        mask.alias("_fp_nulls"),
+    ]
 
 
 def dedup_hits_stream(
     hits: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append each distinct hit's first delivery (smallest hit_seq) to ``output_dir``.
+
     Seen hits stay in the state store without expiry, so a repeat however late is
-    dropped; the file sink and checkpoint keep output exactly-once across restarts."""
+    dropped; the file sink and checkpoint keep output exactly-once across restarts. The
+    state is keyed by a fingerprint of the content (``content_fingerprint``) rather than
+    the content itself, so it holds a few dozen bytes per hit instead of a copy of the
+    feed. Within a batch the lines of one key are compared whole; across batches a line is
+    taken as a repeat when its ids, both hashes and NULL pattern match a seen hit.
+    """
     cols = content_columns(hits)
-    schema = StructType(
-        [StructField(f.name, f.dataType, True) for f in hits.schema.fields if f.name in (*cols, "hit_seq", "file_name")]
-    )
-    keyed = hits.select(*[f.name for f in schema.fields])
-    out = keyed.groupBy(*cols).applyInPandasWithState(
+    out_fields = [f for f in hits.schema.fields if f.name in (*cols, "hit_seq", "file_name")]
+    schema = StructType([StructField(f.name, f.dataType, True) for f in out_fields])
+    fingerprint = content_fingerprint(hits, cols)
+    keyed = hits.select(*[f.name for f in out_fields], *fingerprint)
+    keys = [c for c in keyed.columns if c.startswith(("_id_", "_fp_"))]
+    out = keyed.groupBy(*keys).applyInPandasWithState(
         _first_delivery, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
     writer = out.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
