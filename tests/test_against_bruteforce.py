@@ -123,3 +123,58 @@ def test_report_per_file(spark):
     got = {(r["file_name"], r["search_engine_domain"], r["search_keyword"]): (r["revenue"], r["rank"])
            for r in jobs.keyword_report_per_file(df, SMALL).collect()}
     assert got == want
+
+
+def _raw(df):
+    return [r.asDict() for r in df.select("hit_seq", *bf.REQUIRED).collect()]
+
+
+def test_field_parse_failures(feed):
+    from lasttouch.operators import quality
+
+    df, _ = feed
+    rows = _raw(df)
+    want = {"hit_time_gmt": [0, 0], "date_time": [0, 0], "price": [0, 0]}
+    for r in rows:
+        if bf.clean(r["hit_time_gmt"]):
+            want["hit_time_gmt"][0] += 1
+            want["hit_time_gmt"][1] += bf.hit_time(r["hit_time_gmt"]) is None
+        if bf.clean(r["date_time"]):
+            want["date_time"][0] += 1
+            want["date_time"][1] += bf.event_date_time(r["date_time"]) is None
+        for item in (r["product_list"] or "").split(","):
+            fields = item.split(";")
+            if len(fields) >= 4 and fields[3].strip():
+                want["price"][0] += 1
+                want["price"][1] += bf.price(fields[3]) is None
+    got = {r["field"]: [r["present"], r["invalid"]] for r in quality.field_parse_failures(df).collect()}
+    assert got == want
+
+
+def test_referrer_mix_and_param_usage(feed):
+    from lasttouch.operators import quality
+
+    df, expected = feed
+    rows = _raw(df)
+    ident = {e["hit_seq"]: e["identified"] for e in expected}
+    mix, usage = {}, {}
+    for r in rows:
+        ref = r["referrer"]
+        if bf.clean(ref) is None:
+            cls = "direct"
+        elif bf.domain(ref) is None:
+            cls = "unparsable"
+        elif not bf.external(ref):
+            cls = "internal"
+        elif bf.touch(ref) is not None:
+            cls = "search"
+            key = (bf.domain(ref), bf.keyword_and_param(ref)[1])
+            usage[key] = usage.get(key, 0) + 1
+        else:
+            cls = "other_external"
+        hits_, idn = mix.get(cls, (0, 0))
+        mix[cls] = (hits_ + 1, idn + ident[r["hit_seq"]])
+    got = {r["referrer_class"]: (r["hits"], r["identified"]) for r in quality.referrer_mix(df).collect()}
+    assert got == mix and sum(h for h, _ in got.values()) == len(rows)
+    got_usage = {(r["search_domain"], r["param"]): r["touches"] for r in hits.search_param_usage(df).collect()}
+    assert got_usage == usage
