@@ -178,3 +178,29 @@ def test_referrer_mix_and_param_usage(feed):
     assert got == mix and sum(h for h, _ in got.values()) == len(rows)
     got_usage = {(r["search_domain"], r["param"]): r["touches"] for r in hits.search_param_usage(df).collect()}
     assert got_usage == usage
+
+
+def test_reconciliation_and_daily_revenue(feed):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    df, expected = feed
+    credits = bf.attribute_sequence(expected)
+    paid = [e for e in expected if e["is_purchase"] and e["revenue"] > 0]
+    ident = [e for e in paid if e["identified"]]
+    r = report.revenue_reconciliation(df).first()
+    assert r["purchase_revenue"] == sum((e["revenue"] for e in ident), Decimal(0))
+    assert r["attributed_revenue"] == sum((c[3] for c in credits.values()), Decimal(0))
+    assert r["unattributed_purchases"] == sum(1 for e in ident if e["hit_seq"] not in credits)
+    assert r["unattributed_revenue"] == sum((e["revenue"] for e in ident if e["hit_seq"] not in credits), Decimal(0))
+    assert r["unidentified_purchase_revenue"] == sum((e["revenue"] for e in paid if not e["identified"]), Decimal(0))
+    by_seq = {e["hit_seq"]: e for e in expected}
+    sums = {}
+    for seq, (_, d, k, rev) in credits.items():
+        t = by_seq[seq]["event_date_time"]
+        key = (t.date() if t else None, d, k)
+        total, n = sums.get(key, (Decimal(0), 0))
+        sums[key] = (total + rev, n + 1)
+    want = {k: (v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), n) for k, (v, n) in sums.items()}
+    got = {(x["purchase_date"], x["search_domain"], x["search_keyword"]): (x["revenue"], x["purchases"])
+           for x in report.daily_keyword_revenue(df).collect()}
+    assert got == want
