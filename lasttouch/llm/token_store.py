@@ -19,13 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lasttouch.llm import perfect_hash
 from lasttouch.llm.columns import text_groups
 from lasttouch.llm.pieces import PieceEncoder
+from lasttouch.llm.places import starts
 
 # Ids after which a shard is closed, and keys per bucket of the index. Both bound what one
 # task holds at a time.
@@ -151,7 +152,7 @@ def write_token_store(
     keyed = ordered.select(_key_hash(F.col("_key")).alias("hash"), _fingerprint(F.col("_key")).alias("print"), "_text")
     keyed.mapInArrow(pack, "part int, shard int, n_ids bigint, ids binary, keys binary, ends binary").write.parquet(f"{path}/shards")
     shards = spark.read.parquet(f"{path}/shards")
-    _starts(shards).write.parquet(f"{path}/starts")
+    starts(shards, "shard", "n_ids").write.parquet(f"{path}/starts")
     entries = shards.select("part", "shard", "keys", "ends").mapInArrow(
         _entries, "hash bigint, print int, part int, shard int, first bigint, n_tokens bigint"
     )
@@ -165,19 +166,6 @@ def write_token_store(
     return TokenStore(spark, path, wide, buckets)
 
 
-def _starts(shards: DataFrame) -> DataFrame:
-    """part, shard, start: ids before each shard. Sums of whole parts come first, so that
-    no task sees more than one row per part or the shards of one part."""
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("base")
-    )
-    within = F.coalesce(F.sum("n_ids").over(before.partitionBy("part").orderBy("shard")), F.lit(0))
-    return shards.select("part", "shard", within.alias("within")).join(parts, "part").select(
-        "part", "shard", (F.col("base") + F.col("within")).alias("start")
-    )
-
-
 _ENTRY = np.dtype([("print", "<i4"), ("part", "<i4"), ("shard", "<i4"), ("first", "<i8"), ("n_tokens", "<i8")])
 
 

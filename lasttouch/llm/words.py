@@ -23,8 +23,10 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 def word_table(delimiters: str, *, fold_case: bool) -> np.ndarray:
     """256 entries: 0 for a byte that separates words, else the byte a word byte is read
-    as. ``delimiters`` are ASCII characters; bytes of other characters belong to words."""
+    as. ``delimiters`` are ASCII characters; bytes of other characters belong to words. NUL
+    is read as 0xFF, which no text holds."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 0xFF
     if fold_case:
         table[ord("A") : ord("Z") + 1] += 32
     table[[ord(c) for c in delimiters]] = 0
@@ -35,6 +37,8 @@ SPACES = " \t\n\x0b\x0c\r"
 # Words split at white space, as they stand or with A-Z lower-cased.
 EXACT_WORDS = word_table(SPACES, fold_case=False)
 FOLDED_WORDS = word_table(SPACES, fold_case=True)
+# Words of a-z, digits and all characters beyond ASCII; A-Z are lower-cased.
+ALPHANUMERIC_WORDS = word_table("".join(c for c in map(chr, range(128)) if not c.isalnum()), fold_case=True)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -69,7 +73,7 @@ class _Powers:
 _powers = _Powers()
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each range, whatever its place in ``values``."""
     up, down = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -98,7 +102,7 @@ class Words:
         counts = np.diff(self.bounds)
         left = np.repeat(self.bounds[1:], counts) - np.arange(len(self.hashes))
         at = np.flatnonzero(left >= n)
-        return at, _range_hashes(self.hashes, at, at + n) if len(at) else np.zeros(0, np.uint64)
+        return at, range_hashes(self.hashes, at, at + n) if len(at) else np.zeros(0, np.uint64)
 
 
 def hash_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
@@ -128,5 +132,5 @@ def _group(rows: np.ndarray, at: np.ndarray, data: np.ndarray, table: np.ndarray
     values = _BYTE_VALUES[table]
     for i in range(0, len(starts), _BLOCK_WORDS):
         s, e = starts[i : i + _BLOCK_WORDS], ends[i : i + _BLOCK_WORDS]
-        hashes[i : i + _BLOCK_WORDS] = _range_hashes(values[data[s[0] : e[-1]]], s - s[0], e - s[0])
+        hashes[i : i + _BLOCK_WORDS] = range_hashes(values[data[s[0] : e[-1]]], s - s[0], e - s[0])
     return Words(rows, np.searchsorted(starts, at), hashes, starts, ends, data)
