@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from lasttouch.llm.columns import BatchFunction, add_columns, text_groups
-from lasttouch.llm.pieces import PieceEncoder, spread
+from lasttouch.llm.pieces import PieceEncoder, shared_encoder, spread
 
 # How the vocabularies split text before merging: contractions, words, numbers, other
 # runs, and white space.
@@ -89,7 +89,7 @@ def encode(docs: DataFrame, rank_file: str, *, text: str = "text", offsets: bool
     position = docs.columns.index(text)
 
     def make() -> BatchFunction:
-        encoder = PieceEncoder(build_tokenizer(tokens), _PIECE.findall)
+        encoder = shared_encoder(rank_file, lambda: PieceEncoder(build_tokenizer(tokens), _PIECE.findall))
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
 
         def run(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -64,3 +64,15 @@ class PieceEncoder:
         lengths = self.ends[codes + 1] - self.ends[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
         return self.ids[spread(self.ends[codes], lengths)], ends
+
+
+_shared: dict[str, PieceEncoder] = {}
+
+
+def shared_encoder(name: str, make: Callable[[], PieceEncoder]) -> PieceEncoder:
+    """This Python process's encoder called ``name``. Tasks that run one after the other in
+    a worker go on with the pieces that earlier ones encoded."""
+    if name not in _shared:
+        _shared.clear()
+        _shared[name] = make()
+    return _shared[name]

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from lasttouch.llm import perfect_hash
 from lasttouch.llm.columns import text_groups
-from lasttouch.llm.pieces import PieceEncoder
+from lasttouch.llm.pieces import PieceEncoder, shared_encoder
 from lasttouch.llm.places import starts
 
 # Ids after which a shard is closed, and keys per bucket of the index. Both bound what one
@@ -112,7 +112,7 @@ def write_token_store(
     kind = "<u4" if wide else "<u2"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(Tokenizer.from_str(definition), _WORD.findall)
+        encoder = shared_encoder(definition, lambda: PieceEncoder(Tokenizer.from_str(definition), _WORD.findall))
         part, shard, last = TaskContext.get().partitionId(), 0, None
         ids: list[np.ndarray] = []
         hashes: list[np.ndarray] = []
