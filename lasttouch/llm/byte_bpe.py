@@ -30,7 +30,7 @@ _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 # Texts encoded at once hold about this many characters; bounds the memory of one call.
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -14,7 +14,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct pieces remembered before starting afresh; bounds the memory of a task.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
+# Pieces handed to the tokenizer at once; its results take far more memory than the ids.
+_CALL_PIECES = 5_000
 
 
 class _Codes(dict):
@@ -55,7 +57,8 @@ class PieceEncoder:
             found.append(np.fromiter(map(code, pieces), np.int64, len(pieces)))
         if len(self.codes) > self.known:
             fresh = list(self.codes)[self.known :]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            calls = (fresh[i : i + _CALL_PIECES] for i in range(0, len(fresh), _CALL_PIECES))
+            ids = [e.ids for call in calls for e in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])

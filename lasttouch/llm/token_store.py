@@ -32,7 +32,7 @@ from lasttouch.llm.places import starts
 # task holds at a time.
 SHARD_IDS = 1 << 20
 BUCKET_KEYS = 1 << 15
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 # Text is cut at the characters the tokenizers take for white space.
 _WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
