@@ -41,12 +41,12 @@ def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
         raise ValueError("similarity must be above 0 and at most 1")
     lines = _lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")))
     ranks = materialize(_word_ranks(lines), "line-word-ranks")
-    prefixes = _prefixes(lines, ranks, similarity)
+    prefixes = materialize(_prefixes(lines, ranks, similarity), "line-prefixes")
     first = F.min(F.struct(*_LINE, "n", "prefix"))
-    sets = materialize(prefixes.groupBy("set").agg(first.alias("first")).select("set", "first.*"), "line-sets")
+    sets = prefixes.groupBy("set").agg(first.alias("first")).select("set", "first.*")
     similar = _similar(lines, sets, similarity)
-    # The set of a later match goes with all its lines, any other set with all but its first.
-    verdicts = sets.join(similar, "set", "left").select("set", F.struct(*_LINE).alias("first"), "similar")
+    firsts = prefixes.groupBy("set").agg(F.min(F.struct(*_LINE)).alias("first"))
+    verdicts = firsts.join(similar, "set", "left")
     repeats = prefixes.select(*_LINE, "set").join(verdicts, "set").filter(
         F.col("similar").isNotNull() | ~F.struct(*_LINE).eqNullSafe(F.col("first"))
     )
@@ -55,17 +55,18 @@ def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc, text_hash, line and its distinct words, for lines that have words."""
-    lines = docs.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    return lines.withColumn("words", _words(F.col("value"))).filter(F.size("words") > 0)
+    """doc, text_hash, line and value: every line of every text."""
+    return docs.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " "), ""))
+    """All words of a line, and empty strings between them."""
+    return F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " ")
 
 
-def _hash(word: Column) -> Column:
-    return F.xxhash64(word)
+def _word_hashes(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda w: F.xxhash64(w)), F.xxhash64(F.lit(""))))
 
 
 def _bucket(hashed: Column) -> Column:
@@ -74,7 +75,7 @@ def _bucket(hashed: Column) -> Column:
 
 def _word_ranks(lines: DataFrame) -> DataFrame:
     """One row with an array: the number of lines that hold a word of each bucket."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(_bucket(_hash(F.col("word"))).alias("bucket")).count()
+    counts = lines.select(F.explode(_word_hashes(F.col("value"))).alias("hash")).groupBy(_bucket(F.col("hash")).alias("bucket")).count()
     every = lines.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     ordered = F.array_sort(F.collect_list(F.struct("bucket", F.coalesce("count", F.lit(0)).alias("count"))))
     return every.agg(F.transform(ordered, lambda b: b["count"]).alias("counts"))
@@ -83,11 +84,12 @@ def _word_ranks(lines: DataFrame) -> DataFrame:
 def _prefixes(lines: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
     """doc, text_hash, line, set (a hash of the whole set), n (its size) and prefix: the
     codes of its rarest words. A code orders words by count, then by hash."""
-    def code(word: Column) -> Column:
-        count = F.least(F.get("counts", _bucket(_hash(word))), F.lit((1 << 20) - 1))
-        return F.shiftleft(count, 43).bitwiseOR(F.shiftrightunsigned(_hash(word), 21))
+    def code(hashed: Column) -> Column:
+        count = F.least(F.get("counts", _bucket(hashed)), F.lit((1 << 20) - 1))
+        return F.shiftleft(count, 43).bitwiseOR(F.shiftrightunsigned(hashed, 21))
 
-    coded = lines.withColumn("counts", ranks.scalar()).withColumn("codes", F.array_sort(F.transform("words", code)))
+    codes = F.sort_array(F.transform(_word_hashes(F.col("value")), code))
+    coded = lines.withColumn("counts", ranks.scalar()).withColumn("codes", codes).filter(F.size("codes") > 0)
     n = F.size("codes")
     return coded.select(
         *_LINE, F.xxhash64("codes").alias("set"), n.alias("n"),
@@ -108,11 +110,11 @@ def _similar(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         "set", "n", place.alias("place"), F.posexplode("prefix").alias("at", "code")
     )
     met = entries.groupBy("code").agg(F.min(F.struct("place", "set", "n", "at")).alias("lead"), F.count(F.lit(1)).alias("k"))
-    shared = materialize(entries.join(met.filter("k > 1"), "code"), "line-prefixes")
+    shared = materialize(entries.join(met.filter("k > 1"), "code"), "shared-prefixes")
     needed = shared.select("set", "place").distinct().alias("s")
     here = [F.col(f"l.{c}").eqNullSafe(F.col(f"s.place.{c}")) for c in _LINE]
-    words = lines.alias("l").join(needed, here[0] & here[1] & here[2]).select("set", "words")
-    texts = materialize(words.dropDuplicates(["set"]), "line-words")
+    values = lines.alias("l").join(needed, here[0] & here[1] & here[2]).select("set", "value")
+    texts = materialize(values.dropDuplicates(["set"]), "line-texts")
     first = _verified(
         shared.filter(F.col("set") != F.col("lead.set")).select(
             "set", "n", "at", F.col("lead.set").alias("other"), F.col("lead.n").alias("m"), F.col("lead.at").alias("to")
@@ -135,9 +137,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         F.least(n - F.col("at"), m - F.col("to")) + F.least("at", "to") >= needed
     )
     both = possible.select("set", "other", needed.alias("needed")).distinct().join(texts, "set").join(
-        texts.select(F.col("set").alias("other"), F.col("words").alias("other_words")), "other"
+        texts.select(F.col("set").alias("other"), F.col("value").alias("other_value")), "other"
     )
-    return both.filter(F.size(F.array_intersect("words", "other_words")) >= F.col("needed")).select("set").distinct()
+    distinct = lambda line: F.array_remove(_words(F.col(line)), "")
+    common = F.size(F.array_intersect(distinct("value"), distinct("other_value")))
+    return both.filter(common >= F.col("needed")).select("set").distinct()
 
 
 def _rebuild(docs: DataFrame, removed: DataFrame, key: str, text: str) -> DataFrame:

@@ -8,8 +8,10 @@ Documents with equal sets are one node. Each node is first compared with the lea
 smallest id) of every prefix region it lies in; regions of dense areas are also cut at
 twice the depth, where their leaders are closer. That takes work in proportion to the
 documents and links nearly all members of large groups. Then every region that still
-holds several components is completed: all its pairs outside its main component are
-compared. Signatures only rule pairs out; links are confirmed on the full sets.
+holds several components is completed: its members outside the main component are
+compared with all others, in blocks, by signature. Signatures only rule pairs out; links
+are confirmed on the full sets, each document's likeliest partner first, so that most
+pairs lie within one component before their turn comes.
 """
 
 from __future__ import annotations
@@ -30,9 +32,10 @@ SHINGLE_WORDS = 5
 # Two documents of similarity 0.75 share no region in any tree with probability 5e-6.
 TREES, DEPTH = 32, 4
 _HASHES = TREES * DEPTH
+_BLOCK = 512  # members of a region compared with as many others at once
 _MULTIPLIERS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _MASKS = mix(np.arange(1001, _HASHES + 1001, dtype=np.uint64)).astype(np.uint32)
-_SIGNATURE = "n_shingles bigint, set_a bigint, set_b bigint, regions array<bigint>, deep array<bigint>, sketch binary"
+_SIGNATURE = "n_shingles bigint, set_a bigint, set_b bigint, regions array<bigint>, sketch binary"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -67,10 +70,9 @@ def _signatures(position: int) -> BatchFunction:
         regions = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), (n, TREES))
         for level in range(DEPTH):
             regions = mix(regions + trees[:, :, level])
-        deep = mix(regions + mix(np.roll(regions, 1, axis=1)))
-        lists = [pa.ListArray.from_arrays(np.arange(0, n * TREES + 1, TREES, dtype=np.int32), x.astype(np.int64).ravel()) for x in (regions, deep)]
+        lists = pa.ListArray.from_arrays(np.arange(0, n * TREES + 1, TREES, dtype=np.int32), regions.astype(np.int64).ravel())
         sketches = pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary())
-        return [pa.array(sizes), *map(pa.array, sums.astype(np.int64)), *lists, sketches]
+        return [pa.array(sizes), *map(pa.array, sums.astype(np.int64)), lists, sketches]
 
     return run
 
@@ -92,27 +94,18 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     entries = nodes.select("id", F.explode("regions").alias("region"))
     shallow = entries.groupBy("region").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("k")).filter("k > 1")
     shared = materialize(entries.join(shallow, "region"), "regions")
-    deep = nodes.select("id", F.explode("deep").alias("region"))
+    deeper = [F.xxhash64(F.col("regions")[t], F.col("regions")[(t + 1) % TREES]) for t in range(TREES)]
+    deep = nodes.select("id", F.explode(F.array(*deeper)).alias("region"))
     leads = deep.join(deep.groupBy("region").agg(F.min("id").alias("lead")), "region").filter("id != lead")
     pairs = shared.filter("id != lead").select("id", "lead").unionByName(leads.select("id", "lead")).distinct()
     likely = materialize(_likely(pairs, nodes, percent), "likely-pairs")
-    best = likely.groupBy("id").agg(F.max_by("lead", F.struct("agree", "lead")).alias("lead"))
-    links = materialize(_confirmed(best, table, percent), "links")
-
+    links = _best_confirmed(likely, table, percent)
     parts = components(links, "id", "lead")
-    placed = materialize(_placed(shared, parts), "placed-regions")
-    mixed = placed.groupBy("region").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.mode("part").alias("main")).filter("a != b")
-    members = placed.join(mixed.select("region", "main"), "region").select("region", "id", "part", "main")
-    others = members.select("region", F.col("id").alias("lead"), F.col("part").alias("other"))
-    crossing = (
-        members.filter("part != main").join(others, "region")
-        .filter("part != other and (other = main or id > lead)").select("id", "lead")
-    )
-    rest = crossing.select(F.greatest("id", "lead").alias("id"), F.least("id", "lead").alias("lead"))
-    still = _crossing(likely.select("id", "lead"), parts)
-    more = _confirmed(_likely(rest.unionByName(still).distinct(), nodes, percent).select("id", "lead"), table, percent)
-
-    found = components(links.unionByName(more), "id", "lead")
+    rest = _crossing(likely, parts).unionByName(_across(shared, nodes, parts, percent))
+    rest = materialize(rest.groupBy("id", "lead").agg(F.max("agree").alias("agree")), "crossing-pairs")
+    links = materialize(links.unionByName(_best_confirmed(rest, table, percent)), "links")
+    last = _crossing(rest, components(links, "id", "lead"))
+    found = components(links.unionByName(_confirmed(last.select("id", "lead"), table, percent)), "id", "lead")
     named = groups.join(found, groups["id"] == found["node"], "left").select(*same, F.coalesce("component", "id").alias("component"))
     joined = signed.select("id", *same).join(named, same, "left")
     component = F.when(F.col("id").isNull(), F.col("id")).otherwise(F.coalesce("component", "id"))
@@ -128,15 +121,68 @@ def _placed(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _crossing(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """The pairs whose ends lie in different components."""
-    one = _placed(pairs, parts).withColumnRenamed("part", "one").select(F.col("id").alias("first"), F.col("lead").alias("id"), "one")
-    return _placed(one, parts).filter("one != part").select(F.greatest("first", "id").alias("id"), F.least("first", "id").alias("lead"))
+    one = _placed(pairs, parts).withColumnRenamed("part", "one").select(F.col("id").alias("first"), F.col("lead").alias("id"), "one", "agree")
+    return _placed(one, parts).filter("one != part").select(
+        F.greatest("first", "id").alias("id"), F.least("first", "id").alias("lead"), "agree"
+    )
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (id, lead) whose signatures agree as often as those of similar sets do,
-    less six standard deviations, with that number of agreements."""
+def _best_confirmed(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """For every id its likeliest pair, where that is a link."""
+    best = pairs.groupBy("id").agg(F.max_by("lead", F.struct("agree", "lead")).alias("lead"))
+    return materialize(_confirmed(best, table, percent), "links")
+
+
+def _across(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (id, lead, agree) between the components that meet in a region.
+
+    A region's members are dealt to blocks of bounded size. Blocks of members outside its
+    main component meet every block of the region in a task, and only likely pairs leave
+    it, each from the first tree in which the two share a region.
+    """
+    placed = materialize(_placed(shared.select("region", "id", "k"), parts), "placed-regions")
+    mixed = placed.groupBy("region").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.mode("part").alias("main")).filter("a != b")
+    members = placed.join(mixed.select("region", "main"), "region").join(nodes, "id")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("k") / _BLOCK)).alias("block")
+    member = F.struct("id", "part", "n_shingles", "regions", "sketch").alias("member")
+    blocks = lambda rows, name: rows.groupBy("region", block).agg(F.collect_list(member).alias(name)).drop("block")
+    both = blocks(members.filter("part != main"), "few").join(blocks(members, "all"), "region")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                region = batch.column(0)[i].as_py()
+                (ids, part, n, regions, sketch), (ids2, part2, n2, regions2, sketch2) = (_members(batch.column(c)[i].values) for c in (1, 2))
+                found = []
+                for row in range(len(ids)):
+                    sizes = 100 * np.minimum(n[row], n2) >= percent * np.maximum(n[row], n2)
+                    at = np.flatnonzero((part[row] != part2) & sizes)
+                    together = regions2[at] == regions[row]
+                    at = at[regions[row][together.argmax(axis=1)] == region]
+                    agree = (sketch2[at] == sketch[row]).sum(axis=1)
+                    at, agree = at[agree >= _least_agreements(percent)], agree[agree >= _least_agreements(percent)]
+                    found.append((np.maximum(ids[row], ids2[at]), np.minimum(ids[row], ids2[at]), agree.astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "lead", "agree"])
+
+    kind = nodes.schema["id"].dataType.simpleString()
+    return both.mapInArrow(compare, f"id {kind}, lead {kind}, agree bigint")
+
+
+def _members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+    ids, part, n, regions, sketch = rows.flatten()
+    flat = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, _HASHES)
+    return ids.to_numpy(False), part.to_numpy(False), n.to_numpy(False), regions.flatten().to_numpy().reshape(-1, TREES), flat
+
+
+def _least_agreements(percent: int) -> float:
+    """Of all signature values, how many agree at least in two sets of ``percent`` %
+    similarity, but for one pair in 30,000: four standard deviations below the mean."""
     p = percent / 100
-    least = _HASHES * p - 6 * (_HASHES * p * (1 - p)) ** 0.5
+    return _HASHES * p - 4 * (_HASHES * p * (1 - p)) ** 0.5
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (id, lead) whose signatures agree often enough, with that number."""
     sketches = nodes.select("id", "sketch")
     both = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
 
@@ -147,7 +193,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         )
         return [pa.array((one == other).sum(axis=1))]
 
-    return add_columns(both, "agree bigint", lambda: agreements).filter(F.col("agree") >= least).select("id", "lead", "agree")
+    return add_columns(both, "agree bigint", lambda: agreements).filter(F.col("agree") >= _least_agreements(percent)).select("id", "lead", "agree")
 
 
 def _confirmed(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
