@@ -119,73 +119,43 @@ def attribute_event_time(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFI
     return credit_event_time(attribution_lines(hits, cfg), cfg).select(*CREDIT_COLUMNS)
 
 
-def purchase_search_pairs(
-    hits: DataFrame,
-    cfg: AttributionConfig = DEFAULT_CONFIG,
-    hot_purchases: int = 10_000,
-    max_hot_visitors: int = 100_000,
-) -> DataFrame:
+def purchase_search_pairs(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG, pairs_per_task: int = 5_000_000) -> DataFrame:
     """Every (purchase, strictly earlier search) pair of the same visitor.
 
-    The output is quadratic per visitor by definition. Visitors with more than
-    ``hot_purchases`` purchases are hot: their purchases are spread over ``pair_salts``
-    slices and their searches copied to every slice, so their pairs are produced by that
-    many tasks. Other visitors are joined as they are. Hot visitors are found by an
-    aggregate; at most total purchases / hot_purchases of them exist, and above
-    ``max_hot_visitors`` every visitor is salted instead of broadcasting the list.
+    The output is quadratic per visitor by definition. A visitor's purchases are spread
+    over as many slices as its pairs need at ``pairs_per_task``, and its searches are
+    copied to each of them. Both counts are reduced before they are shuffled.
     """
-    salts = cfg.pair_salts
+    visitor = ["ip", "user_agent"]
     purchases = materialize(
-        purchase_hits(hits, cfg)
-        .filter(F.col("hit_time").isNotNull())
-        .select(
-            "ip",
-            "user_agent",
-            F.col("hit_seq").alias("purchase_seq"),
-            F.col("hit_time").alias("purchase_time"),
-            "revenue",
+        purchase_hits(hits, cfg).filter(F.col("hit_time").isNotNull()).select(
+            *visitor, F.col("hit_seq").alias("purchase_seq"), F.col("hit_time").alias("purchase_time"), "revenue"
         ),
         "pair-purchases",
     )
-    hot = (
-        purchases.groupBy("ip", "user_agent")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > hot_purchases)
-        .select("ip", "user_agent", F.lit(salts).alias("_salts"))
-    )
-    if hot.limit(max_hot_visitors + 1).count() <= max_hot_visitors:
-        hot = F.broadcast(hot)
-        salt_count = F.coalesce(F.col("_salts"), F.lit(1))
-    else:
-        salt_count = F.lit(salts)
-    salted = purchases.join(hot, ["ip", "user_agent"], "left").withColumn(
-        "_salt", F.pmod(F.xxhash64("purchase_seq"), salt_count.cast("bigint"))
+    searches = materialize(
+        search_hits(hits, cfg).filter(F.col("hit_time").isNotNull()).select(
+            *visitor, F.col("hit_seq").alias("search_seq"), F.col("hit_time").alias("search_time"), "search_domain", "search_keyword"
+        ),
+        "pair-searches",
     )
-    searches = (
-        search_hits(hits, cfg)
-        .filter(F.col("hit_time").isNotNull())
-        .select(
-            "ip",
-            "user_agent",
-            F.col("hit_seq").alias("search_seq"),
-            F.col("hit_time").alias("search_time"),
-            "search_domain",
-            "search_keyword",
-        )
-        .join(hot, ["ip", "user_agent"], "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count.cast("bigint") - 1)))
+    count = F.count(F.lit(1))
+    slices = F.least("p", F.ceil(F.col("p") * F.col("s") / pairs_per_task)).cast("bigint")
+    salts = purchases.groupBy(*visitor).agg(count.alias("p")).join(searches.groupBy(*visitor).agg(count.alias("s")), visitor).select(
+        *visitor, slices.alias("_salts")
     )
-    pairs = salted.join(searches, ["ip", "user_agent", "_salt"]).filter(
-        F.col("search_time") < F.col("purchase_time")
+    salted = purchases.join(salts, visitor).withColumn("_salt", F.pmod(F.xxhash64("purchase_seq"), "_salts")).drop("_salts")
+    copied = searches.join(salts, visitor).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1)))
+    return salted.join(copied, [*visitor, "_salt"]).filter(F.col("search_time") < F.col("purchase_time")).select(
+        "purchase_seq", "search_seq", "purchase_time", "search_time", "search_domain", "search_keyword", "revenue"
     )
-    return pairs.select(
-        "purchase_seq",
-        "search_seq",
-        "purchase_time",
-        "search_time",
-        "search_domain",
-        "search_keyword",
-        "revenue",
+
+
+def latest_earlier_search(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each purchase with the newest of its strictly earlier searches. Equals
+    ``latest_search_per_purchase`` over all pairs, without building them."""
+    return attribute_event_time(hits, cfg).select(
+        F.col("hit_seq").alias("purchase_seq"), F.col("touch_seq").alias("search_seq"), "search_domain", "search_keyword", "revenue"
     )
 
 
@@ -305,6 +275,7 @@ __all__ = [
     "attribute_event_time",
     "purchase_search_pairs",
     "latest_search_per_purchase",
+    "latest_earlier_search",
     "visitor_latest_touch",
     "attribution_mode_diff",
     "out_of_order_hits",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events, products, referrer, times
 from lasttouch.functions.text import clean_field, strip_ws
-from lasttouch.operators.hits import _spread, _visitor, identified_filter, line_order
+from lasttouch.operators.hits import _visitor, identified_filter, line_order
 from lasttouch.session import broadcast_if_small
 
 # Columns that are not part of a hit's content: its position and delivery file.
@@ -58,15 +58,13 @@ def late_hits(hits: DataFrame, min_delay_hours: int = 1) -> DataFrame:
         F.datediff(delivered_day, F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + hour * 3600
     )
     hit_time = times.parse_epoch("hit_time_gmt")
-    hit_hour = F.floor(hit_time / 3600) * 3600
+    hit_hour = hit_time - F.pmod(hit_time, F.lit(3600))
     lines = hits.select(
         "hit_seq",
         "file_name",
         hit_time.alias("hit_time"),
-        F.when(F.col("file_name").rlike(DELIVERY_FILE_PATTERN) & (hour < 24), (delivery_epoch - hit_hour) / 3600)
-        .cast("bigint")
-        .alias("delay_hours"),
-    )
+        F.when(F.col("file_name").rlike(DELIVERY_FILE_PATTERN) & (hour < 24), F.try_subtract(delivery_epoch, hit_hour)).alias("_late"),
+    ).select("hit_seq", "file_name", "hit_time", F.expr("_late div 3600").alias("delay_hours"))
     return lines.filter(F.col("hit_time").isNotNull() & (F.col("delay_hours") >= min_delay_hours))
 
 
@@ -120,7 +118,7 @@ def referrer_mix(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Da
         .when(parts["choice"]["keyword"].isNotNull(), "search")
         .otherwise("other_external")
     )
-    classified = referrer.with_referrer_parts(_visitor(_spread(hits)), "referrer", cfg.owned_domain, cfg.search_params).select(
+    classified = referrer.with_referrer_parts(_visitor(hits), "referrer", cfg.owned_domain, cfg.search_params).select(
         "_ref", identified_filter().alias("_identified")
     )
     return (

@@ -209,15 +209,17 @@ def report_mode_comparison(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CON
     return both.select(*key, "sequence_revenue", "event_time_revenue", diff.cast(MONEY).alias("difference"))
 
 
-def quality_summary(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Counters the job logs: total, skipped (no identity), purchase and attributed lines."""
+def quality_summary(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG, credited: DataFrame | None = None) -> DataFrame:
+    """Counters the job logs: total, skipped (no identity), purchase and attributed lines.
+    ``credited`` are the run's credits, where it has them already."""
     v = _visitor(hits)
     counts = v.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(~identified_filter()).alias("skipped_rows"),
         F.count_if(identified_filter() & events.has_event("event_list", cfg.purchase_event)).alias("purchase_rows"),
     )
-    attributed = credits(hits, cfg).agg(F.count(F.lit(1)).alias("attributed_rows"))
+    credited = credits(hits, cfg) if credited is None else credited
+    attributed = credited.agg(F.count(F.lit(1)).alias("attributed_rows"))
     return counts.crossJoin(attributed)
 
 

@@ -5,10 +5,10 @@ attribution. Written as one window partitioned by visitor, a shared gateway that
 third of all lines would be sorted by a single task. Instead each visitor's history is cut
 into buckets along the order column:
 
-1. within a (visitor, bucket) slice a window gives the running maximum inside the slice;
-2. the same window pass gives each slice's maximum;
-3. a window over those slice maxima, one row per (visitor, bucket), gives the carry-in
-   from all earlier buckets;
+1. an aggregate gives each slice's maximum, reduced in every task before it is shuffled;
+2. a window over those maxima, one row per (visitor, bucket), gives the carry-in from all
+   earlier buckets;
+3. a window gives the running maximum inside each slice;
 4. an equi-join on (visitor, bucket) adds the carry-in to the slice rows.
 
 No step holds more than one bucket of a visitor in one task, and the result is exact for
@@ -44,10 +44,8 @@ def prior_max(
     decreases as ``order`` grows within one key. Only rows matching ``targets`` (all rows
     when None) are returned.
 
-    Plan: one shuffle of ``rows`` by (keys, bucket); one window pass computes the running
-    maximum, the bucket maximum and a row number; the bucket maxima (one row per bucket,
-    read from the same shuffle output) are shuffled by keys for the carry-in window and
-    joined back on (keys, bucket).
+    Plan: ``rows`` are shuffled once, by (keys, bucket). The carry-in reads them a second
+    time, but only one row per task and slice leaves its aggregate.
     """
     keys = list(keys)
     b, v = "_bucket", "_value"
@@ -55,83 +53,34 @@ def prior_max(
 
     frame_end = Window.currentRow if inclusive else -1
     slice_spec = Window.partitionBy(*keys, b).orderBy(order)
-    scanned = (
-        r.withColumn("_within", F.max(v).over(slice_spec.rangeBetween(Window.unboundedPreceding, frame_end)))
-        .withColumn("_bmax", F.max(v).over(slice_spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("_rn", F.row_number().over(slice_spec))
-    )
+    scanned = r.withColumn("_within", F.max(v).over(slice_spec.rangeBetween(Window.unboundedPreceding, frame_end)))
     hits = scanned if targets is None else scanned.filter(targets)
 
     carry_spec = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        scanned.filter(F.col("_rn") == 1)
-        .select(*keys, b, F.max("_bmax").over(carry_spec).alias("_carry"))
-        .filter(F.col("_carry").isNotNull())
-    )
+    tops = r.groupBy(*keys, b).agg(F.max(v).alias("_top"))
+    carry = tops.select(*keys, b, F.max("_top").over(carry_spec).alias("_carry")).filter(F.col("_carry").isNotNull())
     joined = hits.join(carry, [*keys, b], "left")
     return joined.withColumn(out, F.greatest(F.col("_within"), F.col("_carry"))).drop(
-        "_within", "_carry", "_bmax", "_rn", b, v
+        "_within", "_carry", b, v
     )
 
 
-def global_rank(
-    df: DataFrame,
-    order: Sequence[tuple[str, bool]],
-    out: str = "rank",
-    rows_per_slice: int = 500_000,
-    sample_per_slice: int = 64,
-) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "rank") -> DataFrame:
     """Adds ``out``: 1..n in the total order ``order``, given as (non-null column,
     descending) pairs that together break every tie.
 
-    The input is written once (``materialize``) and then cut into ordered slices of about
-    ``rows_per_slice`` rows: split keys come from a seeded sample (a bounded number of
-    rows reaches the driver), each row finds its slice by comparing its key with the
-    split keys, a per-slice count gives each slice's offset, and a window numbers the
-    rows inside each slice. Every step is deterministic and no task holds more than one
-    slice.
+    The rows are range-partitioned and sorted, and written once with their partition and
+    their place in it (``materialize``), so both stay as they are. One count per partition
+    gives the number of rows before it. No task holds more than one range.
     """
-    spark = df.sparkSession
-    data = materialize(df, "rank-input")
-    n = data.count()
-    slices = max(1, -(-n // rows_per_slice))
-    splits: list = []
-    if slices > 1:
-        fraction = min(1.0, slices * sample_per_slice / n)
-        keys = [c for c, _ in order]
-        sample = data.sample(fraction=fraction, seed=17).select(*keys).orderBy(*_order_exprs(order)).collect()
-        step = max(1, len(sample) // slices)
-        splits = [tuple(r) for r in sample[step::step]][: slices - 1]
-    slice_id = F.lit(0)
-    for split in splits:
-        slice_id = slice_id + F.when(~_before(order, split), 1).otherwise(0)
-    tagged = data.withColumn("_slice", slice_id.cast("int"))
-    if not splits:
-        w = Window.partitionBy("_slice").orderBy(*_order_exprs(order))
-        return tagged.withColumn(out, F.row_number().over(w).cast("int")).drop("_slice")
-    counts = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_slice"]):
-        offsets.append((row["_slice"], running))
-        running += row["_n"]
-    # At most one row per slice: a broadcast of proven small size.
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_slice int, _before bigint")
-    w = Window.partitionBy("_slice").orderBy(*_order_exprs(order))
-    ranked = tagged.join(F.broadcast(offset_df), "_slice").withColumn(
-        out, (F.col("_before") + F.row_number().over(w)).cast("int")
+    by = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+    ordered = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    placed = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    part, row = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    placed = placed.select(*df.columns, part.alias("_part"), row.alias("_row"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    return ranked.drop("_slice", "_before")
-
-
-def _order_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
-    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
-
-
-def _before(order: Sequence[tuple[str, bool]], split: tuple) -> Column:
-    """True when the row's key sorts strictly before ``split``."""
-    result = F.lit(False)
-    for (c, desc), v in reversed(list(zip(order, split))):
-        col, lit = F.col(c), F.lit(v)
-        first = col > lit if desc else col < lit
-        result = first | ((col == lit) & result)
-    return result
+    ranked = placed.join(F.broadcast(offsets), "_part")  # one row per partition
+    return ranked.select(*df.columns, (F.col("_before") + F.col("_row") + 1).cast("int").alias(out))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.operators import attribution as attr
-from lasttouch.operators.hits import attribution_lines, search_hits
+from lasttouch.operators.hits import attribution_lines
 from lasttouch.operators.report import EXACT, revenue_by_keyword
 
 TOUCH_SCHEMA = "ip string, user_agent string, touch_seq bigint, search_domain string, search_keyword string, touch_count bigint"
@@ -38,15 +38,17 @@ class StateStore:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
 
     def version(self) -> int:
-        p = self._path("CURRENT")
-        if not self._fs.exists(p):
-            return 0
-        stream = self._fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
+        """The version in force, 0 for none. An unfinished pointer has no line end and does
+        not count."""
+        for name in ("CURRENT", "CURRENT.new"):
+            p = self._path(name)
+            if self._fs.exists(p):
+                stream = self._fs.open(p)
+                text = bytes(stream.readAllBytes()).decode()
+                stream.close()
+                if text.endswith("\n"):
+                    return int(text)
+        return 0
 
     def read(self, name: str, schema: str, version: int | None = None) -> DataFrame:
         v = self.version() if version is None else version
@@ -59,9 +61,17 @@ class StateStore:
             df.write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
 
     def commit(self, version: int) -> None:
-        out = self._fs.create(self._path("CURRENT"), True)
+        """Put ``version`` in force. The pointer is written under another name and then
+        renamed, so a stop at any moment leaves a whole pointer; a reader that finds none
+        between the two steps takes the new one. The version before stays for readers,
+        older ones are deleted."""
+        fresh, current = self._path("CURRENT.new"), self._path("CURRENT")
+        out = self._fs.create(fresh, True)
         out.write(bytearray(f"{version}\n".encode()))
         out.close()
+        self._fs.delete(current, False)
+        self._fs.rename(fresh, current)
+        self._fs.delete(self._path(f"v={version - 2}"), True)
 
 
 def pending_files(hits: DataFrame, merged: DataFrame, max_files: int | None = None) -> list[str]:
@@ -99,6 +109,23 @@ def _merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def credit_batch(batch: DataFrame, touches: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Credits of the purchases in ``batch`` and every visitor's touch after it, given the
+    touches before it. A carried touch enters as a line of its own, so the result is that
+    of line-order attribution over all lines so far."""
+    lines = attribution_lines(batch, cfg)
+    carried = touches.select(
+        F.col("touch_seq").alias("hit_seq"),
+        "ip",
+        "user_agent",
+        F.lit(None).cast("bigint").alias("hit_time"),
+        F.struct("search_domain", "search_keyword").alias("touch"),
+        F.lit(None).cast(EXACT).alias("revenue"),
+    )
+    seen = lines.filter(F.col("touch").isNotNull()).select("hit_seq", "ip", "user_agent", "touch.*")
+    return attr.credit_sequence(lines.unionByName(carried, allowMissingColumns=True), cfg), _merge_touches(touches, attr.latest_touch_of(seen))
+
+
 def merge_files(
     spark: SparkSession,
     hits: DataFrame,
@@ -119,18 +146,8 @@ def merge_files(
     batch = hits.filter(F.col("file_name").isin(files))
     touches = store.read("touches", TOUCH_SCHEMA, version)
 
-    lines = attribution_lines(batch, cfg)
-    carried = touches.select(
-        F.col("touch_seq").alias("hit_seq"),
-        "ip",
-        "user_agent",
-        F.lit(None).cast("bigint").alias("hit_time"),
-        F.struct("search_domain", "search_keyword").alias("touch"),
-        F.lit(None).cast(EXACT).alias("revenue"),
-    )
-    credited = attr.credit_sequence(lines.unionByName(carried), cfg)
+    credited, new_touches = credit_batch(batch, touches, cfg)
     new_totals = _merge_totals(store.read("totals", TOTALS_SCHEMA, version), revenue_by_keyword(credited))
-    new_touches = _merge_touches(touches, attr.latest_touch_of(search_hits(batch, cfg)))
     firsts = batch.groupBy("file_name").agg(F.min("hit_seq").alias("first_seq"))
     store.write(version + 1, {"touches": new_touches, "totals": new_totals, "files": merged.unionByName(firsts)})
     store.commit(version + 1)

@@ -10,9 +10,8 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, REPORT_HEADER, AttributionConfig
@@ -21,8 +20,9 @@ from lasttouch.operators import attribution as attr
 from lasttouch.operators import report as rep
 from lasttouch.operators.hits import attribution_lines
 from lasttouch.operators.scan import global_rank
+from lasttouch.session import delete_path, materialize
 from lasttouch.sources import feed
-from lasttouch.sources.sink import write_report_tsv
+from lasttouch.sources.sink import REPORT_OPTIONS, publish, write_report_tsv
 from lasttouch.sources.tsv import read_hits
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,35 @@ def run_keyword_report(
 ) -> RunResult:
     """Read hits, check the header, attribute, write ``<prefix>/<date><suffix>``, log the
     quality counters and return the paths and the number of report rows."""
-    hits = read_hits(spark, input_path, fmt)
-    report = rep.keyword_report(hits, cfg, mode)
-    name = rep.report_file_name(hits, cfg).first()["report_file"]
-    path = write_report_tsv(report, output_prefix, name)
-    counters = rep.quality_summary(hits, cfg).first().asDict()
-    log.info("data quality summary: %s", counters)
-    found = rep.keywords_found(spark.read.option("sep", "\t").option("header", True).csv(path)).first()[0]
-    return RunResult(input_path=input_path, output_path=path, keywords_found=int(found))
+    path, found = report_hits(spark, read_hits(spark, input_path, fmt), output_prefix, cfg, mode)
+    return RunResult(input_path=input_path, output_path=path, keywords_found=found.count())
+
+
+def report_hits(
+    spark: SparkSession, hits: DataFrame, output_prefix: str, cfg: AttributionConfig = DEFAULT_CONFIG, mode: str = rep.SEQUENCE
+) -> tuple[str, DataFrame]:
+    """Write the report of ``hits`` and log the quality counters. Returns the file's path
+    and the report. Attribution runs once, for both."""
+    credited = materialize(rep.credits(hits, cfg, mode), "credits")
+    report = rep.keyword_report_from_credits(credited)
+    path = write_report_tsv(report, output_prefix, rep.report_file_name(hits, cfg).first()["report_file"])
+    log.info("data quality summary: %s", rep.quality_summary(hits, cfg, credited).first().asDict())
+    return path, report
+
+
+def report_files(spark: SparkSession, files: DataFrame, output_prefix: str, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole job over delivered text files given as (file_no, file_name, content), each
+    read by its own header: one report over all of them, which is written and returned.
+    Files that lack a required column are logged with its name and left out."""
+    records = materialize(feed.file_records(files), "file-records")
+    _log_rejected(feed.validate_columns(records))
+    hits = materialize(feed.hits_of_records(records), "file-hits")
+    return report_hits(spark, hits, output_prefix, cfg)[1]
+
+
+def _log_rejected(checks: DataFrame) -> None:
+    for row in checks.filter(~F.col("valid")).toLocalIterator():
+        log.error("rejected file: %s", feed.MissingColumnsError(list(row["missing_columns"]), where=row["file_name"]))
 
 
 def handle_request(spark: SparkSession, request: dict, settings: dict, cfg: AttributionConfig = DEFAULT_CONFIG) -> dict:
@@ -118,30 +139,28 @@ def keyword_report_per_file(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CO
     """Sequence-mode report of every delivered file on its own, with the file's date."""
     lines = attribution_lines(hits, cfg, keep=("file_name",))
     ranked = _per_file_report(lines, cfg)
-    dates = hits.groupBy("file_name").agg(
-        F.to_date(F.max(times.parse_local_datetime("date_time"))).alias("report_date")
-    )
-    return ranked.join(dates, "file_name", "left").select(
+    return ranked.join(_file_dates(hits), "file_name", "left").select(
         "file_name", "search_engine_domain", "search_keyword", "revenue", "rank", "report_date"
     )
 
 
+def _file_dates(rows: DataFrame) -> DataFrame:
+    """file_name and report_date: the latest valid date of each file, else NULL."""
+    return rows.groupBy("file_name").agg(F.to_date(F.max(times.parse_local_datetime("date_time"))).alias("report_date"))
+
+
+def _report_file(cfg: AttributionConfig) -> Column:
+    day = F.date_format(F.coalesce("report_date", F.current_date()), "yyyy-MM-dd")
+    return F.concat(day, F.lit(cfg.report_suffix))
+
+
 def feed_report_per_file(lines: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """The job on raw export files: valid files only, each reported on its own in line
     order, with the report file name of that file."""
-    rows = feed.scan_hits_tsv(lines).withColumnRenamed("line_no", "hit_seq")
+    rows = materialize(feed.scan_hits_tsv(lines).withColumnRenamed("line_no", "hit_seq"), "feed-rows")
     ranked = _per_file_report(attribution_lines(rows, cfg, keep=("file_name",)), cfg)
-    names = rows.groupBy("file_name").agg(
-        F.concat(
-            F.date_format(
-                F.coalesce(F.to_date(F.max(times.parse_local_datetime("date_time"))), F.current_date()),
-                "yyyy-MM-dd",
-            ),
-            F.lit(cfg.report_suffix),
-        ).alias("report_file")
-    )
-    return ranked.join(names, "file_name", "left").select(
-        "file_name", "search_engine_domain", "search_keyword", "revenue", "rank", "report_file"
+    return ranked.join(_file_dates(rows), "file_name", "left").select(
+        "file_name", "search_engine_domain", "search_keyword", "revenue", "rank", _report_file(cfg).alias("report_file")
     )
 
 
@@ -152,70 +171,58 @@ def write_reports_per_file(
     header only for files without credit. Each file lacking a required column is
     rejected with the error naming its missing columns (logged, and returned in
     ``error``); the other files are still reported. Returns (file_name, report_path,
-    error), one row per file.
+    error), one row per file."""
+    return _write_feed_reports(spark, lines, output_prefix, cfg)[1]
 
-    All reports are written by one distributed job, partitioned by file; only the list of
-    files and their report names (one row per file) reaches the driver, which moves each
-    part file to its final name.
-    """
+
+def write_feed_reports(spark: SparkSession, lines: DataFrame, output_prefix: str, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``write_reports_per_file``, returning the rows of all reports instead."""
+    return _write_feed_reports(spark, lines, output_prefix, cfg)[0]
+
+
+def _write_feed_reports(spark: SparkSession, lines: DataFrame, output_prefix: str, cfg: AttributionConfig) -> tuple[DataFrame, DataFrame]:
     checks = feed.validate_columns(lines)
-    rejected = []
-    for row in checks.filter(~F.col("valid")).collect():
-        error = str(feed.MissingColumnsError(list(row["missing_columns"]), where=row["file_name"]))
-        log.error("rejected export file: %s", error)
-        rejected.append((row["file_name"], None, error))
-    ranked = feed_report_per_file(lines, cfg)
-    rows = feed.scan_hits_tsv(lines)
-    dated = rows.groupBy("file_name").agg(
-        F.concat(
-            F.date_format(
-                F.coalesce(F.to_date(F.max(times.parse_local_datetime("date_time"))), F.current_date()),
-                "yyyy-MM-dd",
-            ),
-            F.lit(cfg.report_suffix),
-        ).alias("report_file")
+    _log_rejected(checks)
+    ranked = materialize(feed_report_per_file(lines, cfg), "file-reports")
+    names = checks.filter("valid").select("file_name").join(_file_dates(feed.scan_hits_tsv(lines)), "file_name", "left")
+    written = publish_per_file(spark, ranked, names.select("file_name", _report_file(cfg).alias("report_file")), output_prefix)
+    errors = checks.filter(~F.col("valid")).select(
+        "file_name", F.lit(None).cast("string").alias("report_path"),
+        F.concat("file_name", F.lit(" is missing required columns: "), F.array_join("missing_columns", ", ")).alias("error"),
     )
+    return ranked, written.withColumn("error", F.lit(None).cast("string")).unionByName(errors)
+
+
+def write_hit_reports_per_file(
+    spark: SparkSession, hits: DataFrame, output_prefix: str, cfg: AttributionConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Write one dated report for every delivery file of a hit table, as
+    ``write_reports_per_file`` does, and return all their rows."""
+    ranked = materialize(keyword_report_per_file(hits, cfg), "file-reports")
+    publish_per_file(spark, ranked, _file_dates(hits).select("file_name", _report_file(cfg).alias("report_file")), output_prefix)
+    return ranked
+
+
+def publish_per_file(spark: SparkSession, ranked: DataFrame, names: DataFrame, output_prefix: str) -> DataFrame:
+    """Write each file's rows of ``ranked`` to ``<prefix>/<file_name>/<report_file>``.
+
+    One distributed job writes all reports, partitioned by file; then every part is copied
+    to its final name. ``names`` has one row per file, and only those pass the driver, one
+    after the other. Returns (file_name, report_path).
+    """
     scratch = f"{output_prefix.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
-    (
-        ranked.select(
-            "file_name",
-            "rank",
-            F.col("search_engine_domain").alias(REPORT_HEADER[0]),
-            F.col("search_keyword").alias(REPORT_HEADER[1]),
-            F.col("revenue").cast("string").alias(REPORT_HEADER[2]),
-        )
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "rank")
-        .drop("rank")
-        .write.partitionBy("file_name")
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("lineSep", "\n")
-        .csv(scratch)
+    rows = ranked.select(
+        "file_name", "rank", F.col("search_engine_domain").alias(REPORT_HEADER[0]), F.col("search_keyword").alias(REPORT_HEADER[1]),
+        F.col("revenue").cast("string").alias(REPORT_HEADER[2]),
     )
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs = jvm.org.apache.hadoop.fs.Path(scratch).getFileSystem(conf)
-    fs.setWriteChecksum(False)
-    written = []
-    for row in checks.filter("valid").join(dated, "file_name", "left").collect():
-        name = row["report_file"] or f"{date.today():%Y-%m-%d}{cfg.report_suffix}"
-        target = jvm.org.apache.hadoop.fs.Path(f"{output_prefix.rstrip('/')}/{row['file_name']}/{name}")
-        part_dir = jvm.org.apache.hadoop.fs.Path(f"{scratch}/file_name={_partition_escape(row['file_name'])}")
-        parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")] if fs.exists(part_dir) else []
-        if parts:
-            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target, False, True, conf)
-        else:
-            out = fs.create(target, True)
-            out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
-            out.close()
-        written.append((row["file_name"], str(target), None))
-    fs.delete(jvm.org.apache.hadoop.fs.Path(scratch), True)
-    return spark.createDataFrame(written + rejected, "file_name string, report_path string, error string")
+    ordered = rows.repartition("file_name").sortWithinPartitions("file_name", "rank").drop("rank")
+    ordered.write.partitionBy("file_name").options(**REPORT_OPTIONS).csv(scratch)
+    path = F.concat(F.lit(output_prefix.rstrip("/") + "/"), "file_name", F.lit("/"), "report_file")
+    paths = materialize(names.select("file_name", path.alias("report_path")), "report-paths")
+    for row in paths.toLocalIterator():
+        publish(spark, f"{scratch}/file_name={_partition_escape(row['file_name'])}", row["report_path"])
+    delete_path(spark, scratch)
+    return paths
 
 
 def _partition_escape(value: str) -> str:

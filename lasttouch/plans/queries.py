@@ -94,7 +94,7 @@ def purchase_search_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_search_per_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    return attribution.latest_search_per_purchase(attribution.purchase_search_pairs(_hits(spark, folder), cfg))
+    return attribution.latest_earlier_search(_hits(spark, folder), cfg)
 
 
 def visitor_latest_touch(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +166,8 @@ def keyword_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.keyword_report_per_file(_hits(spark, folder), cfg)
+    """Writes one dated report per delivery file and returns the rows of all."""
+    return jobs.write_hit_reports_per_file(spark, _hits(spark, folder), work_dir(spark, "reports"), cfg)
 
 
 def revenue_by_engine(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +250,15 @@ def scan_hits_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.feed_report_per_file(tables.feed_lines(spark, folder), cfg)
+    """Writes one report per valid export file, rejects the others by name, and returns the
+    rows of all reports."""
+    return jobs.write_feed_reports(spark, tables.feed_lines(spark, folder), work_dir(spark, "reports"), cfg)
+
+
+def feed_keyword_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes and returns one report over delivered text files, each read by its own
+    header."""
+    return jobs.report_files(spark, tables.hit_files(spark, folder), work_dir(spark, "reports"), cfg)
 
 
 # Incremental merges: every file merged, one run per file group of the feed.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +49,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer input partitions than the
-    cluster has slots (a small file written as one row group is read by one task).
+_written: list[tuple[SparkSession, str]] = []
 
-    Such an input is written once as one file per slot below the shared checkpoint
-    folder and read back, so every later scan runs on all cores and still gets filter
-    pushdown and column pruning. (A plain repartition would not do: the optimizer pushes
-    filters below it, back into the single scan task.) An input that already has enough
-    splits is returned unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return materialize(df.repartition(slots), "spread-input")
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote, on whatever file system holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def delete_written_tables() -> None:
+    """Delete the tables that ``materialize`` wrote in this run. Frames that read them are
+    of no use afterwards. Long-lived sessions call it between jobs; it also runs when
+    Python ends."""
+    while _written:
+        spark, path = _written.pop()
+        if spark.sparkContext._jsc is not None:
+            delete_path(spark, path)
+
+
+atexit.register(delete_written_tables)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -72,5 +79,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     if df.isStreaming:
         return df
     path = work_dir(df.sparkSession, name)
+    _written.append((df.sparkSession, path))
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

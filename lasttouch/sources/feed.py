@@ -20,6 +20,10 @@ from lasttouch.session import broadcast_if_small
 FIELD_PATTERN = '\t("(?:[^"]++|"")*+"?[^\t]*|[^\t]*)'
 # A quoted field: group 1 the quoted text, group 2 what follows the closing quote.
 QUOTED_PATTERN = '(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+# One record of a whole file, with its line feed if it has one: fields as above, line breaks
+# inside quotes included.
+_RECORD_FIELD = '(?:"(?:[^"]++|"")*+"?[^\t\n]*+|[^\t\n]*+)'
+RECORD_PATTERN = f"({_RECORD_FIELD}(?:\t{_RECORD_FIELD})*+)(?:\n|\\z)"
 # Headers kept in one broadcast table when there are at most this many files.
 MAX_BROADCAST_FILES = 200_000
 
@@ -33,7 +37,7 @@ class MissingColumnsError(ValueError):
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -49,6 +53,31 @@ def unquote(field: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def file_records(files: DataFrame) -> DataFrame:
+    """The records of whole files given as (file_no, file_name, content): file_no,
+    file_name, line_no (1 is the header) and line. Empty records are left out before
+    counting, and each record loses one trailing carriage return."""
+    records = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), F.lit(1))
+    kept = F.filter(F.transform(records, _without_cr), lambda r: r != "")
+    found = files.select("file_no", "file_name", F.posexplode(kept).alias("pos", "line"))
+    return found.select("file_no", "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+# Record numbers take the lower part of a delivered record's place.
+RECORDS_PER_FILE = 1 << 32
+PLACE_TYPE = "decimal(38,0)"
+
+
+def hits_of_records(records: DataFrame) -> DataFrame:
+    """The hits of ``file_records``, each file read by its own header: hit_seq, seq_bucket
+    (file_no), file_name and the required columns. hit_seq orders all records by file and
+    place: file_no times RECORDS_PER_FILE plus the record's number after the header. Files
+    that lack a required column give no rows."""
+    rows = scan_hits_tsv(records, keep=("file_no",))
+    seq = F.col("file_no").cast("decimal(20,0)") * F.lit(RECORDS_PER_FILE).cast("decimal(17,0)") + F.col("line_no") - 1
+    return rows.select(seq.cast(PLACE_TYPE).alias("hit_seq"), F.col("file_no").alias("seq_bucket"), "file_name", *REQUIRED_COLUMNS)
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: header names (line 1, trailing CR removed, split on tabs)."""
     return lines.filter(F.col("line_no") == 1).select(
@@ -72,8 +101,9 @@ def require_valid(checks: DataFrame) -> None:
         raise MissingColumnsError(list(bad[0]["missing_columns"]), where=bad[0]["file_name"])
 
 
-def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
-    """Rows of every valid file: (file_name, line_no, required columns as text).
+def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of every valid file: (file_name, line_no, required columns as text), and the
+    columns of ``lines`` named in ``keep``.
 
     Files failing the header check give no rows. Data lines lose one trailing CR; empty
     lines are skipped; missing trailing fields are NULL and surplus fields ignored.
@@ -84,7 +114,7 @@ def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS
     )
     data = (
         lines.filter(F.col("line_no") > 1)
-        .select("file_name", "line_no", _without_cr(F.col("line")).alias("line"))
+        .select("file_name", "line_no", *keep, _without_cr(F.col("line")).alias("line"))
         .filter(F.col("line") != "")
     )
     joined = data.join(broadcast_if_small(positions, MAX_BROADCAST_FILES), "file_name")
@@ -92,5 +122,6 @@ def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS
     return parsed.select(
         "file_name",
         "line_no",
+        *keep,
         *[unquote(F.get("_fields", F.col(f"_pos_{c}") - 1)).alias(c) for c in required],
     )

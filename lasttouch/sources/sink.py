@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import REPORT_HEADER
 from lasttouch.operators.report import format_report
-from lasttouch.operators.scan import global_rank
+from lasttouch.session import delete_path
+from lasttouch.sources.tsv import literal_path
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -19,6 +20,32 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, conf, p.getFileSystem(conf), p
 
 
+# How reports are written: UTF-8, tab-separated, fields quoted only where they need it. A
+# report is one file however many rows it has.
+REPORT_OPTIONS = {
+    "sep": "\t", "header": True, "quote": '"', "escape": '"', "quoteAll": False, "lineSep": "\n", "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "", "maxRecordsPerFile": 0,
+}
+
+
+def publish(spark: SparkSession, folder: str, target: str) -> None:
+    """Make the one report that Spark wrote into ``folder`` the file ``target``, replacing
+    an earlier one. Without a part, the report is its header."""
+    jvm, conf, fs, source = _jvm_fs(spark, folder)
+    fs.setWriteChecksum(False)  # no checksum sidecar: the folder holds just the report
+    found = fs.listStatus(source) if fs.exists(source) else []
+    parts = [s.getPath() for s in found if s.getPath().getName().startswith("part-")]
+    if len(parts) > 1:
+        raise RuntimeError(f"the report in {folder} has {len(parts)} parts")
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    if parts:
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, path, False, True, conf)
+    else:
+        out = fs.create(path, True)
+        out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
+        out.close()
+
+
 def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     """Write the ranked report to ``<out_dir>/<file_name>``: UTF-8, tab-separated, header
     ``Search Engine Domain, Search Keyword, Revenue``, rows in rank order, fields quoted
@@ -32,41 +59,26 @@ def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     rows = format_report(report).orderBy("rank").drop("rank")
     rows = rows.toDF(*REPORT_HEADER)
     scratch = f"{out_dir.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
-    (
-        rows.coalesce(1)
-        .write.mode("errorifexists")
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("lineSep", "\n")
-        .option("encoding", "UTF-8")
-        .csv(scratch)
-    )
+    rows.coalesce(1).write.options(**REPORT_OPTIONS).csv(scratch)
     target = f"{out_dir.rstrip('/')}/{file_name}"
-    jvm, conf, fs, scratch_path = _jvm_fs(spark, scratch)
-    fs.setWriteChecksum(False)  # no checksum sidecar: the folder holds just the report
-    parts = [s.getPath() for s in fs.listStatus(scratch_path) if s.getPath().getName().startswith("part-")]
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
-    if parts:
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target_path, False, True, conf)
-    else:
-        out = fs.create(target_path, True)
-        out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
-        out.close()
-    fs.delete(scratch_path, True)
+    publish(spark, scratch, target)
+    delete_path(spark, scratch)
     return target
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a written report: (line_no from 1, line without its line feed)."""
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
+    """The records of a written report as they stand in it: (line_no from 1, line). A
+    quoted field may hold line breaks, so one file is read as one stream of records."""
+    names = ["a", "b", "c"]
+    fields = (
+        spark.read.schema(", ".join(f"{n} string" for n in names))
+        .options(sep="\t", quote='"', escape='"', multiLine=True, lineSep="\n", encoding="UTF-8", emptyValue="", nullValue="\0")
+        .csv(literal_path(path))
     )
-    ranked = global_rank(lines, [("_start", False), ("_id", False)], out="line_no")
-    return ranked.select("line_no", "line")
+    line = F.concat_ws("\t", *[_as_written(F.coalesce(n, F.lit(""))) for n in names])
+    return fields.select((F.monotonically_increasing_id() + 1).cast("int").alias("line_no"), line.alias("line"))
+
+
+def _as_written(field: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike("[\t\"\r\n]"), quoted).otherwise(field)

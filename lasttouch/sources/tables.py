@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lasttouch.session import spread_small_scan
-
 HIT_LOG_COLUMNS = (
     "hit_seq", "file_name", "hitid_high", "hitid_low", "hit_time_gmt", "date_time",
     "visid_high", "visid_low", "visit_num", "visit_page_num", "user_agent", "ip",
@@ -26,7 +24,12 @@ def hit_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of delivered export files: (file_name, line_no, line)."""
-    return spread_small_scan(read_table(spark, folder, "feed_lines"))
+    return read_table(spark, folder, "feed_lines")
+
+
+def hit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files, one per row: (file_no, file_name, content)."""
+    return read_table(spark, folder, "hit_files")
 
 
 def event_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import REQUIRED_COLUMNS
-from lasttouch.sources.feed import MissingColumnsError
+from lasttouch.session import materialize
+from lasttouch.sources.feed import MissingColumnsError, require_valid, scan_hits_tsv, validate_columns
 
 _GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
 
@@ -18,38 +19,31 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", path)
 
 
-def read_hits_tsv(spark: SparkSession, path: str, *, literal: bool = True, multiline: bool = False) -> DataFrame:
-    """Read tab-separated hit files with a header, every column as text.
+def read_hits_tsv(spark: SparkSession, path: str, *, literal: bool = True) -> DataFrame:
+    """Read tab-separated hit files, every column as text and each file by its own header.
 
     Fails with MissingColumnsError, naming the missing columns, before any data row is
-    read. Adds ``hit_seq`` (unique, increasing along each file split) and ``seq_bucket``
-    (the split: file path and start offset), which together give line order to the
-    attribution without a global sort. Quotes are read CSV-style (doubled inside quotes);
-    ``multiline`` lets quoted fields span lines at the price of one task per file.
+    read. Adds ``file_name``, ``hit_seq`` (unique within this read, increasing along each
+    file split) and ``seq_bucket`` (the split: file path and start offset), which together
+    give line order to the attribution without a global sort. Every line is one record;
+    files whose quoted fields hold line breaks are read with ``feed.file_records``.
     """
-    reader = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multiline)
-        .option("encoding", "UTF-8")
-    )
-    df = reader.csv(literal_path(path) if literal else path)
-    missing = [c for c in REQUIRED_COLUMNS if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(missing, where=path)
-    return df.select(
-        *REQUIRED_COLUMNS,
-        F.monotonically_increasing_id().alias("hit_seq"),
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-        ).alias("seq_bucket"),
+    lines = spark.read.option("lineSep", "\n").text(literal_path(path) if literal else path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")).alias("seq_bucket"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"),
+        F.col("value").alias("line"),
     )
+    first = lines.filter("seq_bucket.start = 0").groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    headers = first.select("file_name", F.lit(None).cast(lines.schema["seq_bucket"].dataType).alias("seq_bucket"), F.lit(1).cast("bigint").alias("line_no"), "first.line")
+    headers = materialize(headers, "headers")
+    require_valid(validate_columns(headers))
+    # A header line is read by its own names, so it is the line that holds them.
+    rows = scan_hits_tsv(headers.unionByName(lines), keep=("seq_bucket",))
+    is_header = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        is_header = is_header & F.col(c).eqNullSafe(c)
+    return rows.filter(~is_header).withColumnRenamed("line_no", "hit_seq")
 
 
 def read_hits(spark: SparkSession, path: str, fmt: str = "tsv") -> DataFrame:

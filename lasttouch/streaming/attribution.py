@@ -1,80 +1,30 @@
 """Streaming attribution over hit lines arriving as files.
 
-Lines must reach a batch in ``hit_seq`` order across batches (files delivered in order);
-inside a batch they are sorted by ``hit_seq`` before state is applied. Each visitor's
-latest touch is kept in the state store with no expiry, exactly as the batch job
-carries it through the whole feed. Progress is saved in the checkpoint folder, so a
-stopped query resumes without losing or repeating output.
+Lines must reach the jobs in ``hit_seq`` order across batches (files delivered in order);
+within a batch their order does not matter. Every batch is credited like a batch job, with
+each visitor's latest touch carried over in a versioned table, so no task holds a visitor.
+Batch n commits version n + 1 after its output is written: a batch repeated after a stop
+replaces its own output or, once committed, adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
 from lasttouch.functions import events
-from lasttouch.operators.hits import _visitor, attribution_lines, identified_filter
+from lasttouch.operators.attribution import CREDIT_COLUMNS
+from lasttouch.operators.hits import _visitor, identified_filter
 from lasttouch.operators.report import revenue_by_keyword
-from lasttouch.plans.incremental import TOTALS_SCHEMA, StateStore, _merge_totals
-
-# Ship this module's Python functions to executors by value, so the state functions run
-# on workers where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CREDIT_SCHEMA = "hit_seq long, touch_seq long, search_domain string, search_keyword string, revenue decimal(28,6)"
-TOUCH_STATE_SCHEMA = "touch_seq long, search_domain string, search_keyword string"
-
-
-def _carry_touch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One visitor's lines of one micro-batch: credit purchases to the latest touch at or
-    before them, starting from the touch carried in state, then store the last touch."""
-    df = pd.concat(list(batches), ignore_index=True).sort_values("hit_seq", kind="stable")
-    is_touch = df["search_domain"].notna()
-    seq = df["hit_seq"].where(is_touch).ffill()
-    dom = df["search_domain"].where(is_touch).ffill()
-    kw = df["search_keyword"].where(is_touch).ffill()
-    if state.exists:
-        carried_seq, carried_dom, carried_kw = state.get
-        seq, dom, kw = seq.fillna(carried_seq), dom.fillna(carried_dom), kw.fillna(carried_kw)
-    if seq.notna().any():
-        last = seq.last_valid_index()
-        state.update((int(seq[last]), dom[last], kw[last]))
-    credited = df["revenue"].notna() & seq.notna()
-    out = pd.DataFrame(
-        {
-            "hit_seq": df.loc[credited, "hit_seq"].astype("int64"),
-            "touch_seq": seq[credited].astype("int64"),
-            "search_domain": dom[credited],
-            "search_keyword": kw[credited],
-            "revenue": df.loc[credited, "revenue"],
-        }
-    )
-    yield out
-
-
-def credit_stream(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming credits (CREDIT_SCHEMA) from a streaming hit table. Lines that are
-    neither a touch nor a creditable purchase are dropped before the state operator."""
-    lines = attribution_lines(hits, cfg).select(
-        "hit_seq",
-        "ip",
-        "user_agent",
-        F.col("touch.search_domain").alias("search_domain"),
-        F.col("touch.search_keyword").alias("search_keyword"),
-        "revenue",
-    ).filter(F.col("search_domain").isNotNull() | F.col("revenue").isNotNull())
-    return lines.groupBy("ip", "user_agent").applyInPandasWithState(
-        _carry_touch, CREDIT_SCHEMA, TOUCH_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from lasttouch.plans.incremental import TOTALS_SCHEMA, TOUCH_SCHEMA, StateStore, _merge_totals, credit_batch
+from lasttouch.session import materialize
+from lasttouch.sources import feed
+
+CREDIT_SCHEMA = "hit_seq bigint, touch_seq bigint, search_domain string, search_keyword string, revenue decimal(28,6)"
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -87,10 +37,56 @@ def attribute_stream(
     checkpoint_dir: str,
     cfg: AttributionConfig = DEFAULT_CONFIG,
     available_now: bool = True,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+    seq_type: str = "bigint",
+) -> StreamingQuery:
+    """Append every credited purchase to a table below ``output_dir``, which
+    ``credited_purchases`` reads. ``prepare`` turns the stream's batches into hit lines,
+    whose hit_seq has the type ``seq_type``."""
+    spark, root = hits.sparkSession, output_dir.rstrip("/")
+
+    def credit(batch: DataFrame, batch_id: int) -> None:
+        store = StateStore(spark, f"{root}/touches")
+        if store.version() > batch_id:
+            return
+        credited, touches = credit_batch(prepare(batch, batch_id), store.read("touches", TOUCH_SCHEMA.replace("seq bigint", f"seq {seq_type}")), cfg)
+        credited.select(*CREDIT_COLUMNS).write.mode("overwrite").parquet(f"{root}/credits/batch_id={batch_id}")
+        store.write(batch_id + 1, {"touches": touches})
+        store.commit(batch_id + 1)
+
+    return _start(hits.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(credit), available_now)
+
+
+def credited_purchases(spark: SparkSession, output_dir: str, seq_type: str = "bigint") -> DataFrame:
+    """The purchases that ``attribute_stream`` credited."""
+    return spark.read.schema(CREDIT_SCHEMA.replace("seq bigint", f"seq {seq_type}")).parquet(f"{output_dir.rstrip('/')}/credits").select(*CREDIT_COLUMNS)
+
+
+def attribute_file_stream(
+    files: DataFrame, output_dir: str, checkpoint_dir: str, cfg: AttributionConfig = DEFAULT_CONFIG, available_now: bool = True
 ) -> StreamingQuery:
-    """Append every credited purchase to the parquet table ``output_dir``."""
-    writer = credit_stream(hits, cfg).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-    return _start(writer.option("path", output_dir).outputMode("append"), available_now)
+    """``attribute_stream`` over whole delivered files (file_no, file_name, content), each
+    read by its own header. Files that lack a required column go to
+    ``<output>/quarantine`` with the missing names."""
+    root = output_dir.rstrip("/")
+
+    def read(batch: DataFrame, batch_id: int) -> DataFrame:
+        records = materialize(feed.file_records(batch), "file-records")
+        bad = feed.validate_columns(records).filter("not valid").select("file_name", "missing_columns")
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        return feed.hits_of_records(records)
+
+    return attribute_stream(files, output_dir, checkpoint_dir, cfg, available_now, read, feed.PLACE_TYPE)
+
+
+def credited_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The purchases that ``attribute_file_stream`` credited, with the files and record
+    numbers of purchase and touch."""
+    n = feed.RECORDS_PER_FILE
+    place = lambda c, prefix: [F.expr(f"{c} div {n}").alias(f"{prefix}file_no"), F.expr(f"bigint({c} % {n})").alias(f"{prefix}record_no")]
+    return credited_purchases(spark, output_dir, feed.PLACE_TYPE).select(
+        *place("hit_seq", ""), *place("touch_seq", "touch_"), "search_domain", "search_keyword", "revenue"
+    )
 
 
 def keyword_report_stream(
@@ -101,20 +97,19 @@ def keyword_report_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep running keyword totals (exact revenue and purchases) in the versioned table
-    ``totals_dir``. Batch n commits version n+1; a batch replayed after a restart finds
-    its version committed and adds nothing again."""
+    ``totals_dir``."""
     spark = hits.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store = StateStore(spark, totals_dir)
         if store.version() > batch_id:
             return
-        old = store.read("totals", TOTALS_SCHEMA)
-        store.write(batch_id + 1, {"totals": _merge_totals(old, revenue_by_keyword(batch))})
+        credited, touches = credit_batch(batch, store.read("touches", TOUCH_SCHEMA), cfg)
+        totals = _merge_totals(store.read("totals", TOTALS_SCHEMA), revenue_by_keyword(credited))
+        store.write(batch_id + 1, {"touches": touches, "totals": totals})
         store.commit(batch_id + 1)
 
-    writer = credit_stream(hits, cfg).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
-    return _start(writer, available_now)
+    return _start(hits.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), available_now)
 
 
 def running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
@@ -153,13 +148,13 @@ def line_counters_stream(
 
 def quality_summary_of(spark: SparkSession, counters_dir: str, credits_dir: str) -> DataFrame:
     """One row: the streamed line counters with the number of streamed credits."""
-    attributed = spark.read.schema(CREDIT_SCHEMA).parquet(credits_dir).agg(F.count(F.lit(1)).alias("attributed_rows"))
+    attributed = credited_purchases(spark, credits_dir).agg(F.count(F.lit(1)).alias("attributed_rows"))
     return spark.read.parquet(counters_dir).crossJoin(attributed)
 
 
 __all__ = [
-    "credit_stream",
     "attribute_stream",
+    "credited_purchases",
     "keyword_report_stream",
     "running_totals",
     "line_counters_stream",

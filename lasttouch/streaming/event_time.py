@@ -52,7 +52,8 @@ def attribute_stream_event_time(
             return
         batch.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         history = spark.read.schema(LINE_SCHEMA).parquet(*_committed_batches(batch_id, history_dir))
-        visitors = batch.select("ip", "user_agent").distinct()
+        written = spark.read.schema(LINE_SCHEMA).parquet(f"{history_dir}/batch_id={batch_id}")
+        visitors = written.select("ip", "user_agent").distinct()
         affected = history.join(visitors, ["ip", "user_agent"], "left_semi")
         fresh = credit_event_time(affected, cfg, partition=()).join(
             affected.select("hit_seq", "ip", "user_agent"), "hit_seq"

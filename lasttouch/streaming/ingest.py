@@ -1,45 +1,51 @@
-"""Streaming ingest of export files and removal of repeated hit deliveries."""
+"""Streaming ingest of export files and removal of repeated hit deliveries.
 
-from __future__ import annotations
+Both jobs give every batch an output folder of its own, so a batch repeated after a stop
+replaces what it wrote.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import sys
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructField, StructType
 
-from lasttouch.operators.quality import content_columns
+from lasttouch.operators.quality import content_columns, dedup_hits
+from lasttouch.plans.incremental import StateStore
+from lasttouch.session import materialize
 from lasttouch.sources import feed
 
-# Ship this module's Python functions to executors by value, so the state functions run
-# on workers where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+LINE_SCHEMA = "file_name string, line_no bigint, line string"
 QUARANTINE_SCHEMA = "file_name string, missing_columns array<string>"
 
 
 def feed_ingest_stream(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Ingest arriving export files given as a stream of (file_name, line_no, line):
-    rows of files with a complete header go to ``<output>/hits``, files missing a
-    required column to ``<output>/quarantine`` with the missing names. A file arrives
-    whole in one batch; each batch writes its own folder, so a replayed batch replaces
-    its own output and no file is taken twice."""
-    root = output_dir.rstrip("/")
+    """Ingest arriving export files given as a stream of (file_name, line_no, line): rows of
+    files with a complete header go to ``<output>/hits``, files missing a required column
+    to ``<output>/quarantine`` with the missing names.
+
+    A file may arrive over several batches and in any order: header lines are kept in a
+    versioned table, and lines whose header has not arrived yet wait in another.
+    """
+    spark, root = lines.sparkSession, output_dir.rstrip("/")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checks = feed.validate_columns(batch)
-        checks.filter(~F.col("valid")).select("file_name", "missing_columns").write.mode("overwrite").parquet(
-            f"{root}/quarantine/batch_id={batch_id}"
-        )
-        feed.scan_hits_tsv(batch).write.mode("overwrite").parquet(f"{root}/hits/batch_id={batch_id}")
+        store = StateStore(spark, f"{root}/state")
+        if store.version() > batch_id:
+            return
+        new = materialize(batch.select("file_name", "line_no", "line"), "arrived-lines")
+        headers = store.read("headers", LINE_SCHEMA).unionByName(new.filter("line_no = 1"))
+        rows = new.filter("line_no > 1").unionByName(store.read("waiting", LINE_SCHEMA))
+        checks = feed.validate_columns(new).filter("not valid").select("file_name", "missing_columns")
+        checks.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        feed.scan_hits_tsv(headers.unionByName(rows)).write.mode("overwrite").parquet(f"{root}/hits/batch_id={batch_id}")
+        waiting = rows.join(headers.select("file_name"), "file_name", "left_anti")
+        store.write(batch_id + 1, {"headers": headers, "waiting": waiting})
+        store.commit(batch_id + 1)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -53,55 +59,34 @@ def quarantined_files(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output_dir.rstrip('/')}/quarantine")
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All lines of one content fingerprint in this batch: emit the smallest-hit_seq line
-    the first time the hit is seen, then remember it forever."""
-    df = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    df = df.drop(columns=[c for c in df.columns if c.startswith(("_id_", "_fp_"))]).sort_values("hit_seq")
-    content = [c for c in df.columns if c not in ("hit_seq", "file_name")]
-    yield df.drop_duplicates(subset=content, keep="first")
-
-
-def content_fingerprint(hits: DataFrame, cols: list[str]) -> list:
-    """A compact key for a hit's content: the hit id pair when present, two independent
-    hashes of all content columns and a mask of which columns are NULL (the hashes skip
-    NULLs, so the mask keeps (a, NULL) apart from (NULL, a))."""
-    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    ids = [F.col(c) for c in ("hitid_high", "hitid_low") if c in cols]
-    return [
-        *[c.alias(f"_id_{i}") for i, c in enumerate(ids)],
-        F.xxhash64(*cols).alias("_fp_x"),
-        F.hash(*cols).alias("_fp_m"),
-        mask.alias("_fp_nulls"),
-    ]
-
-
 def dedup_hits_stream(
     hits: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each distinct hit's first delivery (smallest hit_seq) to ``output_dir``.
-
-    Seen hits stay in the state store without expiry, so a repeat however late is
-    dropped; the file sink and checkpoint keep output exactly-once across restarts. The
-    state is keyed by a fingerprint of the content (``content_fingerprint``) rather than
-    the content itself, so it holds a few dozen bytes per hit instead of a copy of the
-    feed. Within a batch the lines of one key are compared whole; across batches a line is
-    taken as a repeat when its ids, both hashes and NULL pattern match a seen hit.
+    """Add each distinct hit's first delivery (smallest hit_seq) to the table below
+    ``output_dir``, which ``distinct_hits`` reads.
+
+    Every batch is reduced to its distinct hits, and those that an earlier batch already
+    gave are left out. Hits are matched by a hash and then on all their content, so a
+    repeat is exactly that, however late it comes.
     """
-    cols = content_columns(hits)
-    out_fields = [f for f in hits.schema.fields if f.name in (*cols, "hit_seq", "file_name")]
-    schema = StructType([StructField(f.name, f.dataType, True) for f in out_fields])
-    fingerprint = content_fingerprint(hits, cols)
-    keyed = hits.select(*[f.name for f in out_fields], *fingerprint)
-    keys = [c for c in keyed.columns if c.startswith(("_id_", "_fp_"))]
-    out = keyed.groupBy(*keys).applyInPandasWithState(
-        _first_delivery, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = out.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+    spark, root, cols = hits.sparkSession, output_dir.rstrip("/"), content_columns(hits)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        fresh = dedup_hits(batch)
+        if batch_id > 0:
+            seen = spark.read.schema(hits.schema).parquet(*[f"{root}/batch_id={i}" for i in range(batch_id)])
+            same = [F.xxhash64(*[F.col(f"n.{c}") for c in cols]) == F.xxhash64(*[F.col(f"s.{c}") for c in cols])]
+            same += [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
+            fresh = fresh.alias("n").join(seen.alias("s"), reduce(lambda a, b: a & b, same), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    writer = hits.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-__all__ = ["feed_ingest_stream", "ingested_hits", "quarantined_files", "dedup_hits_stream"]
+def distinct_hits(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The hits that ``dedup_hits_stream`` kept."""
+    return spark.read.parquet(output_dir).drop("batch_id")
+
+
+__all__ = ["feed_ingest_stream", "ingested_hits", "quarantined_files", "dedup_hits_stream", "distinct_hits"]

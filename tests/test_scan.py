@@ -14,7 +14,11 @@ def test_global_rank_many_slices(spark):
     rng = random.Random(5)
     rows = [(rng.randint(0, 30), f"d{rng.randint(0, 5)}", f"k{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "revenue int, domain string, keyword string")
-    ranked = global_rank(df, [("revenue", True), ("domain", False), ("keyword", False)], rows_per_slice=97, sample_per_slice=8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df, [("revenue", True), ("domain", False), ("keyword", False)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = {(r["domain"], r["keyword"]): r["rank"] for r in ranked.collect()}
     want = sorted(rows, key=lambda r: (-r[0], r[1], r[2]))
     assert got == {(d, k): i + 1 for i, (_, d, k) in enumerate(want)}

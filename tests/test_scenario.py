@@ -71,15 +71,16 @@ def test_counters_and_issues(hits):
     assert issues == {(12, "missing_identity"), (5, "no_search_touch"), (7, "no_search_touch")}
 
 
-@pytest.mark.parametrize("hot", [0, 1, 100])
-def test_pairs_then_latest_equal_event_time(hits, hot):
-    cfg = AttributionConfig(pair_salts=3)
-    pairs = attribution.purchase_search_pairs(hits, cfg, hot_purchases=hot)
+@pytest.mark.parametrize("per_task", [1, 2, 1000])
+def test_pairs_then_latest_equal_event_time(hits, per_task):
+    cfg = AttributionConfig()
+    pairs = attribution.purchase_search_pairs(hits, cfg, pairs_per_task=per_task)
     assert sorted((r["purchase_seq"], r["search_seq"]) for r in pairs.collect()) == [(3, 1), (3, 2), (4, 1), (4, 2), (7, 8), (10, 9), (11, 9)]
     latest = attribution.latest_search_per_purchase(pairs)
     a = {(r["purchase_seq"], r["search_seq"], r["revenue"]) for r in latest.collect()}
     b = {(r["hit_seq"], r["touch_seq"], r["revenue"]) for r in attribution.attribute_event_time(hits, cfg).collect()}
     assert a == b and len(a) == 5
+    assert {tuple(r) for r in latest.collect()} == {tuple(r) for r in attribution.latest_earlier_search(hits, cfg).collect()}
 
 
 def test_mode_diff_and_comparison(hits):

@@ -62,7 +62,7 @@ def test_attribute_stream_restart_equals_batch(spark, feed, tmp_path):
         os.link(os.path.join(landing, name), first / name)
         os.utime(first / name, (os.stat(os.path.join(landing, name)).st_mtime,) * 2)
     sa.attribute_stream(_stream(spark, str(first), feed.schema, 2), out, ckpt).awaitTermination()
-    streamed = spark.read.schema(sa.CREDIT_SCHEMA).parquet(out)
+    streamed = sa.credited_purchases(spark, out)
     assert _rows(streamed, *CREDIT) == _rows(attribution.attribute_sequence(feed), *CREDIT)
 
 
@@ -93,7 +93,7 @@ def test_dedup_stream_equals_batch(spark, feed, tmp_path):
     landing = _land(spark, feed, tmp_path)
     out = str(tmp_path / "dedup")
     si.dedup_hits_stream(_stream(spark, landing, feed.schema, 2), out, str(tmp_path / "ck")).awaitTermination()
-    got = spark.read.schema(feed.schema).parquet(out)
+    got = si.distinct_hits(spark, out)
     want = quality.dedup_hits(feed)
     assert _rows(got, *feed.columns) == _rows(want, *feed.columns)
     copies = quality.repeated_hits(feed).agg(F.sum(F.col("copies") - 1)).first()[0]
