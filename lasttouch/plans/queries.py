@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lasttouch.config import DEFAULT_CONFIG
 from lasttouch.operators import approx, attribution, hits, quality, report
+from lasttouch.operators import visits as visit_operators
 from lasttouch.plans import incremental, jobs
-from lasttouch.session import work_dir
+from lasttouch.session import materialize, work_dir
 from lasttouch.sources import feed, sink, tables
 
 cfg = DEFAULT_CONFIG
@@ -227,6 +228,16 @@ def event_mix(spark: SparkSession, folder: str) -> DataFrame:
     return quality.event_mix(_hits(spark, folder), tables.event_codes(spark, folder))
 
 
+# Visits.
+def visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the visit table and returns it."""
+    return materialize(visit_operators.visits(_hits(spark, folder), cfg).drop("steps"), "visits")
+
+
+def search_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return visit_operators.search_funnel(visit_operators.visits(_hits(spark, folder), cfg))
+
+
 # Estimates.
 def distinct_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx.distinct_visitors_approx(_hits(spark, folder))
