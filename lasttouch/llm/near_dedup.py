@@ -97,12 +97,13 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     deeper = [F.xxhash64(F.col("regions")[t], F.col("regions")[(t + 1) % TREES]) for t in range(TREES)]
     deep = nodes.select("id", F.explode(F.array(*deeper)).alias("region"))
     leads = deep.join(deep.groupBy("region").agg(F.min("id").alias("lead")), "region").filter("id != lead")
-    pairs = shared.filter("id != lead").select("id", "lead").unionByName(leads.select("id", "lead")).distinct()
-    likely = materialize(_likely(pairs, nodes, percent), "likely-pairs")
-    links = _best_confirmed(likely, table, percent)
+    # The leaders met in the most regions are the most similar ones.
+    met = shared.filter("id != lead").select("id", "lead").unionByName(leads.select("id", "lead"))
+    met = met.groupBy("id", "lead").agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(F.collect_list(F.struct("n", "lead")).alias("met"))
+    near = met.select("id", F.explode(F.slice(F.sort_array("met", asc=False), 1, 2)).alias("best")).select("id", "best.lead")
+    links = materialize(_confirmed(near, table, percent), "links")
     parts = components(links, "id", "lead")
-    rest = _crossing(likely, parts).unionByName(_across(shared, nodes, parts, percent))
-    rest = materialize(rest.groupBy("id", "lead").agg(F.max("agree").alias("agree")), "crossing-pairs")
+    rest = materialize(_across(shared, nodes, parts, percent), "crossing-pairs")
     links = materialize(links.unionByName(_best_confirmed(rest, table, percent)), "links")
     last = _crossing(rest, components(links, "id", "lead"))
     found = components(links.unionByName(_confirmed(last.select("id", "lead"), table, percent)), "id", "lead")
@@ -181,21 +182,6 @@ def _least_agreements(percent: int) -> float:
     return _HASHES * p - 4 * (_HASHES * p * (1 - p)) ** 0.5
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (id, lead) whose signatures agree often enough, with that number."""
-    sketches = nodes.select("id", "sketch")
-    both = pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("lead"), F.col("sketch").alias("other")), "lead")
-
-    def agreements(batch: pa.RecordBatch) -> list[pa.Array]:
-        one, other = (
-            np.frombuffer(b"".join(batch.column(batch.schema.get_field_index(c)).to_pylist()), np.uint8).reshape(-1, _HASHES)
-            for c in ("sketch", "other")
-        )
-        return [pa.array((one == other).sum(axis=1))]
-
-    return add_columns(both, "agree bigint", lambda: agreements).filter(F.col("agree") >= _least_agreements(percent)).select("id", "lead", "agree")
-
-
 def _confirmed(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
     """The pairs (id, lead) whose full sets are similar."""
     pairs = materialize(pairs, "pairs")
