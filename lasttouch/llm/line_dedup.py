@@ -110,19 +110,19 @@ def _similar(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         "set", "n", place.alias("place"), F.posexplode("prefix").alias("at", "code")
     )
     met = entries.groupBy("code").agg(F.min(F.struct("place", "set", "n", "at")).alias("lead"), F.count(F.lit(1)).alias("k"))
-    shared = materialize(entries.join(met.filter("k > 1"), "code"), "shared-prefixes")
+    leads = met.filter("k > 1").select("code", "lead.set", "lead.n", "lead.at").toDF("code", "other", "m", "to")
+    shared = materialize(entries.join(leads, "code"), "shared-prefixes")
     needed = shared.select("set", "place").distinct().alias("s")
     here = [F.col(f"l.{c}").eqNullSafe(F.col(f"s.place.{c}")) for c in _LINE]
     values = lines.alias("l").join(needed, here[0] & here[1] & here[2]).select("set", "value")
-    texts = materialize(values.dropDuplicates(["set"]), "line-texts")
+    texts = materialize(values, "line-texts")
     first = _verified(
-        shared.filter(F.col("set") != F.col("lead.set")).select(
-            "set", "n", "at", F.col("lead.set").alias("other"), F.col("lead.n").alias("m"), F.col("lead.at").alias("to")
-        ),
+        shared.filter("set != other").select("set", "n", "at", "other", "m", "to"),
         texts, similarity,
     )
     first = materialize(first, "line-matches")
-    later = shared.join(first, "set", "left_anti").select("code", "set", "n", "at", "place")
+    # The earliest line at a word has none before it there.
+    later = shared.filter("set != other").join(first, "set", "left_anti").select("code", "set", "n", "at", "place")
     earlier = shared.select("code", F.col("set").alias("other"), F.col("n").alias("m"), F.col("at").alias("to"), F.col("place").alias("before"))
     rest = later.join(earlier, "code").filter(F.col("before") < F.col("place"))
     return first.unionByName(_verified(rest, texts, similarity)).withColumn("similar", F.lit(True))
