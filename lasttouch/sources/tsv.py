@@ -43,7 +43,7 @@ def read_hits_tsv(spark: SparkSession, path: str, *, literal: bool = True) -> Da
     is_header = F.lit(True)
     for c in REQUIRED_COLUMNS:
         is_header = is_header & F.col(c).eqNullSafe(c)
-    return rows.filter(~is_header).withColumnRenamed("line_no", "hit_seq")
+    return materialize(rows.filter(~is_header).withColumnRenamed("line_no", "hit_seq"), "text-hits")
 
 
 def read_hits(spark: SparkSession, path: str, fmt: str = "tsv") -> DataFrame:

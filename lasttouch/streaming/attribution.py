@@ -74,7 +74,7 @@ def attribute_file_stream(
         records = materialize(feed.file_records(batch), "file-records")
         bad = feed.validate_columns(records).filter("not valid").select("file_name", "missing_columns")
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        return feed.hits_of_records(records)
+        return materialize(feed.hits_of_records(records), "file-hits")  # read once, ahead of attribution
 
     return attribute_stream(files, output_dir, checkpoint_dir, cfg, available_now, read, feed.PLACE_TYPE)
 
