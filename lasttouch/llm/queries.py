@@ -19,7 +19,7 @@ from lasttouch.llm.near_dedup import near_duplicates as find_near_duplicates
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
-from lasttouch.llm.url_filters import filter_urls
+from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import near_vectors
 from lasttouch.session import work_dir
 from lasttouch.sources.tables import read_table
@@ -28,6 +28,9 @@ TOXIC_FROM = 0.7
 END_ID = 1
 # The longest rule that fits a page decides.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+# What marks a page as bad: parts of host names that sell gambling, drugs or sex, and abuse.
+BAD_HOST_WORDS = ("adult", "bet", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "viagra", "xxx")
+BAD_TEXT_WORDS = ("asshole", "bastard", "bitch", "cunt", "fuck", "idiot", "moron", "scum", "slut", "whore")
 
 
 def tokenizer_file(name: str) -> str:
@@ -94,8 +97,9 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def url_filters(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict by rules and path templates: page_id, host, path, rule, verdict,
     template, purity."""
-    pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    labelled = label_pages(pages, BAD_HOST_WORDS, BAD_TEXT_WORDS)
+    return filter_urls(pages.drop("html"), URL_RULES, labelled).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,22 @@ def _segments(path: Column) -> Column:
     return F.transform(parts, lambda s: F.when(variable(s), F.lit("*")).otherwise(F.lower(s)))
 
 
+def label_pages(
+    pages: DataFrame, host_words: Sequence[str], text_words: Sequence[str], *, url: str = "url", html: str = "html", least_words: int = 20
+) -> DataFrame:
+    """url and blocked: what a page's host name and text say about it.
+
+    A page is bad when a part of its host name is one of ``host_words`` or a word of its
+    text is one of ``text_words``. It is good when neither holds and its text has at least
+    ``least_words`` words. Any other page stays unjudged (null).
+    """
+    listed = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
+    text = F.regexp_replace(F.coalesce(F.col(html), F.lit("")), r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+    bad = F.arrays_overlap(F.split(host_of(F.col(url)), "[.-]"), listed(host_words)) | F.arrays_overlap(words, listed(text_words))
+    return pages.select(F.col(url).alias("url"), F.when(bad, True).when(F.size(words) >= least_words, False).alias("blocked"))
+
+
 def learn_templates(
     labelled: DataFrame, *, host: str = "host", path: str = "path", blocked: str = "blocked", z: float = 1.96, prior: float = 4.0
 ) -> DataFrame:
@@ -84,10 +100,11 @@ def filter_urls(
     """``pages`` with host, path, rule, template, purity and verdict (``allow`` or
     ``block``); columns of these names are replaced.
 
-    ``labelled`` has url and a boolean ``blocked``; without it the URLs that a rule blocks
-    are labelled so and all others are labelled good. A URL without a rule is blocked when its own template, or else
-    its host's merged one, reaches ``block_from``; one whose template has no labels is
-    allowed, and so is a null or unreadable URL.
+    ``labelled`` has url and a boolean ``blocked``, null where nothing is known; without it
+    only the rules decide. Its labels should not come from the rules, which say nothing
+    about the URLs left to the templates. A URL without a rule is blocked when its own
+    template, or else its host's merged one, reaches ``block_from``; one whose template has
+    no labels is allowed, and so is a null or unreadable URL.
     """
     new = {"host", "path", "rule", "template", "purity", "verdict"}
     found = pages.select(
@@ -95,9 +112,8 @@ def filter_urls(
     )
     found = found.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     if labelled is None:
-        labels = found.select("host", "path", F.col("_rule.verdict").eqNullSafe("block").alias("blocked"))
-    else:
-        labels = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked")
+        labelled = pages.sparkSession.createDataFrame([], "url string, blocked boolean")
+    labels = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked")
     own = learn_templates(labels).select("host", "template", "purity")
     merged = own.filter(F.col("template").startswith("*")).select("host", F.col("template").alias("_any"), F.col("purity").alias("_any_purity"))
     template = F.array_join(_segments(F.col("path")), "/")

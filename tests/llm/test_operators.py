@@ -21,7 +21,7 @@ from lasttouch.llm.near_dedup import near_duplicates
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import learn_toxicity, score_toxicity
-from lasttouch.llm.url_filters import filter_urls
+from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import near_vectors
 
 SCHEMA = "doc_id bigint, text string, score string, ids string, n_words string"
@@ -203,6 +203,22 @@ def test_urls(spark):
     assert {r["page_id"]: r["verdict"] for r in filter_urls(new, rules, labelled).collect()} == {1: "block", 2: "allow"}
 
 
+def test_urls_without_a_rule_are_judged_by_host_names_and_texts(spark):
+    # All pages are made up for the test.
+    prose, abuse = "<p>" + "plain words " * 15, "<p>You scum.<script>fine</script>"
+    kinds = {"free-bets.com": prose, "alphabets.com": prose, "forum.com": abuse, "thin.com": "<p>Hi <b class='scum'>", "none.com": None}
+    rows = [(f"http://{host}/en/{i}", html) for host, html in kinds.items() for i in range(9)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    labelled = label_pages(pages, ["bets"], ["scum"])
+    assert {(r["url"].split("/")[2], r["blocked"]) for r in labelled.collect()} == {
+        ("free-bets.com", True), ("alphabets.com", False), ("forum.com", True), ("thin.com", None), ("none.com", None)
+    }
+    judged = filter_urls(pages, [("forum.com/", "allow")], labelled).select("host", "verdict").distinct()
+    assert {r["host"] for r in judged.filter("verdict = 'block'").collect()} == {"free-bets.com"} and judged.count() == 5
+    table = spark.createDataFrame([("http://free-bets.com/en/1",), ("http://b.net/1",)], "url string")
+    assert filter_urls(table, [("net/", "block")]).filter("purity is not null").count() == 0
+
+
 def test_toxicity_and_language_on_held_out_texts(spark, docs, empty):
     rng = random.Random(6)
     insults, kinds = ["grubling", "snotface", "dolt"], {"aa": "abcdefg", "bb": "stuvwxyz"}
