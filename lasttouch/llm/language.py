@@ -29,22 +29,22 @@ def learn_languages(
 ) -> dict[str, bytes]:
     """A dictionary for each non-null language of ``docs``.
 
-    It holds equal parts of ``sample_docs`` texts of the language, chosen by a hash of the
-    text, and at most ``dictionary_bytes``. Only these samples reach the driver.
+    It holds equal parts of ``sample_docs`` different texts of the language, chosen by a
+    hash of the text, and at most ``dictionary_bytes``. Each part starts at a place that
+    the hash chooses, as many texts begin alike. Only these parts reach the driver.
     """
-    order = Window.partitionBy("lang").orderBy("hash", "text")
-    sample = (
-        docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
-        .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("n", F.row_number().over(order))
-        .filter(F.col("n") <= sample_docs)
-        .orderBy("lang", "n")
+    rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")).filter(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    texts: dict[str, list[str]] = {}
-    for row in sample.toLocalIterator():
-        texts.setdefault(row["lang"], []).append(row["text"].lower())
-    part = {name: dictionary_bytes // len(own) for name, own in texts.items()}
-    return {name: b"\n".join(t.encode()[: part[name]] for t in own)[:dictionary_bytes] for name, own in texts.items()}
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample_docs)
+    chosen = chosen.withColumn("share", (dictionary_bytes / F.max("n").over(Window.partitionBy("lang"))).cast("int"))
+    start = F.pmod("hash", F.greatest(F.length("text") - F.col("share"), F.lit(0)) + 1) + 1
+    parts = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "share", F.substring("text", start.cast("int"), F.col("share")).alias("part"))
+    texts: dict[str, list[bytes]] = {}
+    for row in parts.dropDuplicates(["lang", "n"]).orderBy("lang", "n").toLocalIterator():
+        texts.setdefault(row["lang"], []).append(row["part"].lower().encode()[: row["share"]])
+    return {name: b"\n".join(own)[:dictionary_bytes] for name, own in texts.items()}
 
 
 def identify_language(

@@ -239,3 +239,10 @@ def test_toxicity_and_language_on_held_out_texts(spark, docs, empty):
     unknown = identify_language(docs, learn_languages(train)).filter("lang_pred = 'und'")
     assert {r["doc_id"] for r in unknown.collect()} == {15, 16, 17}
     assert identify_language(empty, {}).count() == 0
+
+
+def test_language_dictionaries_hold_different_texts_from_different_places(spark):
+    texts = [f"{'opening ' * 50}{'body' + chr(97 + i)} " + f"{'body' + chr(97 + i)} " * 300 for i in range(8)]
+    table = spark.createDataFrame([(t, "aa") for t in texts for _ in range(20)], "text string, lang string")
+    found = learn_languages(table, sample_docs=6, dictionary_bytes=1200)["aa"].decode()
+    assert len(set(re.findall(r"body[a-h]", found))) >= 5 and len(found) > 1100
