@@ -30,7 +30,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _FRAME = b" .:!?;,"
 # How much evidence (a log-likelihood ratio) a word needs to enter the toxic dictionary;
 # calibration picks the level. Rare labels support low levels, many labels high ones.
-_EVIDENCE = (24, 32, 48, 64)
+_EVIDENCE = (6, 12, 24, 32, 48, 64)
 _TOXIC_BYTES, _ORDINARY_BYTES = 1 << 14, 1 << 15
 _MAX_REMEMBERED = 1_000_000
 

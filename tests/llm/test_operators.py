@@ -246,3 +246,13 @@ def test_language_dictionaries_hold_different_texts_from_different_places(spark)
     table = spark.createDataFrame([(t, "aa") for t in texts for _ in range(20)], "text string, lang string")
     found = learn_languages(table, sample_docs=6, dictionary_bytes=1200)["aa"].decode()
     assert len(set(re.findall(r"body[a-h]", found))) >= 5 and len(found) > 1100
+
+
+def test_toxicity_is_learned_from_few_labels(spark):
+    # Insults made up for the test; each stands in a few toxic texts only.
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(24)]
+    rows = [(_prose(rng, 60) + " " + " ".join(rng.sample(insults, 4) if i % 9 == 0 else []), int(i % 9 == 0)) for i in range(540)]
+    model = learn_toxicity(spark.createDataFrame(rows[:270], "text string, toxic int"))
+    held = score_toxicity(spark.createDataFrame(rows[270:], "text string, toxic int"), model).filter("score >= 0.7")
+    assert held.filter("toxic = 1").count() >= 20 and held.filter("toxic = 0").count() <= 2
