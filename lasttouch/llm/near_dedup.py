@@ -177,9 +177,10 @@ def _members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
 
 def _least_agreements(percent: int) -> float:
     """Of all signature values, how many agree at least in two sets of ``percent`` %
-    similarity, but for one pair in 30,000: four standard deviations below the mean."""
+    similarity: six standard deviations below the mean, which rules out far fewer linked
+    pairs than the bands miss."""
     p = percent / 100
-    return _HASHES * p - 4 * (_HASHES * p * (1 - p)) ** 0.5
+    return _HASHES * p - 6 * (_HASHES * p * (1 - p)) ** 0.5
 
 
 def _confirmed(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from math import ceil, comb
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from lasttouch.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
 from lasttouch.llm.contamination import find_passages
 from lasttouch.llm.language import identify_language, learn_languages
 from lasttouch.llm.line_dedup import dedup_lines
-from lasttouch.llm.near_dedup import near_duplicates
+from lasttouch.llm.near_dedup import _least_agreements, near_duplicates
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import learn_toxicity, score_toxicity
@@ -256,3 +257,8 @@ def test_toxicity_is_learned_from_few_labels(spark):
     model = learn_toxicity(spark.createDataFrame(rows[:270], "text string, toxic int"))
     held = score_toxicity(spark.createDataFrame(rows[270:], "text string, toxic int"), model).filter("score >= 0.7")
     assert held.filter("toxic = 1").count() >= 20 and held.filter("toxic = 0").count() <= 2
+
+
+def test_signatures_rule_out_fewer_linked_pairs_than_the_bands_miss():
+    missed = sum(comb(128, k) * 0.75**k * 0.25 ** (128 - k) for k in range(ceil(_least_agreements(75))))
+    assert missed < (1 - 0.75**4) ** 32 / 100
