@@ -1,12 +1,12 @@
-"""Near-duplicate documents by an LSH forest of MinHash signatures.
+"""Near-duplicate documents by banded MinHash signatures.
 
 A document is the set of its runs of five words. Its signature holds the smallest values of
-many hash functions over that set. Every tree of the forest orders the documents by
-signature values of its own, so that documents with a long common prefix stand together.
+many hash functions over that set and is cut into bands of a few values. Documents with
+equal values in a band lie in one region.
 
 Documents with equal sets are one node. Each node is first compared with the leader (the
-smallest id) of every prefix region it lies in; regions of dense areas are also cut at
-twice the depth, where their leaders are closer. That takes work in proportion to the
+smallest id) of every region it lies in, and with those of the smaller regions that two
+neighbouring bands make together, whose leaders are closer. That takes work in proportion to the
 documents and links nearly all members of large groups. Then every region that still
 holds several components is completed: its members outside the main component are
 compared with all others, in blocks, by signature. Signatures only rule pairs out; links
@@ -29,9 +29,9 @@ from lasttouch.llm.words import FOLDED_WORDS, hash_words, mix
 from lasttouch.session import materialize
 
 SHINGLE_WORDS = 5
-# Two documents of similarity 0.75 share no region in any tree with probability 5e-6.
-TREES, DEPTH = 32, 4
-_HASHES = TREES * DEPTH
+# Two documents of similarity 0.75 share no region with probability 5e-6.
+BANDS, BAND_VALUES = 32, 4
+_HASHES = BANDS * BAND_VALUES
 _BLOCK = 512  # members of a region compared with as many others at once
 _MULTIPLIERS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _MASKS = mix(np.arange(1001, _HASHES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -66,11 +66,11 @@ def _signatures(position: int) -> BatchFunction:
                 for i in range(0, len(values), 4096):
                     block = ((values[i : i + 4096, None] ^ _MASKS) * _MULTIPLIERS).min(axis=0)
                     least[row] = block if i == 0 else np.minimum(least[row], block)
-        trees = least.reshape(n, TREES, DEPTH).astype(np.uint64)
-        regions = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), (n, TREES))
-        for level in range(DEPTH):
-            regions = mix(regions + trees[:, :, level])
-        lists = pa.ListArray.from_arrays(np.arange(0, n * TREES + 1, TREES, dtype=np.int32), regions.astype(np.int64).ravel())
+        bands = least.reshape(n, BANDS, BAND_VALUES).astype(np.uint64)
+        regions = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS))
+        for level in range(BAND_VALUES):
+            regions = mix(regions + bands[:, :, level])
+        lists = pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), regions.astype(np.int64).ravel())
         sketches = pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary())
         return [pa.array(sizes), *map(pa.array, sums.astype(np.int64)), lists, sketches]
 
@@ -94,7 +94,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     entries = nodes.select("id", F.explode("regions").alias("region"))
     shallow = entries.groupBy("region").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("k")).filter("k > 1")
     shared = materialize(entries.join(shallow, "region"), "regions")
-    deeper = [F.xxhash64(F.col("regions")[t], F.col("regions")[(t + 1) % TREES]) for t in range(TREES)]
+    deeper = [F.xxhash64(F.col("regions")[t], F.col("regions")[(t + 1) % BANDS]) for t in range(BANDS)]
     deep = nodes.select("id", F.explode(F.array(*deeper)).alias("region"))
     leads = deep.join(deep.groupBy("region").agg(F.min("id").alias("lead")), "region").filter("id != lead")
     # The leaders met in the most regions are the most similar ones.
@@ -139,7 +139,7 @@ def _across(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int)
 
     A region's members are dealt to blocks of bounded size. Blocks of members outside its
     main component meet every block of the region in a task, and only likely pairs leave
-    it, each from the first tree in which the two share a region.
+    it, each from the first band in which the two share a region.
     """
     placed = materialize(_placed(shared.select("region", "id", "k"), parts), "placed-regions")
     mixed = placed.groupBy("region").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.mode("part").alias("main")).filter("a != b")
@@ -172,7 +172,7 @@ def _across(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int)
 def _members(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
     ids, part, n, regions, sketch = rows.flatten()
     flat = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, _HASHES)
-    return ids.to_numpy(False), part.to_numpy(False), n.to_numpy(False), regions.flatten().to_numpy().reshape(-1, TREES), flat
+    return ids.to_numpy(False), part.to_numpy(False), n.to_numpy(False), regions.flatten().to_numpy().reshape(-1, BANDS), flat
 
 
 def _least_agreements(percent: int) -> float:
