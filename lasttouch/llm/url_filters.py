@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 # (host and path start, verdict)
 Rule = tuple[str, str]
-_SEGMENTS = 4  # deeper segments share one wildcard
 
 
 def host_of(url: Column) -> Column:
@@ -44,11 +43,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def _segments(path: Column) -> Column:
     """The path's segments with numbers, long tokens and file names generalised."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, _SEGMENTS)
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     variable = lambda s: s.rlike(r"[0-9]") | (F.length(s) > 24)
     return F.transform(parts, lambda s: F.when(variable(s), F.lit("*")).otherwise(F.lower(s)))
 
 
+def _sections(template: Column) -> Column:
+    """A template and the sections it lies in, from the top: ``a/``, ``a/b/``, ``a/b/c``."""
+    parts = F.split(template, "/")
+    above = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda s, i: F.concat(F.array_join(F.slice(parts, 1, i + 1), "/"), F.lit("/")))
+    return F.array_append(above, template)
+
+
 def label_pages(
     pages: DataFrame, host_words: Sequence[str], text_words: Sequence[str], *, url: str = "url", html: str = "html", least_words: int = 20
 ) -> DataFrame:
@@ -68,12 +74,14 @@ def label_pages(
 def learn_templates(
     labelled: DataFrame, *, host: str = "host", path: str = "path", blocked: str = "blocked", z: float = 1.96, prior: float = 4.0
 ) -> DataFrame:
-    """host, branch, template and purity: the blocked share of each template's labels.
+    """host, template and purity: the blocked share of the labels of each template and of
+    each section of templates, which ends in ``/``.
 
     ``blocked`` is a boolean column; rows where it is null are left out. ``purity`` is
     smoothed by ``prior`` labels, half of them blocked. Branches (first segments) of a host
     whose blocked share lies within ``z`` standard errors of the host's are merged into the
-    wildcard branch ``*``. Everything is counted before it is shuffled, so a host with a
+    wildcard branch ``*``. Templates and sections below the first level whose share lies as
+    near to that of the section above are left to it. Everything is counted before it is shuffled, so a host with a
     third of all URLs is no heavier than another.
     """
     rows = labelled.filter(F.col(blocked).isNotNull()).withColumn("segments", _segments(F.col(path)))
@@ -88,10 +96,12 @@ def learn_templates(
     merged = branches.select("host", "branch", alike.alias("alike"))
     below = F.regexp_replace("template", "^[^/]*", "*")
     tree = counts.join(merged, ["host", "branch"]).select(
-        "host", F.when(F.col("alike"), "*").otherwise(F.col("branch")).alias("branch"),
-        F.when(F.col("alike"), below).otherwise(F.col("template")).alias("template"), "n", "bad",
-    )
-    return tree.groupBy("host", "branch", "template").agg(((F.sum("bad") + prior / 2) / (F.sum("n") + prior)).alias("purity"))
+        "host", F.explode(_sections(F.when(F.col("alike"), below).otherwise(F.col("template")))).alias("template"), "n", "bad"
+    ).groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    above = tree.select("host", F.col("template").alias("above"), (F.col("bad") / F.col("n")).alias("share"))
+    placed = tree.withColumn("above", F.regexp_extract("template", "(?s)^(.*/)[^/]+/?$", 1)).join(above, ["host", "above"], "left")
+    differs = F.abs(F.col("bad") / F.col("n") - F.col("share")) > z * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("n"))
+    return placed.filter(F.col("share").isNull() | differs).select("host", "template", ((F.col("bad") + prior / 2) / (F.col("n") + prior)).alias("purity"))
 
 
 def filter_urls(
@@ -103,8 +113,9 @@ def filter_urls(
     ``labelled`` has url and a boolean ``blocked``, null where nothing is known; without it
     only the rules decide. Its labels should not come from the rules, which say nothing
     about the URLs left to the templates. A URL without a rule is blocked when its own
-    template, or else its host's merged one, reaches ``block_from``; one whose template has
-    no labels is allowed, and so is a null or unreadable URL.
+    template, or else the deepest section it lies in, reaches ``block_from``; those of the
+    host's merged branch come last. One without any labels is allowed, and so is a null or
+    unreadable URL.
     """
     new = {"host", "path", "rule", "template", "purity", "verdict"}
     found = pages.select(
@@ -114,15 +125,15 @@ def filter_urls(
     if labelled is None:
         labelled = pages.sparkSession.createDataFrame([], "url string, blocked boolean")
     labels = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "blocked")
-    own = learn_templates(labels).select("host", "template", "purity")
-    merged = own.filter(F.col("template").startswith("*")).select("host", F.col("template").alias("_any"), F.col("purity").alias("_any_purity"))
-    template = F.array_join(_segments(F.col("path")), "/")
-    judged = (
-        found.withColumn("template", template).withColumn("_any", F.regexp_replace("template", "^[^/]*", "*"))
-        .join(own, ["host", "template"], "left").join(merged, ["host", "_any"], "left")
-        .withColumn("purity", F.coalesce("purity", "_any_purity"))
+    found = found.withColumn("template", F.array_join(_segments(F.col("path")), "/"))
+    merged = F.regexp_replace("template", "^[^/]*", "*")
+    places = F.concat(F.reverse(_sections(F.col("template"))), F.reverse(_sections(merged)))
+    wanted = found.select("host", "template").distinct().select("host", F.col("template").alias("own"), F.posexplode(places).alias("at", "template"))
+    purities = wanted.join(learn_templates(labels), ["host", "template"]).groupBy("host", F.col("own").alias("template")).agg(
+        F.min_by("purity", "at").alias("purity")
     )
+    judged = found.join(purities, ["host", "template"], "left")
     learned = F.when(F.col("purity") >= block_from, "block").otherwise("allow")
     return judged.select(
-        *found.columns[:-1], F.col("_rule.rule").alias("rule"), "template", "purity", F.coalesce("_rule.verdict", learned).alias("verdict")
+        *found.columns[:-2], F.col("_rule.rule").alias("rule"), "template", "purity", F.coalesce("_rule.verdict", learned).alias("verdict")
     )

@@ -262,3 +262,10 @@ def test_toxicity_is_learned_from_few_labels(spark):
 def test_signatures_rule_out_fewer_linked_pairs_than_the_bands_miss():
     missed = sum(comb(128, k) * 0.75**k * 0.25 ** (128 - k) for k in range(ceil(_least_agreements(75))))
     assert missed < (1 - 0.75**4) ** 32 / 100
+
+
+def test_url_sections_below_the_fourth_level_are_told_apart(spark):
+    labels = [(f"http://c.org/a/b/c/d/ads/{i}x/p{chr(97 + i % 26)}", True) for i in range(40)] + [(f"http://c.org/a/b/c/d/news/{i}", False) for i in range(90)]
+    new = spark.createDataFrame([(f"http://c.org/a/b/c/d/{end}",) for end in ("ads/7x/pa", "ads/new/page", "news/8", "news/new")], "url string")
+    judged = filter_urls(new, [], spark.createDataFrame(labels, "url string, blocked boolean")).collect()
+    assert {r["url"].split("/d/")[1]: r["verdict"] for r in judged} == {"ads/7x/pa": "block", "ads/new/page": "block", "news/8": "allow", "news/new": "allow"}
