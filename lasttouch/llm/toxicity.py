@@ -108,17 +108,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
 def learn_toxicity(docs: DataFrame, *, text: str = "text", toxic: str = "toxic", max_docs: int = 12_000) -> ToxicityModel:
     """A model from the rows of ``docs`` whose ``toxic`` is 0 or 1.
 
-    At most ``max_docs`` of them, chosen by a hash of the text, reach the driver, each as
-    the counts of its words. Two thirds make the dictionaries, the rest the thresholds and
+    At most ``max_docs`` different texts, chosen by a hash, reach the driver, and only the
+    counts of their words stay there. Two thirds make the dictionaries, the rest the thresholds and
     the score. Without texts of both kinds, every text gets a score near 0.
     """
-    sample = (
-        docs.filter(F.col(toxic).isin(0, 1) & F.col(text).isNotNull())
-        .select(F.xxhash64(text).alias("hash"), F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"))
-        .filter(F.pmod("hash", F.lit(1 << 20)) < F.lit(_share(docs, toxic, max_docs)))
-    )
     fit, check = [], []
-    for row in sample.toLocalIterator():
+    for row in _sample(docs, text, toxic, max_docs).toLocalIterator():
         (check if (row["hash"] >> 20) % 3 == 0 else fit).append((row["toxic"], Counter(_words(row["text"]))))
     fit.sort(key=lambda r: (r[0], len(r[1])))
     seen = [Counter(w for y, words in fit if y == kind for w in words) for kind in (0, 1)]
@@ -141,10 +136,19 @@ def learn_toxicity(docs: DataFrame, *, text: str = "text", toxic: str = "toxic",
     return min(tried, key=lambda t: t[0])[1]
 
 
-def _share(docs: DataFrame, toxic: str, max_docs: int) -> int:
-    """Of 2**20 hash values, how many to take for about ``max_docs`` labelled rows."""
-    labelled = docs.filter(F.col(toxic).isin(0, 1)).count()
-    return (1 << 20) * max_docs // max(labelled, max_docs)
+def _sample(docs: DataFrame, text: str, toxic: str, max_docs: int) -> DataFrame:
+    """hash, toxic and text of at most ``max_docs`` labelled texts, copies left out."""
+    labelled = docs.filter(F.col(toxic).isin(0, 1) & F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("hash"), F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text")
+    )
+    different = labelled.select("hash", "toxic").distinct()
+    share = (1 << 20) * max_docs // max(different.count(), max_docs, 1)
+    chosen = F.pmod("hash", F.lit(1 << 20)) < share
+    # The share holds for the average; the few texts beyond the limit go by their hash.
+    hashes = sorted(row["hash"] for row in different.filter(chosen).select("hash").toLocalIterator())
+    if len(hashes) > max_docs:
+        chosen &= F.col("hash") < hashes[max_docs]
+    return labelled.filter(chosen).dropDuplicates(["hash", "toxic"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

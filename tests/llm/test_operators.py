@@ -21,7 +21,7 @@ from lasttouch.llm.line_dedup import dedup_lines
 from lasttouch.llm.near_dedup import _least_agreements, near_duplicates
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
-from lasttouch.llm.toxicity import learn_toxicity, score_toxicity
+from lasttouch.llm.toxicity import _sample, learn_toxicity, score_toxicity
 from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import near_vectors
 
@@ -269,3 +269,14 @@ def test_url_sections_below_the_fourth_level_are_told_apart(spark):
     new = spark.createDataFrame([(f"http://c.org/a/b/c/d/{end}",) for end in ("ads/7x/pa", "ads/new/page", "news/8", "news/new")], "url string")
     judged = filter_urls(new, [], spark.createDataFrame(labels, "url string, blocked boolean")).collect()
     assert {r["url"].split("/d/")[1]: r["verdict"] for r in judged} == {"ads/7x/pa": "block", "ads/new/page": "block", "news/8": "allow", "news/new": "allow"}
+
+
+def test_copies_do_not_change_what_is_learned_about_toxicity(spark):
+    # The texts and the insult are made up for the test.
+    rng = random.Random(9)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [(_prose(rng, 40).translate(letters) + " grubling" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    once, often = (spark.createDataFrame(r, "text string, toxic int") for r in (rows, rows + rows[:8] * 60))
+    one, other = learn_toxicity(once), learn_toxicity(often)
+    assert one.ordinary and one.ordinary == other.ordinary
+    assert 0 < _sample(often, "text", "toxic", 50).count() <= 50
