@@ -1,4 +1,4 @@
-"""Skew-safe building blocks: a bucketed running maximum and a distributed global rank.
+"""Skew-safe building blocks: running maxima, running totals and a distributed global rank.
 
 Running maximum ("what is the latest touch before this line?") is the heart of last-touch
 attribution. Written as one window partitioned by visitor, a shared gateway that carries a
@@ -13,6 +13,9 @@ into buckets along the order column:
 
 No step holds more than one bucket of a visitor in one task, and the result is exact for
 any bucket width.
+
+``in_slices`` and ``running`` do the same for any order, also one that puts most of a
+key's rows at one value: the rows themselves are cut into ranges of about equal size.
 """
 
 from __future__ import annotations
@@ -65,6 +68,65 @@ def prior_max(
     )
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "slices") -> DataFrame:
+    """``rows`` written in the order of ``keys`` and ``order``, with their slice (``_slice``)
+    and place in it (``_row``), for ``running``. Slices are ranges of about equal size, cut
+    from a sample of the rows, so a key with many rows spans several. Rows that ``order``
+    does not tell apart may come in any order, but keep it once written."""
+    by = [*keys, *order]
+    placed = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+    at = F.col("_id")
+    return materialize(placed, name).select(
+        *rows.columns, F.shiftright(at, 33).alias("_slice"), at.bitwiseAND((1 << 33) - 1).alias("_row")
+    )
+
+
+def running(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    *,
+    sums: dict[str, Column] | None = None,
+    last: dict[str, Column] | None = None,
+    backward: bool = False,
+) -> DataFrame:
+    """Adds to the rows of ``in_slices`` the totals ``sums`` (0 when there is nothing to add)
+    and the latest non-null values ``last`` over the rows of the same ``keys`` up to and
+    including each row; with ``backward``, from the row to the last one.
+
+    A window scans each slice of a key. What earlier slices add is one row for each slice
+    that continues a key, so it is broadcast.
+    """
+    keys, sums, last = list(keys), sums or {}, last or {}
+    work = {name: f"_v{i}" for i, name in enumerate([*sums, *last])}
+    rows = sliced.select("*", *[c.alias(work[n]) for n, c in (sums | last).items()])
+
+    place = F.col("_slice").desc() if backward else F.col("_slice")
+    step = F.col("_row").desc() if backward else F.col("_row")
+    inside = Window.partitionBy("_slice", *keys).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*keys).orderBy(place)
+    earlier = before.rowsBetween(Window.unboundedPreceding, -1)
+
+    nearest = F.min_by if backward else F.max_by
+    totals = [F.sum(work[n]).alias(work[n]) for n in sums]
+    totals += [nearest(work[n], F.when(F.col(work[n]).isNotNull(), F.col("_row"))).alias(work[n]) for n in last]
+    carried = [F.sum(work[n]).over(earlier).alias(f"_c{work[n]}") for n in sums]
+    carried += [F.last(work[n], ignorenulls=True).over(earlier).alias(f"_c{work[n]}") for n in last]
+    carry = (
+        rows.groupBy("_slice", *keys).agg(*totals)
+        .select(F.col("_slice").alias("_cs"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *carried, F.row_number().over(before).alias("_n"))
+        .filter("_n > 1").drop("_n")
+    )
+    same = F.col("_slice") == F.col("_cs")
+    for i, key in enumerate(keys):
+        same &= F.col(key).eqNullSafe(F.col(f"_k{i}"))
+
+    zero = F.lit(0)
+    found = [
+        (F.coalesce(F.sum(work[n]).over(inside), zero) + F.coalesce(F.col(f"_c{work[n]}"), zero)).alias(n) for n in sums
+    ] + [F.coalesce(F.last(work[n], ignorenulls=True).over(inside), F.col(f"_c{work[n]}")).alias(n) for n in last]
+    return rows.join(F.broadcast(carry), same, "left").select(*sliced.columns, *found)
+
+
 def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "rank") -> DataFrame:
     """Adds ``out``: 1..n in the total order ``order``, given as (non-null column,
     descending) pairs that together break every tie.

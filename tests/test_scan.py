@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lasttouch.operators.scan import global_rank, prior_max
+from lasttouch.operators.scan import global_rank, in_slices, prior_max, running
 
 
 def test_global_rank_many_slices(spark):
@@ -45,3 +45,29 @@ def test_prior_max_matches_naive(spark, width, inclusive):
             vals = [v for o2, k2, v, _ in rows if k2 == k and v is not None and (o2 <= o if inclusive else o2 < o)]
             want[o] = max(vals) if vals else None
     assert got == want
+
+
+@pytest.mark.parametrize("backward", [False, True])
+def test_running_totals_over_a_key_of_many_slices(spark, backward):
+    rng = random.Random(11)
+    rows = [(i, rng.choice(["hot"] * 8 + ["a", None]), rng.randint(0, 3), rng.choice([None, rng.randint(0, 100)])) for i in range(900)]
+    df = spark.createDataFrame(rows, "i bigint, k string, o int, v int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sliced = in_slices(df, ["k"], ["o", "i"])
+        assert sliced.filter("k = 'hot'").select("_slice").distinct().count() > 2
+        out = running(sliced, ["k"], sums={"total": F.col("v")}, last={"latest": F.col("v")}, backward=backward).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = {r["i"]: (r["total"], r["latest"]) for r in out}
+    want, total, latest = {}, {}, {}
+    for i, k, _, v in sorted(rows, key=lambda r: (r[2], r[0]), reverse=backward):
+        total[k] = total.get(k, 0) + (v or 0)
+        latest[k] = latest.get(k) if v is None else v
+        want[i] = (total[k], latest[k])
+    assert got == want
+
+
+def test_running_totals_of_no_rows(spark):
+    sliced = in_slices(spark.createDataFrame([], "k string, o int"), ["k"], ["o"])
+    assert running(sliced, ["k"], sums={"n": F.lit(1)}).count() == 0
