@@ -88,10 +88,12 @@ def running(
     sums: dict[str, Column] | None = None,
     last: dict[str, Column] | None = None,
     backward: bool = False,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Adds to the rows of ``in_slices`` the totals ``sums`` (0 when there is nothing to add)
-    and the latest non-null values ``last`` over the rows of the same ``keys`` up to and
-    including each row; with ``backward``, from the row to the last one.
+    and the latest non-null values ``last`` over the rows of the same ``keys`` up to each
+    row, itself counted only when ``inclusive``; with ``backward``, from the last row back
+    to it.
 
     A window scans each slice of a key. What earlier slices add is one row for each slice
     that continues a key, so it is broadcast.
@@ -102,7 +104,8 @@ def running(
 
     place = F.col("_slice").desc() if backward else F.col("_slice")
     step = F.col("_row").desc() if backward else F.col("_row")
-    inside = Window.partitionBy("_slice", *keys).orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy("_slice", *keys).orderBy(step).rowsBetween(Window.unboundedPreceding, end)
     before = Window.partitionBy(*keys).orderBy(place)
     earlier = before.rowsBetween(Window.unboundedPreceding, -1)
 

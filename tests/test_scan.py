@@ -47,8 +47,8 @@ def test_prior_max_matches_naive(spark, width, inclusive):
     assert got == want
 
 
-@pytest.mark.parametrize("backward", [False, True])
-def test_running_totals_over_a_key_of_many_slices(spark, backward):
+@pytest.mark.parametrize(("backward", "inclusive"), [(False, True), (True, True), (True, False)])
+def test_running_totals_over_a_key_of_many_slices(spark, backward, inclusive):
     rng = random.Random(11)
     rows = [(i, rng.choice(["hot"] * 8 + ["a", None]), rng.randint(0, 3), rng.choice([None, rng.randint(0, 100)])) for i in range(900)]
     df = spark.createDataFrame(rows, "i bigint, k string, o int, v int")
@@ -56,15 +56,16 @@ def test_running_totals_over_a_key_of_many_slices(spark, backward):
     try:
         sliced = in_slices(df, ["k"], ["o", "i"])
         assert sliced.filter("k = 'hot'").select("_slice").distinct().count() > 2
-        out = running(sliced, ["k"], sums={"total": F.col("v")}, last={"latest": F.col("v")}, backward=backward).collect()
+        out = running(sliced, ["k"], sums={"total": F.col("v")}, last={"latest": F.col("v")}, backward=backward, inclusive=inclusive).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = {r["i"]: (r["total"], r["latest"]) for r in out}
     want, total, latest = {}, {}, {}
     for i, k, _, v in sorted(rows, key=lambda r: (r[2], r[0]), reverse=backward):
-        total[k] = total.get(k, 0) + (v or 0)
-        latest[k] = latest.get(k) if v is None else v
-        want[i] = (total[k], latest[k])
+        before = (total.get(k, 0), latest.get(k))
+        total[k] = before[0] + (v or 0)
+        latest[k] = before[1] if v is None else v
+        want[i] = (total[k], latest[k]) if inclusive else before
     assert got == want
 
 
