@@ -16,6 +16,7 @@ from lasttouch.llm.contamination import find_passages
 from lasttouch.llm.language import identify_language, learn_languages
 from lasttouch.llm.line_dedup import dedup_lines
 from lasttouch.llm.near_dedup import near_duplicates as find_near_duplicates
+from lasttouch.llm.page_text import extract_articles
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -128,3 +129,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_removed, kept_sha256."""
     left = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def article_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page: page_id, url, text, n_chars."""
+    found = extract_articles(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
