@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lasttouch.config import DEFAULT_CONFIG
-from lasttouch.operators import approx, attribution, hits, quality, report
+from lasttouch.operators import approx, attribution, credit_models, hits, people, quality, report
 from lasttouch.operators import visits as visit_operators
 from lasttouch.plans import incremental, jobs
 from lasttouch.session import materialize, work_dir
@@ -114,6 +114,17 @@ def out_of_order_hits(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.out_of_order_hits(_hits(spark, folder), cfg)
 
 
+def keyword_credit_models(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_models.keyword_credit_models(_hits(spark, folder), cfg)
+
+
+def stitch_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the table of identifiers and people and returns it read back."""
+    out = work_dir(spark, "people")
+    people.stitch_visitors(_hits(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Reports.
 def revenue_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
     return report.revenue_by_keyword(report.credits(_hits(spark, folder), cfg))
