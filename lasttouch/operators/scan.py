@@ -130,6 +130,18 @@ def running(
     return rows.join(F.broadcast(carry), same, "left").select(*sliced.columns, *found)
 
 
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], out: str = "rank") -> DataFrame:
+    """Adds ``out``: the place (from 1) of each row among those with its ``keys``, in a total
+    order. Rows are moved and written once; no task holds more than one slice of a key."""
+    sliced = in_slices(rows, keys, order)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    groups = sliced.groupBy(*keys, "_slice").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_slice", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
+    )
+    ranked = sliced.join(materialize(groups, "slice-starts"), [*keys, "_slice"])
+    return ranked.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(out))
+
+
 def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "rank") -> DataFrame:
     """Adds ``out``: 1..n in the total order ``order``, given as (non-null column,
     descending) pairs that together break every tie.

@@ -19,11 +19,11 @@ from lasttouch.functions import times
 from lasttouch.operators import attribution as attr
 from lasttouch.operators import report as rep
 from lasttouch.operators.hits import attribution_lines
-from lasttouch.operators.scan import global_rank
+from lasttouch.operators.scan import global_rank, rank_within
 from lasttouch.session import delete_path, materialize
 from lasttouch.sources import feed
 from lasttouch.sources.sink import REPORT_OPTIONS, publish, write_report_tsv
-from lasttouch.sources.tsv import read_hits
+from lasttouch.sources.tsv import read_hits, read_records
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +80,21 @@ def report_files(spark: SparkSession, files: DataFrame, output_prefix: str, cfg:
     return report_hits(spark, hits, output_prefix, cfg)[1]
 
 
+# What a hit table keeps of delivered files besides the required columns.
+OPTIONAL_COLUMNS = ("pagename", "page_url", "geo_city", "geo_region", "geo_country")
+
+
+def import_hit_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load the delivered files below ``path`` into one hit table at ``out``, and return it:
+    file_name, record_no (from 1 after the header), the required and the optional columns.
+    Files that lack a required column are logged with its name and left out."""
+    headers, records = read_records(spark, path)
+    _log_rejected(feed.validate_columns(headers))
+    rows = feed.scan_hits_tsv(headers.unionByName(records), optional=OPTIONAL_COLUMNS)
+    rank_within(rows, ["file_name"], ["line_no"], "record_no").drop("line_no").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _log_rejected(checks: DataFrame) -> None:
     for row in checks.filter(~F.col("valid")).toLocalIterator():
         log.error("rejected file: %s", feed.MissingColumnsError(list(row["missing_columns"]), where=row["file_name"]))

@@ -79,9 +79,9 @@ def hits_of_records(records: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: header names (line 1, trailing CR removed, split on tabs)."""
+    """Per file: header names, read from line 1 as fields are."""
     return lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.split(_without_cr(F.col("line")), "\t").alias("header")
+        "file_name", F.transform(split_fields(_without_cr(F.col("line"))), unquote).alias("header")
     )
 
 
@@ -101,17 +101,20 @@ def require_valid(checks: DataFrame) -> None:
         raise MissingColumnsError(list(bad[0]["missing_columns"]), where=bad[0]["file_name"])
 
 
-def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of every valid file: (file_name, line_no, required columns as text), and the
-    columns of ``lines`` named in ``keep``.
+def scan_hits_tsv(
+    lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, keep: tuple[str, ...] = (), optional: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows of every valid file: (file_name, line_no, required columns as text), the columns
+    of ``lines`` named in ``keep``, and ``optional`` ones, NULL in files without them. Where
+    a header repeats a name, its last column counts.
 
     Files failing the header check give no rows. Data lines lose one trailing CR; empty
     lines are skipped; missing trailing fields are NULL and surplus fields ignored.
     """
     checked = validate_columns(lines, required).filter("valid").join(headers(lines), "file_name")
-    positions = checked.select(
-        "file_name", *[F.array_position("header", c).cast("int").alias(f"_pos_{c}") for c in required]
-    )
+    names = (*required, *optional)
+    last = lambda c: F.size("header") + 1 - F.nullif(F.array_position(F.reverse("header"), c), F.lit(0))
+    positions = checked.select("file_name", *[last(c).cast("int").alias(f"_pos_{c}") for c in names])
     data = (
         lines.filter(F.col("line_no") > 1)
         .select("file_name", "line_no", *keep, _without_cr(F.col("line")).alias("line"))
@@ -123,5 +126,5 @@ def scan_hits_tsv(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS
         "file_name",
         "line_no",
         *keep,
-        *[unquote(F.get("_fields", F.col(f"_pos_{c}") - 1)).alias(c) for c in required],
+        *[unquote(F.get("_fields", F.col(f"_pos_{c}") - 1)).alias(c) for c in names],
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lasttouch.config import REPORT_HEADER
 from lasttouch.operators.report import format_report
 from lasttouch.session import delete_path
-from lasttouch.sources.tsv import literal_path
+from lasttouch.sources.records import literal_path
 
 
 def _jvm_fs(spark: SparkSession, path: str):

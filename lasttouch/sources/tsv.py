@@ -2,48 +2,36 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import REQUIRED_COLUMNS
 from lasttouch.session import materialize
 from lasttouch.sources.feed import MissingColumnsError, require_valid, scan_hits_tsv, validate_columns
-
-_GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
+from lasttouch.sources.records import join_lines, read_lines
 
 
-def literal_path(path: str) -> str:
-    """Escape glob characters so a path such as ``data[36][51].sql`` names one file."""
-    return _GLOB_CHARS.sub(r"\\\1", path)
+def read_records(spark: SparkSession, path: str, *, literal: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The header and the other records of tab-separated files, as (file_name, line_no, line,
+    place). A file's header is its first record that is not empty, and gets line_no 1."""
+    records = materialize(join_lines(read_lines(spark, path, literal=literal)), "records")
+    filled = records.filter(~F.col("line").isin("", "\r"))
+    headers = filled.groupBy("file_name").agg(F.min(F.struct("line_no", "line", "place")).alias("h")).select("file_name", "h.*")
+    headers = materialize(headers, "headers")
+    return headers.withColumn("line_no", F.lit(1).cast("bigint")), filled.join(headers, ["file_name", "line_no"], "left_anti").select(*headers.columns)
 
 
 def read_hits_tsv(spark: SparkSession, path: str, *, literal: bool = True) -> DataFrame:
     """Read tab-separated hit files, every column as text and each file by its own header.
 
     Fails with MissingColumnsError, naming the missing columns, before any data row is
-    read. Adds ``file_name``, ``hit_seq`` (unique within this read, increasing along each
-    file split) and ``seq_bucket`` (the split: file path and start offset), which together
-    give line order to the attribution without a global sort. Every line is one record;
-    files whose quoted fields hold line breaks are read with ``feed.file_records``.
+    read. Adds ``file_name`` and ``hit_seq``, which orders all records by file name and
+    place. Quoted fields may hold tabs and line breaks.
     """
-    lines = spark.read.option("lineSep", "\n").text(literal_path(path) if literal else path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")).alias("seq_bucket"),
-        (F.monotonically_increasing_id() + 2).alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    first = lines.filter("seq_bucket.start = 0").groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
-    headers = first.select("file_name", F.lit(None).cast(lines.schema["seq_bucket"].dataType).alias("seq_bucket"), F.lit(1).cast("bigint").alias("line_no"), "first.line")
-    headers = materialize(headers, "headers")
+    headers, records = read_records(spark, path, literal=literal)
     require_valid(validate_columns(headers))
-    # A header line is read by its own names, so it is the line that holds them.
-    rows = scan_hits_tsv(headers.unionByName(lines), keep=("seq_bucket",))
-    is_header = F.lit(True)
-    for c in REQUIRED_COLUMNS:
-        is_header = is_header & F.col(c).eqNullSafe(c)
-    return materialize(rows.filter(~is_header).withColumnRenamed("line_no", "hit_seq"), "text-hits")
+    rows = scan_hits_tsv(headers.unionByName(records), keep=("place",))
+    return materialize(rows.select("file_name", F.col("place").alias("hit_seq"), *REQUIRED_COLUMNS), "text-hits")
 
 
 def read_hits(spark: SparkSession, path: str, fmt: str = "tsv") -> DataFrame:
