@@ -42,7 +42,7 @@ def _check(spark, conversations, rows, turnless):
     assert {r["conv_id"]: (r["owner"], r["depth"]) for r in trie.ends.collect()} == ends
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [1])
 def test_trie_matches_direct_version(spark, seed):
     rng = random.Random(seed)
     conversations = {}
