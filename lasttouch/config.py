@@ -38,7 +38,6 @@ class AttributionConfig:
     report_suffix: file-name suffix of the written report.
     seq_bucket_lines: width, in hit_seq units, of the slices a visitor's line-ordered history
         is cut into, so that one very busy visitor is scanned by many tasks instead of one.
-    time_bucket_seconds: the same for event-time attribution, in seconds of hit time.
     """
 
     owned_domain: str = "shop.example"
@@ -46,15 +45,14 @@ class AttributionConfig:
     purchase_event: str = DEFAULT_PURCHASE_EVENT
     report_suffix: str = DEFAULT_REPORT_SUFFIX
     seq_bucket_lines: int = 1 << 20
-    time_bucket_seconds: int = 3600
 
     def __post_init__(self) -> None:
         if not self.owned_domain:
             raise ValueError("owned_domain is required")
         if not self.search_params:
             raise ValueError("search_params must name at least one parameter")
-        if self.seq_bucket_lines < 1 or self.time_bucket_seconds < 1:
-            raise ValueError("bucket widths must be positive")
+        if self.seq_bucket_lines < 1:
+            raise ValueError("seq_bucket_lines must be positive")
 
 
 DEFAULT_CONFIG = AttributionConfig()

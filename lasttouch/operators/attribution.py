@@ -6,8 +6,8 @@ Two rules are supported:
 * event time: the visitor's touch with the greatest hit time strictly before the
   purchase's, equal times going to the later line.
 
-Both are running maxima over a visitor's history (see ``scan.prior_max``), so neither
-builds the purchase x search pairs and neither lets one busy visitor land in one task.
+Both scan a visitor's history in slices (see ``scan``), so neither builds the purchase x
+search pairs and neither lets one busy visitor land in one task.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ from lasttouch.operators.hits import (
     purchase_hits,
     search_hits,
 )
-from lasttouch.operators.scan import prior_max
+from lasttouch.operators.scan import in_slices, prior_max, running
 from lasttouch.session import materialize
 
 VISITOR = ("ip", "user_agent")
 CREDIT_COLUMNS = ("hit_seq", "touch_seq", "search_domain", "search_keyword", "revenue")
+# Events of one second, in the order in which they count.
+PURCHASE, SEARCH = 0, 1
 _LINE_COLUMNS = ("hit_seq", "ip", "user_agent", "hit_time", "touch", "revenue", "seq_bucket")
 
 
@@ -82,25 +84,18 @@ def attribute_sequence(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
 
 def credit_event_time(lines: DataFrame, cfg: AttributionConfig, partition: tuple[str, ...] = ()) -> DataFrame:
     """Event-time credits over ``attribution_lines`` output: lines without a hit time
-    neither give nor get credit."""
-    keys = [*partition, *VISITOR]
-    timed = lines.filter(F.col("hit_time").isNotNull())
-    credited = prior_max(
-        timed,
-        keys,
-        F.floor(F.col("hit_time") / F.lit(cfg.time_bucket_seconds)),
-        "hit_time",
-        F.when(
-            F.col("touch").isNotNull(),
-            F.struct(
-                F.col("hit_time").alias("time"),
-                F.col("hit_seq").alias("seq"),
-                F.col("touch").alias("touch"),
-            ),
-        ),
-        inclusive=False,
-        targets=F.col("revenue").isNotNull(),
-    )
+    neither give nor get credit.
+
+    A line that is both a search and a purchase counts as two events, and purchases come
+    before the searches of the same second. The touch to credit is then the last one before
+    the purchase, whatever the seconds, so a busy visitor's events can be cut into slices of
+    equal size even where they all fall into one second."""
+    keys, is_touch = [*partition, *VISITOR], F.col("touch").isNotNull()
+    kinds = F.array(F.when(F.col("revenue").isNotNull(), PURCHASE), F.when(is_touch, SEARCH))
+    events = lines.filter(F.col("hit_time").isNotNull()).withColumn("kind", F.explode(F.array_compact(kinds)))
+    touch = F.struct(F.col("hit_time").alias("time"), F.col("hit_seq").alias("seq"), "touch")
+    sliced = in_slices(events, keys, ["hit_time", "kind", "hit_seq"], "timed-events")
+    credited = running(sliced, keys, last={"prior": F.when(F.col("kind") == SEARCH, touch)}).filter(F.col("kind") == PURCHASE)
     return credited.filter(F.col("prior").isNotNull()).select(
         *partition,
         *_extras(lines, partition),

@@ -1,15 +1,17 @@
 """Incremental batch jobs over delivered hit files.
 
-State lives in a folder of versioned parquet tables: ``v=<n>/touches`` (every visitor's
-latest touch), ``v=<n>/totals`` (running keyword totals) and ``v=<n>/files`` (files
-already merged). A run writes version n+1 and then commits it by writing the pointer
-file ``CURRENT``; a run that stops before the commit leaves version n in force and is
-simply repeated. Files are taken in order of their smallest hit_seq, so a file merged
-twice is skipped and one run over many files equals one run per file.
+State lives in a folder of versioned parquet tables: ``touches`` (visitors' latest
+touches), ``totals`` (running keyword totals) and ``files`` (files already merged). A run
+writes what it changed as version n+1 and then commits it by writing the pointer file
+``CURRENT``; a run that stops before the commit leaves version n in force and is simply
+repeated. Files are taken in order of their smallest hit_seq, so a file merged twice is
+skipped and one run over many files equals one run per file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,53 @@ class StateStore:
         out.close()
         self._fs.delete(current, False)
         self._fs.rename(fresh, current)
-        self._fs.delete(self._path(f"v={version - 2}"), True)
+        for old in self._obsolete(version):
+            self._fs.delete(self._path(f"v={old}"), True)
+
+    def _obsolete(self, version: int) -> list[int]:
+        return [version - 2]
+
+
+def _parts(version: int) -> list[int]:
+    """The versions whose changes make up ``version``, newest first: its own and what is
+    left when its lowest binary digits are taken away one by one (7: 7, 6, 4)."""
+    parts = []
+    while version > 0:
+        parts.append(version)
+        version &= version - 1
+    return parts
+
+
+class ChangeStore(StateStore):
+    """A StateStore whose versions hold changes only, one table for each of ``merges``, which
+    reduce rows of several versions to one for each key.
+
+    Every second version just writes what changed. The others also take in the changes right
+    before them, as many as their number has trailing zeros: version 8 replaces 4, 6 and 7.
+    So n versions are read as at most log2(n) tables, and a row is rewritten log2(n) times
+    instead of n times.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merges: dict[str, Callable[[DataFrame], DataFrame]]):
+        super().__init__(spark, root)
+        self.merges = merges
+
+    def read(self, name: str, schema: str, version: int | None = None) -> DataFrame:
+        parts = _parts(self.version() if version is None else version)
+        return self.merges[name](self._changes(name, schema, parts)) if parts else self.spark.createDataFrame([], schema)
+
+    def _changes(self, name: str, schema: str, versions: list[int]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/v={v}/{name}" for v in versions])
+
+    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
+        taken_in = [v for v in _parts(version - 1) if v not in _parts(version)]
+        for name, df in tables.items():
+            if taken_in:
+                df = self.merges[name](df.unionByName(self._changes(name, df.schema, taken_in)))
+            df.write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
+
+    def _obsolete(self, version: int) -> list[int]:
+        return [v for v in _parts(version - 2) if v not in _parts(version - 1)]
 
 
 def pending_files(hits: DataFrame, merged: DataFrame, max_files: int | None = None) -> list[str]:
@@ -84,37 +132,35 @@ def pending_files(hits: DataFrame, merged: DataFrame, max_files: int | None = No
     return [r["file_name"] for r in todo.collect()]
 
 
-def _merge_touches(old: DataFrame, delta: DataFrame) -> DataFrame:
-    key = ["ip", "user_agent"]
-    o = old.select(*key, F.struct("touch_seq", "search_domain", "search_keyword").alias("o"), F.col("touch_count").alias("oc"))
-    d = delta.select(*key, F.struct("touch_seq", "search_domain", "search_keyword").alias("d"), F.col("touch_count").alias("dc"))
-    j = o.join(d, key, "full_outer").withColumn("t", F.greatest("o", "d"))
-    return j.select(
-        *key,
-        F.col("t.touch_seq").alias("touch_seq"),
-        F.col("t.search_domain").alias("search_domain"),
-        F.col("t.search_keyword").alias("search_keyword"),
-        (F.coalesce("oc", F.lit(0)) + F.coalesce("dc", F.lit(0))).cast("bigint").alias("touch_count"),
-    )
+def latest_touches(touches: DataFrame) -> DataFrame:
+    """Each visitor's latest touch, and its touches counted over all rows."""
+    latest = F.max(F.struct("touch_seq", "search_domain", "search_keyword")).alias("t")
+    merged = touches.groupBy("ip", "user_agent").agg(latest, F.sum("touch_count").alias("touch_count"))
+    return merged.select("ip", "user_agent", "t.*", "touch_count")
 
 
-def _merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
-    key = ["search_domain", "search_keyword"]
-    j = old.alias("o").join(delta.alias("d"), key, "full_outer")
-    zero = F.lit(0).cast(EXACT)
-    return j.select(
-        *key,
-        (F.coalesce(F.col("o.revenue"), zero) + F.coalesce(F.col("d.revenue"), zero)).cast(EXACT).alias("revenue"),
-        (F.coalesce(F.col("o.purchases"), F.lit(0)) + F.coalesce(F.col("d.purchases"), F.lit(0))).cast("bigint").alias("purchases"),
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """One row for each keyword, its revenue and purchases added up."""
+    return totals.groupBy("search_domain", "search_keyword").agg(
+        F.sum("revenue").cast(EXACT).alias("revenue"), F.sum("purchases").alias("purchases")
     )
 
 
+MERGES = {"touches": latest_touches, "totals": summed_totals, "files": lambda files: files}
+
+
+def state_store(spark: SparkSession, root: str) -> ChangeStore:
+    """The touches, totals and files kept below ``root``."""
+    return ChangeStore(spark, root, MERGES)
+
+
 def credit_batch(batch: DataFrame, touches: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """Credits of the purchases in ``batch`` and every visitor's touch after it, given the
-    touches before it. A carried touch enters as a line of its own, so the result is that
-    of line-order attribution over all lines so far."""
+    """Credits of the purchases in ``batch``, given all visitors' touches before it, and the
+    latest touches in it. The touch of a visitor who buys in the batch enters as a line of its
+    own, so the result is that of line-order attribution over all lines so far."""
     lines = attribution_lines(batch, cfg)
-    carried = touches.select(
+    buyers = lines.filter("revenue is not null").select("ip", "user_agent").distinct()
+    carried = touches.join(buyers, ["ip", "user_agent"], "left_semi").select(
         F.col("touch_seq").alias("hit_seq"),
         "ip",
         "user_agent",
@@ -123,7 +169,7 @@ def credit_batch(batch: DataFrame, touches: DataFrame, cfg: AttributionConfig =
         F.lit(None).cast(EXACT).alias("revenue"),
     )
     seen = lines.filter(F.col("touch").isNotNull()).select("hit_seq", "ip", "user_agent", "touch.*")
-    return attr.credit_sequence(lines.unionByName(carried, allowMissingColumns=True), cfg), _merge_touches(touches, attr.latest_touch_of(seen))
+    return attr.credit_sequence(lines.unionByName(carried, allowMissingColumns=True), cfg), attr.latest_touch_of(seen)
 
 
 def merge_files(
@@ -137,7 +183,7 @@ def merge_files(
     touch and totals tables. Purchases in the new files are credited as line-order
     attribution over all lines up to them would: each visitor's carried touch enters as a
     line just before the new files. Returns the number of files merged."""
-    store = StateStore(spark, state_root)
+    store = state_store(spark, state_root)
     version = store.version()
     merged = store.read("files", FILES_SCHEMA, version)
     files = pending_files(hits, merged, max_files)
@@ -147,23 +193,22 @@ def merge_files(
     touches = store.read("touches", TOUCH_SCHEMA, version)
 
     credited, new_touches = credit_batch(batch, touches, cfg)
-    new_totals = _merge_totals(store.read("totals", TOTALS_SCHEMA, version), revenue_by_keyword(credited))
     firsts = batch.groupBy("file_name").agg(F.min("hit_seq").alias("first_seq"))
-    store.write(version + 1, {"touches": new_touches, "totals": new_totals, "files": merged.unionByName(firsts)})
+    store.write(version + 1, {"touches": new_touches, "totals": revenue_by_keyword(credited), "files": firsts})
     store.commit(version + 1)
     return len(files)
 
 
 def visitor_touch_table(spark: SparkSession, state_root: str) -> DataFrame:
     """The committed table of every visitor's latest touch."""
-    return StateStore(spark, state_root).read("touches", TOUCH_SCHEMA)
+    return state_store(spark, state_root).read("touches", TOUCH_SCHEMA)
 
 
 def keyword_totals_table(spark: SparkSession, state_root: str) -> DataFrame:
     """The committed running keyword totals."""
-    return StateStore(spark, state_root).read("totals", TOTALS_SCHEMA)
+    return state_store(spark, state_root).read("totals", TOTALS_SCHEMA)
 
 
 def merged_files_table(spark: SparkSession, state_root: str) -> DataFrame:
     """Files merged so far, with their smallest hit_seq."""
-    return StateStore(spark, state_root).read("files", FILES_SCHEMA)
+    return state_store(spark, state_root).read("files", FILES_SCHEMA)

@@ -3,6 +3,7 @@
 Lines must reach the jobs in ``hit_seq`` order across batches (files delivered in order);
 within a batch their order does not matter. Every batch is credited like a batch job, with
 each visitor's latest touch carried over in a versioned table, so no task holds a visitor.
+A batch adds the touches of its own visitors to that table and leaves the others alone.
 Batch n commits version n + 1 after its output is written: a batch repeated after a stop
 replaces its own output or, once committed, adds nothing.
 """
@@ -20,7 +21,7 @@ from lasttouch.functions import events
 from lasttouch.operators.attribution import CREDIT_COLUMNS
 from lasttouch.operators.hits import _visitor, identified_filter
 from lasttouch.operators.report import revenue_by_keyword
-from lasttouch.plans.incremental import TOTALS_SCHEMA, TOUCH_SCHEMA, StateStore, _merge_totals, credit_batch
+from lasttouch.plans.incremental import TOTALS_SCHEMA, TOUCH_SCHEMA, credit_batch, state_store
 from lasttouch.session import materialize
 from lasttouch.sources import feed
 
@@ -46,7 +47,7 @@ def attribute_stream(
     spark, root = hits.sparkSession, output_dir.rstrip("/")
 
     def credit(batch: DataFrame, batch_id: int) -> None:
-        store = StateStore(spark, f"{root}/touches")
+        store = state_store(spark, f"{root}/touches")
         if store.version() > batch_id:
             return
         credited, touches = credit_batch(prepare(batch, batch_id), store.read("touches", TOUCH_SCHEMA.replace("seq bigint", f"seq {seq_type}")), cfg)
@@ -101,12 +102,11 @@ def keyword_report_stream(
     spark = hits.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store = StateStore(spark, totals_dir)
+        store = state_store(spark, totals_dir)
         if store.version() > batch_id:
             return
         credited, touches = credit_batch(batch, store.read("touches", TOUCH_SCHEMA), cfg)
-        totals = _merge_totals(store.read("totals", TOTALS_SCHEMA), revenue_by_keyword(credited))
-        store.write(batch_id + 1, {"touches": touches, "totals": totals})
+        store.write(batch_id + 1, {"touches": touches, "totals": revenue_by_keyword(credited)})
         store.commit(batch_id + 1)
 
     return _start(hits.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge), available_now)
@@ -114,7 +114,7 @@ def keyword_report_stream(
 
 def running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Committed totals of keyword_report_stream, revenue shown to the cent."""
-    t = StateStore(spark, totals_dir).read("totals", TOTALS_SCHEMA)
+    t = state_store(spark, totals_dir).read("totals", TOTALS_SCHEMA)
     return t.select(
         F.col("search_domain").alias("search_engine_domain"),
         "search_keyword",

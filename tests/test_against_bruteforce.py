@@ -81,7 +81,7 @@ def test_keyword_report(feed):
     assert keys == sorted(keys)
 
 
-SMALL = AttributionConfig(seq_bucket_lines=64, time_bucket_seconds=600)
+SMALL = AttributionConfig(seq_bucket_lines=64)
 
 
 def test_small_buckets_same_credits(feed):
@@ -204,3 +204,17 @@ def test_reconciliation_and_daily_revenue(feed):
     got = {(x["purchase_date"], x["search_domain"], x["search_keyword"]): (x["revenue"], x["purchases"])
            for x in report.daily_keyword_revenue(df).collect()}
     assert got == want
+
+
+def test_event_time_with_all_lines_in_one_second(spark):
+    # Made-up lines of one visitor: searches at second 5, purchases at 5 and 6, some both.
+    rows = [(i, "1.1.1.1", "UA", 6 if i % 7 == 0 else 5, ("g.com", f"k{i}") if i % 3 == 0 else None, 1 if i % 2 else None) for i in range(900)]
+    schema = "hit_seq bigint, ip string, user_agent string, hit_time bigint, touch struct<search_domain: string, search_keyword: string>, revenue int"
+    lines = spark.createDataFrame(rows, schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["hit_seq"]: r["touch_seq"] for r in attribution.credit_event_time(lines, AttributionConfig()).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    latest = max(i for i, _, _, time, touch, _ in rows if touch and time == 5)
+    assert got == {i: latest for i, _, _, time, _, paid in rows if paid and time == 6}

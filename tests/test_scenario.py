@@ -47,7 +47,7 @@ def _report(df):
     return [(r["search_engine_domain"], r["search_keyword"], str(r["revenue"])) for r in df.orderBy("rank").collect()]
 
 
-CONFIGS = [AttributionConfig(), AttributionConfig(seq_bucket_lines=2, time_bucket_seconds=7)]
+CONFIGS = [AttributionConfig(), AttributionConfig(seq_bucket_lines=2)]
 
 
 @pytest.mark.parametrize("cfg", CONFIGS)

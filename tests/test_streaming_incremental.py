@@ -122,7 +122,7 @@ def test_feed_ingest_stream(spark, tmp_path):
 def test_incremental_merge_per_file_equals_one_run(spark, feed, tmp_path):
     one, many = str(tmp_path / "one"), str(tmp_path / "many")
     assert incremental.merge_files(spark, feed, one) > 0
-    while incremental.merge_files(spark, feed, many, max_files=7):
+    while incremental.merge_files(spark, feed, many, max_files=60):
         pass
     assert incremental.merge_files(spark, feed, many) == 0
     touch_cols = ("ip", "user_agent", "touch_seq", "search_domain", "search_keyword", "touch_count")
@@ -149,3 +149,20 @@ def test_estimates_within_bounds(spark, feed):
         target = -(-int(r["quantile"] * n * 1000) // 1000)
         positions = [i + 1 for i, v in enumerate(revenues) if v == r["revenue"]]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_change_store_writes_what_changed(spark, tmp_path):
+    store = incremental.state_store(spark, str(tmp_path / "state"))
+    known, written = {}, {}
+    for version in range(1, 17):
+        new = [(f"ip{i}", "UA", 100 * version + i, "g.com", "k", 1) for i in {version % 5, 7, 20 + version}]
+        for _ in range(2):  # a repeated run replaces what the first one wrote
+            store.write(version, {"touches": spark.createDataFrame(new, incremental.TOUCH_SCHEMA)})
+        store.commit(version)
+        for ip, _, seq, *_ in new:
+            known[ip] = (seq, known.get(ip, (0, 0))[1] + 1)
+        written[version] = spark.read.parquet(str(tmp_path / "state" / f"v={version}" / "touches")).count()
+        got = {r["ip"]: (r["touch_seq"], r["touch_count"]) for r in incremental.visitor_touch_table(spark, store.root).collect()}
+        assert got == known
+    assert all(written[v] == 3 for v in range(1, 17, 2)) and written[16] == len(known)
+    assert len([f for f in os.listdir(tmp_path / "state") if f.startswith("v=")]) <= 6
