@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, REPORT_HEADER, AttributionConfig
@@ -22,11 +24,14 @@ from lasttouch.operators.hits import attribution_lines
 from lasttouch.operators.scan import global_rank, rank_within
 from lasttouch.session import delete_path, materialize
 from lasttouch.sources import feed
-from lasttouch.sources.sink import REPORT_OPTIONS, publish, write_report_tsv
+from lasttouch.sources.records import literal_path
+from lasttouch.sources.sink import REPORT_OPTIONS, ReportFolder, write_report_tsv
 from lasttouch.sources.tsv import read_hits, read_records
 
 log = logging.getLogger(__name__)
 
+RENAMES_AT_ONCE = 16
+
 
 class MissingInputError(ValueError):
     """No input path in the request or the settings (a client error)."""
@@ -172,7 +177,14 @@ def _report_file(cfg: AttributionConfig) -> Column:
 def feed_report_per_file(lines: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """The job on raw export files: valid files only, each reported on its own in line
     order, with the report file name of that file."""
-    rows = materialize(feed.scan_hits_tsv(lines).withColumnRenamed("line_no", "hit_seq"), "feed-rows")
+    return _feed_reports(_feed_rows(lines), cfg)
+
+
+def _feed_rows(lines: DataFrame) -> DataFrame:
+    return materialize(feed.scan_hits_tsv(lines).withColumnRenamed("line_no", "hit_seq"), "feed-rows")
+
+
+def _feed_reports(rows: DataFrame, cfg: AttributionConfig) -> DataFrame:
     ranked = _per_file_report(attribution_lines(rows, cfg, keep=("file_name",)), cfg)
     return ranked.join(_file_dates(rows), "file_name", "left").select(
         "file_name", "search_engine_domain", "search_keyword", "revenue", "rank", _report_file(cfg).alias("report_file")
@@ -198,8 +210,9 @@ def write_feed_reports(spark: SparkSession, lines: DataFrame, output_prefix: str
 def _write_feed_reports(spark: SparkSession, lines: DataFrame, output_prefix: str, cfg: AttributionConfig) -> tuple[DataFrame, DataFrame]:
     checks = feed.validate_columns(lines)
     _log_rejected(checks)
-    ranked = materialize(feed_report_per_file(lines, cfg), "file-reports")
-    names = checks.filter("valid").select("file_name").join(_file_dates(feed.scan_hits_tsv(lines)), "file_name", "left")
+    rows = _feed_rows(lines)
+    ranked = materialize(_feed_reports(rows, cfg), "file-reports")
+    names = checks.filter("valid").select("file_name").join(_file_dates(rows), "file_name", "left")
     written = publish_per_file(spark, ranked, names.select("file_name", _report_file(cfg).alias("report_file")), output_prefix)
     errors = checks.filter(~F.col("valid")).select(
         "file_name", F.lit(None).cast("string").alias("report_path"),
@@ -221,9 +234,9 @@ def write_hit_reports_per_file(
 def publish_per_file(spark: SparkSession, ranked: DataFrame, names: DataFrame, output_prefix: str) -> DataFrame:
     """Write each file's rows of ``ranked`` to ``<prefix>/<file_name>/<report_file>``.
 
-    One distributed job writes all reports, partitioned by file; then every part is copied
-    to its final name. ``names`` has one row per file, and only those pass the driver, one
-    after the other. Returns (file_name, report_path).
+    One distributed job writes all reports, partitioned by file; then every part is renamed,
+    many at a time. ``names`` has one row per file, and only those pass the driver. Returns
+    (file_name, report_path).
     """
     scratch = f"{output_prefix.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
     rows = ranked.select(
@@ -234,8 +247,16 @@ def publish_per_file(spark: SparkSession, ranked: DataFrame, names: DataFrame, o
     ordered.write.partitionBy("file_name").options(**REPORT_OPTIONS).csv(scratch)
     path = F.concat(F.lit(output_prefix.rstrip("/") + "/"), "file_name", F.lit("/"), "report_file")
     paths = materialize(names.select("file_name", path.alias("report_path")), "report-paths")
-    for row in paths.toLocalIterator():
-        publish(spark, f"{scratch}/file_name={_partition_escape(row['file_name'])}", row["report_path"])
+
+    reports = ReportFolder(spark, output_prefix)
+
+    def put(row: Row) -> None:
+        reports.publish(literal_path(f"{scratch}/file_name={_partition_escape(row['file_name'])}"), row["report_path"])
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        rows = paths.toLocalIterator()
+        while some := list(islice(rows, 100 * RENAMES_AT_ONCE)):
+            list(pool.map(put, some))
     delete_path(spark, scratch)
     return paths
 

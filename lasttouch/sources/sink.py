@@ -13,11 +13,35 @@ from lasttouch.session import delete_path
 from lasttouch.sources.records import literal_path
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, conf, p.getFileSystem(conf), p
+class ReportFolder:
+    """The file system of a folder of reports."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        fs = self._path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(fs):
+            fs = fs.getRawFileSystem()  # no checksum files beside the reports
+        self._fs = fs
+
+    def publish(self, written: str, target: str) -> None:
+        """Make the one report that Spark wrote into the folder ``written`` the file
+        ``target``, replacing an earlier one. The part is renamed, so its content stays where
+        a task wrote it. Without a part, the report is its header."""
+        parts = self._fs.globStatus(self._path(f"{written}/part-*")) or []
+        if len(parts) > 1:
+            raise RuntimeError(f"the report in {written} has {len(parts)} parts")
+        path = self._path(target)
+        if len(parts) == 1:
+            part = parts[0].getPath()
+            self._fs.mkdirs(path.getParent())
+            self._fs.delete(path, False)
+            if not self._fs.rename(part, path):
+                raise RuntimeError(f"could not rename {part} to {target}")
+        else:
+            out = self._fs.create(path, True)
+            out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
+            out.close()
 
 
 # How reports are written: UTF-8, tab-separated, fields quoted only where they need it. A
@@ -28,24 +52,6 @@ REPORT_OPTIONS = {
 }
 
 
-def publish(spark: SparkSession, folder: str, target: str) -> None:
-    """Make the one report that Spark wrote into ``folder`` the file ``target``, replacing
-    an earlier one. Without a part, the report is its header."""
-    jvm, conf, fs, source = _jvm_fs(spark, folder)
-    fs.setWriteChecksum(False)  # no checksum sidecar: the folder holds just the report
-    found = fs.listStatus(source) if fs.exists(source) else []
-    parts = [s.getPath() for s in found if s.getPath().getName().startswith("part-")]
-    if len(parts) > 1:
-        raise RuntimeError(f"the report in {folder} has {len(parts)} parts")
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    if parts:
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, path, False, True, conf)
-    else:
-        out = fs.create(path, True)
-        out.write(bytearray(("\t".join(REPORT_HEADER) + "\n").encode("utf-8")))
-        out.close()
-
-
 def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     """Write the ranked report to ``<out_dir>/<file_name>``: UTF-8, tab-separated, header
     ``Search Engine Domain, Search Keyword, Revenue``, rows in rank order, fields quoted
@@ -53,7 +59,7 @@ def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     file of that name is replaced. Returns the file's path.
 
     Spark writes a folder of part files, so the sorted report goes to a scratch folder
-    beside the target as a single part, which is then copied over the target name.
+    beside the target as a single part, which then takes the target's name.
     """
     spark = report.sparkSession
     rows = format_report(report).orderBy("rank").drop("rank")
@@ -61,7 +67,7 @@ def write_report_tsv(report: DataFrame, out_dir: str, file_name: str) -> str:
     scratch = f"{out_dir.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
     rows.coalesce(1).write.options(**REPORT_OPTIONS).csv(scratch)
     target = f"{out_dir.rstrip('/')}/{file_name}"
-    publish(spark, scratch, target)
+    ReportFolder(spark, out_dir).publish(literal_path(scratch), target)
     delete_path(spark, scratch)
     return target
 
