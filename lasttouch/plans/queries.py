@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lasttouch.config import DEFAULT_CONFIG
-from lasttouch.operators import approx, attribution, credit_models, hits, people, quality, report
+from lasttouch.operators import approx, attribution, credit_models, hits, people, phrases, quality, removal_effect, report
 from lasttouch.operators import visits as visit_operators
 from lasttouch.plans import incremental, jobs
 from lasttouch.session import materialize, work_dir
@@ -118,6 +118,10 @@ def keyword_credit_models(spark: SparkSession, folder: str) -> DataFrame:
     return credit_models.keyword_credit_models(_hits(spark, folder), cfg)
 
 
+def engine_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return removal_effect.engine_removal_effect(_hits(spark, folder), cfg)
+
+
 def stitch_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the table of identifiers and people and returns it read back."""
     out = work_dir(spark, "people")
@@ -130,6 +134,10 @@ def revenue_by_keyword(spark: SparkSession, folder: str) -> DataFrame:
     return report.revenue_by_keyword(report.credits(_hits(spark, folder), cfg))
 
 
+def keyword_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.keyword_spellings(revenue_by_keyword(spark, folder))
+
+
 def rank_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return report.rank_by_revenue(report.revenue_by_keyword(report.credits(_hits(spark, folder), cfg)))
 
