@@ -6,8 +6,6 @@ dictionary, and the language whose dictionary leaves the fewest bytes is chosen.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -21,7 +19,6 @@ from lasttouch.llm.compression import compressor
 # that a long text cannot stand in for the dictionary.
 WINDOW_CHARS = 2000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_languages(
@@ -65,7 +62,7 @@ def identify_language(
         tools = [compressor(dictionaries[n], strategy=zstandard.STRATEGY_GREEDY, **settings) for n in names]
 
         def judge(value: str | None) -> tuple[str, float]:
-            if not names or not value or not _LETTER.search(value):
+            if not names or not value or not any(map(str.isalpha, value)):
                 return UNKNOWN, 0.0
             value = value.lower()
             windows = [value[i : i + WINDOW_CHARS].encode() for i in range(0, len(value), WINDOW_CHARS)]

@@ -280,3 +280,9 @@ def test_copies_do_not_change_what_is_learned_about_toxicity(spark):
     one, other = learn_toxicity(once), learn_toxicity(often)
     assert one.ordinary and one.ordinary == other.ordinary
     assert 0 < _sample(often, "text", "toxic", 50).count() <= 50
+
+
+def test_number_signs_are_no_letters(spark):
+    table = spark.createDataFrame([("½ ²",), ("ª",), ("5 words",)], "text string")
+    found = identify_language(table, {"aa": b"some words", "bb": b"other text"}).collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True, False, False]
