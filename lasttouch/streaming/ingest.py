@@ -6,8 +6,6 @@ replaces what it wrote.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +16,7 @@ from lasttouch.session import materialize
 from lasttouch.sources import feed
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+CONTENT_HASH = ("_content_a", "_content_b")
 QUARANTINE_SCHEMA = "file_name string, missing_columns array<string>"
 
 
@@ -66,18 +65,20 @@ def dedup_hits_stream(
     ``output_dir``, which ``distinct_hits`` reads.
 
     Every batch is reduced to its distinct hits, and those that an earlier batch already
-    gave are left out. Hits are matched by a hash and then on all their content, so a
-    repeat is exactly that, however late it comes.
+    gave are left out, however late they come. Hits are known by a 128-bit hash of all their
+    content, which is stored in two columns beside them. Of earlier batches only these two
+    columns are read.
     """
-    spark, root, cols = hits.sparkSession, output_dir.rstrip("/"), content_columns(hits)
+    spark, root = hits.sparkSession, output_dir.rstrip("/")
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    content = [x for c in content_columns(hits) for x in (F.col(c), F.col(c).isNull())]
+    hashes = {name: F.xxhash64(F.lit(i), *content) for i, name in enumerate(CONTENT_HASH)}
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        fresh = dedup_hits(batch)
+        fresh = dedup_hits(batch).withColumns(hashes)
         if batch_id > 0:
-            seen = spark.read.schema(hits.schema).parquet(*[f"{root}/batch_id={i}" for i in range(batch_id)])
-            same = [F.xxhash64(*[F.col(f"n.{c}") for c in cols]) == F.xxhash64(*[F.col(f"s.{c}") for c in cols])]
-            same += [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
-            fresh = fresh.alias("n").join(seen.alias("s"), reduce(lambda a, b: a & b, same), "left_anti")
+            seen = spark.read.schema(", ".join(f"{c} bigint" for c in CONTENT_HASH)).parquet(*[f"{root}/batch_id={i}" for i in range(batch_id)])
+            fresh = fresh.join(seen, list(CONTENT_HASH), "left_anti")
         fresh.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     writer = hits.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
@@ -86,7 +87,7 @@ def dedup_hits_stream(
 
 def distinct_hits(spark: SparkSession, output_dir: str) -> DataFrame:
     """The hits that ``dedup_hits_stream`` kept."""
-    return spark.read.parquet(output_dir).drop("batch_id")
+    return spark.read.parquet(output_dir).drop("batch_id", *CONTENT_HASH)
 
 
 __all__ = ["feed_ingest_stream", "ingested_hits", "quarantined_files", "dedup_hits_stream", "distinct_hits"]
