@@ -166,3 +166,13 @@ def test_change_store_writes_what_changed(spark, tmp_path):
         assert got == known
     assert all(written[v] == 3 for v in range(1, 17, 2)) and written[16] == len(known)
     assert len([f for f in os.listdir(tmp_path / "state") if f.startswith("v=")]) <= 6
+
+
+def test_dedup_stream_tells_apart_which_column_is_null(spark, feed, tmp_path):
+    # Three made-up deliveries of one line: the second has the city's value as its region.
+    line = feed.orderBy("hit_seq").limit(1).drop("hit_seq", "geo_city", "geo_region")
+    places = spark.createDataFrame([(0, "x", None), (1, None, "x"), (2, "x", None)], "hit_seq bigint, geo_city string, geo_region string")
+    hits = line.crossJoin(places).select(feed.columns)
+    stream = _stream(spark, _land(spark, hits, tmp_path, chunks=3), feed.schema, 1)
+    si.dedup_hits_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert _rows(si.distinct_hits(spark, str(tmp_path / "out")), "hit_seq") == [(0,), (1,)]
