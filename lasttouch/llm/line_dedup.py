@@ -7,13 +7,16 @@ of the input, kept or not.
 
 Words are put in one global order, rarest first. Two sets that are similar enough share a
 word among their first few (the prefix), so only lines that meet in a prefix word are
-compared. Their lengths and the word's places in both rule out most of those pairs, and
-the rest are verified on the lines themselves.
+compared. Words that one set alone has in its prefix are dropped before anything else is
+shuffled. The lengths of two sets and the word's places in both rule out most pairs, and
+the rest are verified on the lines themselves, which are the only ones fetched again.
 
 A block of near copies shares its prefix words, and comparing all its pairs would be
 quadratic. So each line is first compared with the earliest line at each of its prefix
 words. That settles nearly all copies; only lines without a match so far are then compared
-with every earlier line they meet.
+with every earlier line they meet. Similar sets of more than a few words also share a
+second word in a prefix that is one word longer, so at words with many sets only those
+that share two words meet.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from lasttouch.session import materialize
 # Words are counted in this many hash buckets. The counts only steer the word order: a
 # bucket shared with a frequent word makes a rare word come later, never a match go.
 _BUCKETS = 1 << 16
+_LONG = 32  # sets at a word from which on two words must be shared
 _LINE = ("doc", "text_hash", "line")
+_SPACES = r"[ \t\r\f\x0b]+"
+_SPACES_AND_LINE_ENDS = r"[ \t\r\f\x0b\n]+"
 
 
 def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.9) -> DataFrame:
@@ -39,61 +45,46 @@ def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
-    lines = _lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")))
-    ranks = materialize(_word_ranks(lines), "line-word-ranks")
-    prefixes = materialize(_prefixes(lines, ranks, similarity), "line-prefixes")
-    first = F.min(F.struct(*_LINE, "n", "prefix"))
-    sets = prefixes.groupBy("set").agg(first.alias("first")).select("set", "first.*")
-    similar = _similar(lines, sets, similarity)
-    firsts = prefixes.groupBy("set").agg(F.min(F.struct(*_LINE)).alias("first"))
-    verdicts = firsts.join(similar, "set", "left")
-    repeats = prefixes.select(*_LINE, "set").join(verdicts, "set").filter(
-        F.col("similar").isNotNull() | ~F.struct(*_LINE).eqNullSafe(F.col("first"))
-    )
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    ranks = materialize(_word_ranks(texts), "line-word-ranks")
+    prefixes = materialize(_prefixes(texts, ranks, similarity), "line-prefixes")
+    place = F.struct(*_LINE)
+    copies = prefixes.groupBy("set").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("k")).filter("k > 1").drop("k")
+    similar = _similar(texts, prefixes, similarity).withColumn("first", F.lit(None).cast(copies.schema["first"].dataType))
+    verdicts = materialize(copies.unionByName(similar), "line-verdicts")
+    repeats = prefixes.select(*_LINE, "set").join(verdicts, "set").filter(F.col("first").isNull() | (place != F.col("first")))
     removed = repeats.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("_removed"))
-    return _rebuild(docs, removed, key, text)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc, text_hash, line and value: every line of every text."""
-    return docs.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
-
-
-def _words(line: Column) -> Column:
-    """All words of a line, and empty strings between them."""
-    return F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " ")
-
-
-def _word_hashes(line: Column) -> Column:
-    """The hashes of a line's distinct words."""
-    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda w: F.xxhash64(w)), F.xxhash64(F.lit(""))))
+    return _rebuild(docs, materialize(removed, "removed-lines"), key, text)
 
 
 def _bucket(hashed: Column) -> Column:
     return hashed.bitwiseAND(_BUCKETS - 1).cast("int")
 
 
-def _word_ranks(lines: DataFrame) -> DataFrame:
-    """One row with an array: the number of lines that hold a word of each bucket."""
-    counts = lines.select(F.explode(_word_hashes(F.col("value"))).alias("hash")).groupBy(_bucket(F.col("hash")).alias("bucket")).count()
-    every = lines.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
-    ordered = F.array_sort(F.collect_list(F.struct("bucket", F.coalesce("count", F.lit(0)).alias("count"))))
-    return every.agg(F.transform(ordered, lambda b: b["count"]).alias("counts"))
-
-
-def _prefixes(lines: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
-    """doc, text_hash, line, set (a hash of the whole set), n (its size) and prefix: the
-    codes of its rarest words. A code orders words by count, then by hash."""
-    def code(hashed: Column) -> Column:
-        count = F.least(F.get("counts", _bucket(hashed)), F.lit((1 << 20) - 1))
-        return F.shiftleft(count, 43).bitwiseOR(F.shiftrightunsigned(hashed, 21))
-
-    codes = F.sort_array(F.transform(_word_hashes(F.col("value")), code))
-    coded = lines.withColumn("counts", ranks.scalar()).withColumn("codes", codes).filter(F.size("codes") > 0)
+def _word_ranks(texts: DataFrame) -> DataFrame:
+    """One row with an array: how often the words of each bucket occur, in the high bits
+    of a word's code."""
+    words = texts.select(F.explode(F.split(F.lower("text"), _SPACES_AND_LINE_ENDS)).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    every = texts.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
+    high = F.shiftleft(F.least(F.coalesce("count", F.lit(0)), F.lit((1 << 20) - 1)), 43)
+    ordered = F.array_sort(F.collect_list(F.struct("bucket", high.alias("high"))))
+    return every.agg(ordered["high"].alias("counts"))
+
+
+def _prefixes(texts: DataFrame, ranks: DataFrame, similarity: float) -> DataFrame:
+    """doc, text_hash, line, set (a hash of the whole set), n (its size), p (the length of
+    its prefix) and prefix: the codes of its p + 1 rarest words. A code orders words by
+    count, then by hash."""
+    lines = texts.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    hashes = F.transform(F.split(F.lower("value"), _SPACES), lambda w: F.xxhash64(w))
+    words = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    codes = F.transform(words, lambda h: F.get("counts", _bucket(h)).bitwiseOR(F.shiftrightunsigned(h, 21)))
+    coded = lines.withColumn("counts", ranks.scalar()).withColumn("codes", F.sort_array(F.array_distinct(codes)))
     n = F.size("codes")
-    return coded.select(
-        *_LINE, F.xxhash64("codes").alias("set"), n.alias("n"),
-        F.slice("codes", F.lit(1), n - _overlap(n, similarity) + 1).alias("prefix"),
+    p = n - _overlap(n, similarity) + 1
+    return coded.filter(n > 0).select(
+        *_LINE, F.xxhash64("codes").alias("set"), n.alias("n"), p.alias("p"), F.slice("codes", F.lit(1), p + 1).alias("prefix")
     )
 
 
@@ -102,33 +93,49 @@ def _overlap(n: Column, similarity: float) -> Column:
     return F.ceil(n * F.lit(similarity) - 1e-9).cast("int")
 
 
-def _similar(lines: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """set, similar (true): the sets that are similar to a set that occurs earlier."""
-    place = F.struct(*_LINE)
+def _similar(texts: DataFrame, prefixes: DataFrame, similarity: float) -> DataFrame:
+    """set: the sets that are similar to a set that occurs earlier."""
     # A smaller set has no similar one but itself.
-    entries = sets.filter(F.col("n") * (1 - similarity) >= similarity - 1e-9).select(
-        "set", "n", place.alias("place"), F.posexplode("prefix").alias("at", "code")
-    )
-    met = entries.groupBy("code").agg(F.min(F.struct("place", "set", "n", "at")).alias("lead"), F.count(F.lit(1)).alias("k"))
-    leads = met.filter("k > 1").select("code", "lead.set", "lead.n", "lead.at").toDF("code", "other", "m", "to")
-    shared = materialize(entries.join(leads, "code"), "shared-prefixes")
-    needed = shared.select("set", "place").distinct().alias("s")
-    here = [F.col(f"l.{c}").eqNullSafe(F.col(f"s.place.{c}")) for c in _LINE]
-    values = lines.alias("l").join(needed, here[0] & here[1] & here[2]).select("set", "value")
-    texts = materialize(values, "line-texts")
-    first = _verified(
-        shared.filter("set != other").select("set", "n", "at", "other", "m", "to"),
-        texts, similarity,
-    )
-    first = materialize(first, "line-matches")
+    able = prefixes.filter(F.col("n") * (1 - similarity) >= similarity - 1e-9)
+    every = able.select(*_LINE, "set", "n", "p", "prefix", F.posexplode("prefix").alias("at", "code")).filter("at < p")
+    met = every.groupBy("code").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a != b").select("code")
+    after = F.slice("prefix", F.col("at") + 2, F.size("prefix")).alias("after")
+    first = F.min(F.struct(F.struct(*_LINE).alias("place"), after)).alias("first")
+    shared = every.join(materialize(met, "shared-words"), "code", "left_semi").groupBy("code", "set", "n", "at").agg(first)
+    shared = materialize(shared.select("code", "set", "n", "at", "first.*"), "shared-prefixes")
+    leads = shared.groupBy("code").agg(F.min(F.struct("place", "set", "n", "at")).alias("lead"), F.count(F.lit(1)).alias("k"))
+    leads = materialize(leads.select("code", "k", "lead.set", "lead.n", "lead.at").toDF("code", "k", "other", "m", "to"), "first-lines")
+    met = shared.join(leads, "code").filter("set != other")
+    values = materialize(_values(texts, shared.select("set", "place").distinct()), "line-texts")
+    found = materialize(_verified(met, values, similarity), "line-matches")
+
     # The earliest line at a word has none before it there.
-    later = shared.filter("set != other").join(first, "set", "left_anti").select("code", "set", "n", "at", "place")
-    earlier = shared.select("code", F.col("set").alias("other"), F.col("n").alias("m"), F.col("at").alias("to"), F.col("place").alias("before"))
-    rest = later.join(earlier, "code").filter(F.col("before") < F.col("place"))
-    return first.unionByName(_verified(rest, texts, similarity)).withColumn("similar", F.lit(True))
+    keyed = shared.join(leads.select("code", "k", "other"), "code").select("*", F.explode(_second_words(similarity)).alias("second"))
+    later = keyed.filter("set != other").join(found, "set", "left_anti").select("code", "second", "set", "n", "at", "place")
+    earlier = keyed.select("code", "second", *[F.col(a).alias(b) for a, b in (("set", "other"), ("n", "m"), ("at", "to"), ("place", "before"))])
+    rest = later.join(earlier, ["code", "second"]).filter(F.col("before") < F.col("place"))
+    return found.unionByName(_verified(rest, values, similarity))
+
+
+def _second_words(similarity: float) -> Column:
+    """What sets at one word must share besides it: nothing (0) where they are few, else a
+    later word of the longer prefix. Sets so small that one shared word may do also meet
+    at 0."""
+    alone = F.array(F.lit(0).cast("bigint"))
+    return F.when(F.col("k") <= _LONG, alone).when(_overlap(F.col("n"), similarity) < 2, F.concat(alone, "after")).otherwise(F.col("after"))
+
+
+def _values(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """set, value: the line at each set's place. Documents are read once, whatever the
+    number of lines wanted."""
+    wanted = sets.groupBy("place.doc", "place.text_hash").agg(F.collect_list(F.struct("place.line", "set")).alias("wanted"))
+    own = materialize(wanted.withColumnRenamed("doc", "own"), "wanted-lines")
+    same = F.col("own").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("text_hash"))
+    held = texts.join(own, same).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    return held.select("w.set", F.get("lines", F.col("w.line")).alias("value"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, values: DataFrame, similarity: float) -> DataFrame:
     """The distinct ``set`` of the pairs (set, other) that are similar. n and m are the
     sizes, at and to the places of a shared word in both orders."""
     n, m = F.col("n"), F.col("m")
@@ -136,11 +143,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     possible = pairs.filter((F.least(n, m) >= F.greatest(n, m) * F.lit(similarity) - 1e-9)).filter(
         F.least(n - F.col("at"), m - F.col("to")) + F.least("at", "to") >= needed
     )
-    both = possible.select("set", "other", needed.alias("needed")).distinct().join(texts, "set").join(
-        texts.select(F.col("set").alias("other"), F.col("value").alias("other_value")), "other"
+    both = possible.select("set", "other", needed.alias("needed")).distinct().join(values, "set").join(
+        values.select(F.col("set").alias("other"), F.col("value").alias("other_value")), "other"
     )
-    distinct = lambda line: F.array_remove(_words(F.col(line)), "")
-    common = F.size(F.array_intersect(distinct("value"), distinct("other_value")))
+    words = lambda line: F.array_remove(F.split(F.lower(line), _SPACES), "")
+    common = F.size(F.array_intersect(words("value"), words("other_value")))
     return both.filter(common >= F.col("needed")).select("set").distinct()
 
 

@@ -140,6 +140,17 @@ def test_lines(spark, docs, texts, empty):
     assert dedup_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_lines_that_share_common_words(spark, similarity):
+    """Hundreds of sets meet at every word, so that a second shared word decides."""
+    rng = random.Random(8)
+    lines = [rng.sample(range(24), rng.choice([1, 2, 3, 9, 10, 11, 18])) for _ in range(500)]
+    table = spark.createDataFrame([(i, " ".join(f"c{w}" for w in line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    sets = [set(line) for line in lines]
+    want = {i for i, a in enumerate(sets) if any(len(a & b) >= similarity * len(a | b) - 1e-9 for b in sets[:i])}
+    assert {r["doc_id"] for r in dedup_lines(table, similarity=similarity).filter("n_removed > 0").collect()} == want
+
+
 def test_byte_bpe(docs, texts, empty):
     tokens = read_ranks(RANKS)
     expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
