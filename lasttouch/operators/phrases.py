@@ -18,12 +18,17 @@ def _composed(text: pd.Series) -> pd.Series:
     return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
 
 
-def phrase_of(keyword: Column) -> Column:
-    """The words of a keyword (runs of letters, marks and numbers) in binary order, joined by
-    spaces; a keyword without words is its own phrase. Only keywords beyond ASCII need their
-    accents composed, and only those pass through Python."""
+def words_of(keyword: Column) -> Column:
+    """The words of a keyword: runs of letters, marks and numbers. Only keywords beyond ASCII
+    need their accents composed, and only those pass through Python."""
     composed = F.coalesce(_composed(F.when(keyword.rlike(r"[^\x00-\x7F]"), keyword)), keyword)
-    words = F.array_sort(F.regexp_extract_all(composed, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    return F.regexp_extract_all(composed, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def phrase_of(keyword: Column) -> Column:
+    """The words of a keyword in binary order, joined by spaces; a keyword without words is
+    its own phrase."""
+    words = F.array_sort(words_of(keyword))
     return F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(keyword)
 
 

@@ -137,6 +137,28 @@ def daily_keyword_revenue(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONF
     )
 
 
+def revenue_history(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every version of the daily keyword revenue: purchase_date, search_domain,
+    search_keyword, valid_from, valid_to, revenue and purchases.
+
+    A version holds what was known once the files of the delivery date valid_from were in.
+    It ends with the next delivery that brings its group a purchase; the newest has no
+    valid_to. The delivery date stands in the file name; purchases in files named otherwise
+    are left out.
+    """
+    delivered = F.regexp_extract("file_name", r"\Ahits_([0-9]{8})-[0-9]{2}_[0-9]{3}\.tsv\z", 1)
+    dated = hits.withColumn("purchase_date", F.to_date(times.parse_local_datetime("date_time"))).withColumn(
+        "valid_from", F.try_to_timestamp(F.nullif(delivered, F.lit("")), F.lit("yyyyMMdd")).cast("date")
+    )
+    credited = credits(dated, cfg, keep=("purchase_date", "valid_from")).filter("valid_from is not null")
+    arrived = revenue_by_keyword(credited, by=("purchase_date", "valid_from"))
+    versions = Window.partitionBy("purchase_date", "search_domain", "search_keyword").orderBy("valid_from")
+    return arrived.select(
+        "purchase_date", "search_domain", "search_keyword", "valid_from", F.lead("valid_from").over(versions).alias("valid_to"),
+        F.sum("revenue").over(versions).cast(MONEY).alias("revenue"), F.sum("purchases").over(versions).alias("purchases"),
+    )
+
+
 def keyword_conversion(hits: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per (domain, keyword) seen in search lines: touches, distinct visitors, credited
     purchases and their revenue."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lasttouch.config import DEFAULT_CONFIG
-from lasttouch.operators import approx, attribution, credit_models, hits, people, phrases, quality, removal_effect, report
+from lasttouch.operators import approx, attribution, credit_models, hits, keyword_planning, people, phrases, quality, removal_effect, report
 from lasttouch.operators import visits as visit_operators
 from lasttouch.plans import incremental, jobs
 from lasttouch.session import materialize, work_dir
@@ -198,6 +198,25 @@ def daily_keyword_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return report.daily_keyword_revenue(_hits(spark, folder), cfg)
 
 
+def revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the table of versions and returns it read back."""
+    out = work_dir(spark, "revenue-history")
+    report.revenue_history(_hits(spark, folder), cfg).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def keyword_products(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_planning.keyword_products(_hits(spark, folder), cfg)
+
+
+def related_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_planning.related_keywords(_hits(spark, folder), cfg)
+
+
+def keyword_bid_values(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_planning.keyword_bid_values(_hits(spark, folder), cfg)
+
+
 def keyword_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return report.keyword_conversion(_hits(spark, folder), cfg)
 
