@@ -24,35 +24,48 @@ from lasttouch.sources.tables import read_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _apart(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``. The others are renamed meanwhile, so
+    that columns which ``change`` adds never replace one of the same name."""
+    aside = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    changed = change(docs.withColumnsRenamed(aside))
+    return changed.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose whole text is not judged toxic."""
-    scored = score_toxicity(docs, queries.toxicity_model(spark, docs, folder))
-    return scored.filter(F.col("score") < queries.TOXIC_FROM).select(docs.columns)
+    """Documents whose whole text is not judged toxic. Null texts are judged like empty
+    ones; repeated rows get the same verdict."""
+    model = queries.toxicity_model(spark, docs, folder)
+    return _apart(docs, lambda d: score_toxicity(d, model).filter(F.col("score") < queries.TOXIC_FROM))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that repeat an earlier one; a document of which no word
-    is left goes."""
-    left = dedup_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    is left goes. Null and empty texts stay; rows equal in id and text count as one."""
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+
+    def change(d: DataFrame) -> DataFrame:
+        return dedup_lines(d).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", length)
+
+    return _apart(docs, change)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+    Null and empty texts are in no group; rows that share an id stay or go together."""
     copies = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark. Null texts hold none."""
     hit = find_passages(docs, read_table(spark, folder, "benchmark")).filter("n_hit > 0").select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, lang, source, n_tokens, ids (packed 32-bit integers), and intact: whether the
-    ids decode to the text."""
+    ids decode to the text. A null text has no ids."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     coded = decode(encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
