@@ -38,13 +38,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
+def _projected(column: pa.Array, directions: np.ndarray) -> np.ndarray:
+    """The vectors, scaled to length one, along the directions. Vectors shorter or longer
+    than the directions use the components that both have, which never moves two vectors of
+    one length further apart."""
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    at = np.zeros((len(column), directions.shape[1]))
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        at[same] = _unit(_matrix(column.take(pa.array(same))))[:, : len(directions)] @ directions[:size]
+    return at
+
+
 def _directions(nodes: DataFrame, sample: int) -> np.ndarray:
-    """Principal directions of up to ``sample`` vectors. Any directions give right
-    results; these let the most intervals be skipped."""
+    """Principal directions of up to ``sample`` vectors, those of the commonest length. Any
+    directions give right results; these let the most intervals be skipped."""
     rows = nodes.orderBy(F.xxhash64("vector"), "id").limit(sample).select("vector").toArrow()
     if not rows.num_rows:
         return np.zeros((0, 0))
-    unit = _unit(_matrix(rows["vector"].combine_chunks()))
+    vectors = rows["vector"].combine_chunks()
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    kinds, counts = np.unique(sizes, return_counts=True)
+    unit = _unit(_matrix(vectors.take(pa.array(np.flatnonzero(sizes == kinds[counts.argmax()])))))
     return np.linalg.eigh(np.cov(unit, rowvar=False, bias=True).reshape(unit.shape[1], -1))[1][:, ::-1][:, :_BOX]
 
 
@@ -68,8 +83,7 @@ def near_vectors(
     nodes = materialize(
         valid.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("*", group), "vectors"
     )
-    sizes = [r[0] for r in nodes.select(F.size("vector")).distinct().limit(2).collect()]
-    directions = _directions(nodes, sample) if len(sizes) == 1 else np.zeros((0, 0))
+    directions = _directions(nodes, sample)
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
     blocks = _blocks(nodes, directions, reach)
     close = _close_blocks(blocks, reach)
@@ -96,7 +110,7 @@ def _blocks(nodes: DataFrame, directions: np.ndarray, reach: float) -> DataFrame
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = _unit(_matrix(batch.column(3))) @ directions if width and len(batch) else np.zeros((len(batch), 0))
+            at = _projected(batch.column(3), directions) if width and len(batch) else np.zeros((len(batch), 0))
             cells = np.floor(at[:, :_GRID] / reach).astype(np.int32)
             column = lambda x, t: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(t)) if x.shape[1] else pa.array([[]] * len(x), pa.list_(t))
             yield pa.RecordBatch.from_arrays([*batch.columns, column(cells, pa.int32()), column(at, pa.float64())], names=["group", "id", "copies", "vector", "cells", "at"])

@@ -23,7 +23,7 @@ from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import _sample, learn_toxicity, score_toxicity
 from lasttouch.llm.url_filters import filter_urls, label_pages
-from lasttouch.llm.vector_dedup import near_vectors
+from lasttouch.llm.vector_dedup import _directions, _projected, near_vectors
 
 SCHEMA = "doc_id bigint, text string, score string, ids string, n_words string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -185,6 +185,23 @@ def test_perfect_hash_is_minimal():
         perfect_hash.build(np.array([7, 7], np.uint64))
 
 
+def test_vectors_of_several_lengths_are_told_apart(spark):
+    """A few vectors of other lengths leave the directions of the rest in use, and no
+    projection moves two vectors further apart."""
+    rng = np.random.default_rng(6)
+    sizes = [12] * 200 + [3] * 20 + [40] * 20
+    rows = [(i, rng.normal(size=n).tolist()) for i, n in enumerate(sizes)]
+    nodes = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    directions = _directions(nodes, 1000)
+    assert len(directions) == 12 and directions.shape[1]
+    column = nodes.orderBy("id").toArrow()["vector"].combine_chunks()
+    at = _projected(column, directions)
+    for a, b in ((0, 200), (200, 220), (220, 240)):
+        unit = np.array([np.array(v) / np.linalg.norm(v) for _, v in rows[a:b]])
+        apart = np.linalg.norm(unit[:, None] - unit, axis=2)
+        assert (np.linalg.norm(at[a:b, None] - at[a:b], axis=2) <= apart + 1e-9).all() and np.ptp(at[a:b]) > 0.1
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 8))
