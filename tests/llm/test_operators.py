@@ -71,18 +71,33 @@ def _components(ids, linked):
     return part
 
 
-def test_near_duplicates(docs, texts, empty):
+def _near_by_brute_force(texts):
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", _fold(text))
         sets[i] = {tuple(words[j : j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     part = _components(sets, linked)
+    return {i: (len(s), part[i], part[i] == i) for i, s in sets.items()}, len(linked)
+
+
+def test_near_duplicates(docs, texts, empty):
+    want, n_links = _near_by_brute_force(texts)
     got = {r["doc_id"]: tuple(r)[1:] for r in near_duplicates(docs).collect()}
-    assert got == {i: (len(s), part[i], part[i] == i) for i, s in sets.items()} and len(linked) > 5
+    assert got == want and n_links > 5
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_regions_with_many_components(spark):
+    """One family larger than a block, whose members are linked, nearly linked or neither."""
+    rng = random.Random(8)
+    base = _prose(rng, 150).split()
+    texts = {i: " ".join(f"x{i}" if rng.random() < i % 9 / 150 else w for w in base) for i in range(260)}
+    want, n_links = _near_by_brute_force(texts)
+    got = {r["doc_id"]: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id int, text string")).collect()}
+    assert got == want and n_links > 1000 and sum(kept for _, _, kept in want.values()) > 20
+
+
 def test_passages(docs, texts, empty):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     first, want = {}, {}
