@@ -166,13 +166,14 @@ def _nearest(orders: DataFrame) -> DataFrame:
 
 
 def _mixed(orders: DataFrame, parts: DataFrame) -> DataFrame:
-    """region, id, part, main, lead, k: members of the regions that hold several components.
-    ``main`` is the largest component there, ``lead`` its smallest member and k their number."""
+    """region, id, part, main, lead, k, strays: members of the regions that hold several
+    components. ``main`` is the largest component there, ``lead`` its smallest member, k the
+    number of members and ``strays`` that of the members outside the main component."""
     placed = materialize(_placed(orders.select("region", "id"), parts), "placed-regions")
     held = placed.groupBy("region", "part").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lead"))
     largest = F.max(F.struct("n", "part", "lead")).alias("top")
     held = held.groupBy("region").agg(largest, F.sum("n").alias("k"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
-    return materialize(placed.join(held.select("region", F.col("top.part").alias("main"), "top.lead", "k"), "region"), "mixed-regions")
+    return materialize(placed.join(held.select("region", F.col("top.part").alias("main"), "top.lead", "k", (F.col("k") - F.col("top.n")).alias("strays")), "region"), "mixed-regions")
 
 
 def _leaders(mixed: DataFrame) -> DataFrame:
@@ -196,13 +197,13 @@ def _completed(mixed: DataFrame, near: DataFrame, percent: int) -> DataFrame:
     join the components it holds.
     """
     members = mixed.join(near.drop("text"), "id").withColumn("tree", F.array_position("regions", F.col("region")).cast("int") - 1)
-    members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("k") / _BLOCK)))
-    few = members.filter("part != main").select("region", F.col("block").alias("few")).distinct()
-    every = members.select("region", F.col("block").alias("other")).distinct()
-    meetings = few.join(every, "region")
+    dealt_to = lambda rows: F.pmod(F.xxhash64("id"), F.ceil(rows / _BLOCK))
+    strays = members.filter("part != main").withColumn("few", dealt_to(F.col("strays")))
+    members = members.withColumn("other", dealt_to(F.col("k")))
+    meetings = strays.select("region", "few").distinct().join(members.select("region", "other").distinct(), "region")
     columns = ["region", "few", "other", "id", "part", "n_shingles", "sketch", "tree"]
-    one = members.filter("part != main").withColumnRenamed("block", "few").join(meetings, ["region", "few"])
-    other = members.withColumnRenamed("block", "other").join(meetings, ["region", "other"])
+    one = strays.join(meetings, ["region", "few"])
+    other = members.join(meetings, ["region", "other"])
     dealt = one.select(*columns, F.lit(True).alias("outside")).unionByName(other.select(*columns, F.lit(False).alias("outside")))
     kind = near.schema["id"].dataType.simpleString()
 
