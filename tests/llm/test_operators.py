@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from lasttouch.llm import perfect_hash
+from lasttouch.llm import line_dedup, perfect_hash
 from lasttouch.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
 from lasttouch.llm.contamination import find_passages
 from lasttouch.llm.language import identify_language, learn_languages
@@ -24,6 +24,7 @@ from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import _sample, learn_toxicity, score_toxicity
 from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import _directions, _projected, near_vectors
+from lasttouch.session import materialize
 
 SCHEMA = "doc_id bigint, text string, score string, ids string, n_words string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -166,6 +167,21 @@ def test_lines_that_share_common_words(spark, similarity):
     assert {r["doc_id"] for r in dedup_lines(table, similarity=similarity).filter("n_removed > 0").collect()} == want
 
 
+def test_lines_of_common_words_are_not_fetched_again(spark, monkeypatch):
+    """Every word occurs in several lines, yet lines unlike each other hardly ever meet."""
+    rng, rows = random.Random(9), {}
+
+    def counted(df, name):
+        table = materialize(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize", counted)
+    table = spark.createDataFrame([(i, _prose(rng, 40)) for i in range(600)], "doc_id bigint, text string")
+    assert line_dedup.dedup_lines(table).filter("n_removed > 0").count() == 0
+    assert rows["line-texts"] < 200
+
+
 def test_byte_bpe(docs, texts, empty):
     tokens = read_ranks(RANKS)
     expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
