@@ -83,6 +83,14 @@ def test_pairs_then_latest_equal_event_time(hits, per_task):
     assert {tuple(r) for r in latest.collect()} == {tuple(r) for r in attribution.latest_earlier_search(hits, cfg).collect()}
 
 
+def test_pairs_of_a_busy_visitor_need_few_copies(spark):
+    purchases = spark.range(200).selectExpr("'v' AS visitor", "id AS purchase_seq")
+    searches = spark.range(200).selectExpr("'v' AS visitor", "id AS search_seq")
+    across, down = attribution._pair_blocks(purchases, searches, ["visitor"], 100)
+    assert across.count() + down.count() == 200 * 20 * 2
+    assert across.join(down, ["visitor", "_row", "_column"]).distinct().count() == 200 * 200
+
+
 def test_mode_diff_and_comparison(hits):
     diff = {r["hit_seq"]: (r["seq_touch_seq"], r["time_touch_seq"]) for r in attribution.attribution_mode_diff(hits).collect()}
     assert diff == {6: (6, None), 7: (None, 8)}
