@@ -43,3 +43,12 @@ def test_attribution_reads_parsed_lines_once_per_half(feed):
     # Both halves of the sliced scan read the written lines; the raw feed is not read here.
     assert len(scans) == 2 and all("referrer" not in s for s in scans)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "build",
+    [hits.search_domain, hits.external_referrers, hits.search_keyword, hits.search_touch, hits.search_hits, hits.search_param_usage],
+)
+def test_filters_do_not_repeat_referrer_parsing(feed, build):
+    plan = build(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("regexp_extract(") <= 2
