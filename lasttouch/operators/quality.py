@@ -3,7 +3,7 @@ fields, traffic sources, busy visitors and the event mix."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lasttouch.config import DEFAULT_CONFIG, AttributionConfig
@@ -14,6 +14,7 @@ from lasttouch.session import broadcast_if_small
 
 # Columns that are not part of a hit's content: its position and delivery file.
 DELIVERY_COLUMNS = ("hit_seq", "file_name")
+CONTENT_HASH = ("_content_a", "_content_b")
 # Delivery file names: hits_YYYYMMDD-HH_NNN.tsv, the hour in UTC.
 DELIVERY_FILE_PATTERN = r"^hits_([0-9]{8})-([0-9]{2})_[0-9]+\.tsv$"
 
@@ -22,10 +23,19 @@ def content_columns(hits: DataFrame) -> list[str]:
     return [c for c in hits.columns if c not in DELIVERY_COLUMNS and c != "seq_bucket"]
 
 
+def content_hashes(hits: DataFrame) -> dict[str, Column]:
+    """A 128-bit hash of a hit's whole content, in the two columns CONTENT_HASH."""
+    # A hash passes over NULLs, so it also takes in which columns are NULL.
+    content = [x for c in content_columns(hits) for x in (F.col(c), F.col(c).isNull())]
+    return {name: F.xxhash64(F.lit(i), *content) for i, name in enumerate(CONTENT_HASH)}
+
+
 def repeated_hits(hits: DataFrame) -> DataFrame:
     """Groups of lines equal in every content column (NULL equal to NULL): first line,
-    number of copies and number of delivery files. Lines that occur once are absent."""
-    groups = hits.groupBy(*content_columns(hits)).agg(
+    number of copies and number of delivery files. Lines that occur once are absent. Content
+    is grouped by its hash, so that tasks hold and exchange a few bytes for each line."""
+    lines = hits.select(*DELIVERY_COLUMNS, *[h.alias(name) for name, h in content_hashes(hits).items()])
+    groups = lines.groupBy(*CONTENT_HASH).agg(
         F.min("hit_seq").alias("first_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("file_name").alias("files"),

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lasttouch.operators.quality import content_columns, dedup_hits
+from lasttouch.operators.quality import CONTENT_HASH, content_hashes, dedup_hits
 from lasttouch.plans.incremental import StateStore
 from lasttouch.session import materialize
 from lasttouch.sources import feed
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
-CONTENT_HASH = ("_content_a", "_content_b")
 QUARANTINE_SCHEMA = "file_name string, missing_columns array<string>"
 
 
@@ -70,9 +69,7 @@ def dedup_hits_stream(
     columns are read.
     """
     spark, root = hits.sparkSession, output_dir.rstrip("/")
-    # A hash passes over NULLs, so it also takes in which columns are NULL.
-    content = [x for c in content_columns(hits) for x in (F.col(c), F.col(c).isNull())]
-    hashes = {name: F.xxhash64(F.lit(i), *content) for i, name in enumerate(CONTENT_HASH)}
+    hashes = content_hashes(hits)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         fresh = dedup_hits(batch).withColumns(hashes)

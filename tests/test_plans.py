@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from lasttouch.operators import attribution, hits, report
+from lasttouch.operators import attribution, hits, quality, report
 from lasttouch.sources import tables
 from tests.conftest import data_dir
 
@@ -52,3 +52,10 @@ def test_attribution_reads_parsed_lines_once_per_half(feed):
 def test_filters_do_not_repeat_referrer_parsing(feed, build):
     plan = build(feed)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("regexp_extract(") <= 2
+
+
+@pytest.mark.parametrize("build", [quality.repeated_hits])
+def test_repeats_are_found_without_sorting_whole_lines(feed, build):
+    plan = build(feed)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("_content_a" in k for k in keys) and not any("pagename" in k or "user_agent" in k for k in keys)
