@@ -46,7 +46,7 @@ def _fold(doc_id: str, folds: int) -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """Learned from the labelled rows of ``docs`` outside the held-out fold."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").filter(_fold("doc_id", 3) != 1)
-    return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(docs.select("doc_id", "text"), labels)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

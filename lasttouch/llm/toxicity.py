@@ -18,11 +18,12 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lasttouch.llm.columns import BatchFunction, add_columns
 from lasttouch.llm.compression import compressor
+from lasttouch.session import materialize
 
 _WORD = re.compile(r"[^\W\d_]+")
 # Closes every window and dictionary entry, so that a whole word is copied in one piece
@@ -55,11 +56,14 @@ class _Lengths(dict):
         settings = dict(window_log=17, chain_log=16, hash_log=15, search_log=9, min_match=4, target_length=64)
         self.tools = [compressor(d, strategy=zstandard.STRATEGY_GREEDY, **settings) for d in (model.toxic, model.ordinary)]
 
+    def measure(self, word: str) -> tuple[int, int]:
+        window = word.encode() + _FRAME
+        return tuple(len(t.compress(window)) for t in self.tools)
+
     def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) > _MAX_REMEMBERED:
             self.clear()
-        window = word.encode() + _FRAME
-        self[word] = lengths = tuple(len(t.compress(window)) for t in self.tools)
+        self[word] = lengths = self.measure(word)
         return lengths
 
 
@@ -72,8 +76,7 @@ class _Hits(dict):
     def __missing__(self, word: str) -> bool:
         if len(self) > _MAX_REMEMBERED:
             self.clear()
-            self.lengths.clear()
-        toxic, ordinary = self.lengths[word]
+        toxic, ordinary = self.lengths.measure(word)
         self[word] = hit = toxic <= self.model.most and ordinary - toxic >= self.model.gain
         return hit
 
@@ -105,15 +108,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return w, float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
 
 
-def learn_toxicity(docs: DataFrame, *, text: str = "text", toxic: str = "toxic", max_docs: int = 12_000) -> ToxicityModel:
-    """A model from the rows of ``docs`` whose ``toxic`` is 0 or 1.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame | None = None, *, key: str = "doc_id", text: str = "text", toxic: str = "toxic", max_docs: int = 12_000
+) -> ToxicityModel:
+    """A model from the rows of ``docs`` whose ``toxic`` is 0 or 1. The column may stand in
+    a table of its own, ``labels``, beside the documents' ``key``.
 
     At most ``max_docs`` different texts, chosen by a hash, reach the driver, and only the
     counts of their words stay there. Two thirds make the dictionaries, the rest the thresholds and
     the score. Without texts of both kinds, every text gets a score near 0.
     """
     fit, check = [], []
-    for row in _sample(docs, text, toxic, max_docs).toLocalIterator():
+    sample = _sample(docs, text, toxic, max_docs) if labels is None else _sample_by_key(docs, labels, key, text, toxic, max_docs)
+    for row in sample.toLocalIterator():
         (check if (row["hash"] >> 20) % 3 == 0 else fit).append((row["toxic"], Counter(_words(row["text"]))))
     fit.sort(key=lambda r: (r[0], len(r[1])))
     seen = [Counter(w for y, words in fit if y == kind for w in words) for kind in (0, 1)]
@@ -141,14 +148,28 @@ def _sample(docs: DataFrame, text: str, toxic: str, max_docs: int) -> DataFrame:
     labelled = docs.filter(F.col(toxic).isin(0, 1) & F.col(text).isNotNull()).select(
         F.xxhash64(text).alias("hash"), F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text")
     )
-    different = labelled.select("hash", "toxic").distinct()
+    chosen = _chosen(labelled.select("hash", "toxic").distinct(), max_docs)
+    return labelled.filter(chosen).dropDuplicates(["hash", "toxic"])
+
+
+def _sample_by_key(docs: DataFrame, labels: DataFrame, key: str, text: str, toxic: str, max_docs: int) -> DataFrame:
+    """The same with labels by key. Documents meet their labels as hashes; only the texts
+    of the sample are fetched."""
+    hashes = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    known = labels.filter(F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
+    different = materialize(hashes.join(known, "key").groupBy("hash", "toxic").agg(F.min("key").alias("key")), "labelled-texts")
+    wanted = different.filter(_chosen(different, max_docs))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(wanted), ["key", "hash"]).select("hash", "toxic", "text").dropDuplicates(["hash", "toxic"])
+
+
+def _chosen(different: DataFrame, max_docs: int) -> Column:
+    """A condition on ``hash`` that at most ``max_docs`` rows of ``different`` meet."""
     share = (1 << 20) * max_docs // max(different.count(), max_docs, 1)
     chosen = F.pmod("hash", F.lit(1 << 20)) < share
     # The share holds for the average; the few texts beyond the limit go by their hash.
     hashes = sorted(row["hash"] for row in different.filter(chosen).select("hash").toLocalIterator())
-    if len(hashes) > max_docs:
-        chosen &= F.col("hash") < hashes[max_docs]
-    return labelled.filter(chosen).dropDuplicates(["hash", "toxic"])
+    return chosen & (F.col("hash") < hashes[max_docs]) if len(hashes) > max_docs else chosen
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from lasttouch.llm.line_dedup import dedup_lines
 from lasttouch.llm.near_dedup import _least_agreements, near_duplicates
 from lasttouch.llm.passages import remove_repeats
 from lasttouch.llm.token_store import write_token_store
-from lasttouch.llm.toxicity import _sample, learn_toxicity, score_toxicity
+from lasttouch.llm.toxicity import _sample, _sample_by_key, learn_toxicity, score_toxicity
 from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import _directions, _projected, near_vectors
 from lasttouch.session import materialize
@@ -341,6 +341,19 @@ def test_copies_do_not_change_what_is_learned_about_toxicity(spark):
     assert 0 < _sample(often, "text", "toxic", 50).count() <= 50
 
 
+def test_labels_by_key_meet_hashes_instead_of_texts(spark):
+    rows = [(i % 90 or None, None if i % 7 == 0 else f"text {i % 40}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, (0, 1, 2, None)[i % 4]) for i in range(80)] + [(5, 0)], "doc_id bigint, toxic int")
+    joined = docs.join(labels, "doc_id")
+    for limit in (10, 1000):
+        want = _sample(joined, "text", "toxic", limit)
+        got = _sample_by_key(docs, labels, "doc_id", "text", "toxic", limit)
+        assert sorted(got.collect()) == sorted(want.collect()) != []
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_number_signs_are_no_letters(spark):
     table = spark.createDataFrame([("½ ²",), ("ª",), ("5 words",)], "text string")
     found = identify_language(table, {"aa": b"some words", "bb": b"other text"}).collect()
