@@ -11,7 +11,11 @@ up two pairs of neighbours in that order, so one of the first few pairs is the s
 sets, and only lines that meet in such a pair are compared. Pairs are rare even where all
 words are common, and those that one set alone has are dropped after a single shuffle.
 Below a similarity of about 0.7 there may be no unbroken pair, and single words take their
-place. The lines that meet are verified on their texts, the only ones fetched again.
+place.
+
+Every set also has 64 bits, each telling whether an odd number of its words hash to it. Two
+sets differ in at least as many words as bits, so nearly all lines that meet by chance are
+told apart by their bits. The others are verified on their texts, the only ones fetched again.
 
 A block of near copies shares its pairs, and comparing all its lines would be quadratic. So
 each line is first compared with the earliest line at each of its pairs. That settles
@@ -26,9 +30,10 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lasttouch.session import materialize
+from lasttouch.session import materialize, only_last_table_kept
 
 _LINE = ("doc", "text_hash", "line")
+_EARLIER = ("before", "other", "m", "other_bits")
 _OTHER_SPACES = "\t\r\f\x0b"
 _EPSILON = 1e-9
 
@@ -44,10 +49,17 @@ def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    with only_last_table_kept():
+        removed = _removed_lines(texts, similarity)
+    return _rebuild(docs, removed, key, text)
+
+
+def _removed_lines(texts: DataFrame, similarity: float) -> DataFrame:
+    """doc, text_hash and _removed, the numbers of the lines to remove."""
     lines = materialize(_line_sets(texts, similarity), "line-sets")
     place = F.struct(*_LINE)
     sets = lines.groupBy("set").agg(
-        F.min(place).alias("place"), F.min("n").alias("n"), F.count(F.lit(1)).alias("k")
+        F.min(place).alias("place"), F.min("n").alias("n"), F.min("bits").alias("bits"), F.count(F.lit(1)).alias("k")
     )
     sets = materialize(sets, "distinct-line-sets")
     copies = sets.filter("k > 1").select("set", F.col("place").alias("first"))
@@ -55,7 +67,7 @@ def dedup_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     verdicts = materialize(copies.unionByName(similar), "line-verdicts")
     repeats = lines.select(*_LINE, "set").join(verdicts, "set").filter(F.col("first").isNull() | (place != F.col("first")))
     removed = repeats.groupBy("doc", "text_hash").agg(F.collect_set("line").alias("_removed"))
-    return _rebuild(docs, materialize(removed, "removed-lines"), key, text)
+    return materialize(removed, "removed-lines")
 
 
 def _words(line: Column) -> Column:
@@ -67,9 +79,9 @@ def _words(line: Column) -> Column:
 
 
 def _line_sets(texts: DataFrame, similarity: float) -> DataFrame:
-    """doc, text_hash, line, set (a hash of the whole set), n (its size) and first: the codes
-    of its first words, as many as may be needed to meet every similar set. A code orders
-    words by length, longest first, then by hash."""
+    """doc, text_hash, line, set (a hash of the whole set), n (its size), first: the codes of
+    its first words, as many as may be needed to meet every similar set, and bits. A code
+    orders words by length, longest first, then by hash."""
     lines = texts.select("doc", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
     code = lambda w: F.shiftrightunsigned(F.xxhash64(w), 6) - F.shiftleft(F.least(F.length(w), F.lit(31)).cast("bigint"), 58)
     codes = F.array_remove(F.array_distinct(F.transform(_words(F.col("value")), code)), code(F.lit("")))
@@ -80,9 +92,11 @@ def _line_sets(texts: DataFrame, similarity: float) -> DataFrame:
     both = F.floor((n + F.floor(n / F.lit(similarity) + _EPSILON)) * F.lit((1 - similarity) / (1 + similarity)) + _EPSILON)
     needed = own + both + 2 if _pairs_suffice(similarity) else own + 1
     first = F.when(able, F.slice("codes", F.lit(1), needed.cast("int")))
+    flip = lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), c.bitwiseAND(63).cast("int")))
+    bits = F.when(able, F.aggregate("codes", F.lit(0).cast("bigint"), flip))
     # A test on the words themselves would be pushed down and split every line twice.
     worded = lines.filter(F.trim("value", F.lit(" " + _OTHER_SPACES)) != "")
-    return worded.withColumn("codes", F.sort_array(codes)).select(*_LINE, F.xxhash64("codes").alias("set"), n.alias("n"), first.alias("first"))
+    return worded.withColumn("codes", F.sort_array(codes)).select(*_LINE, F.xxhash64("codes").alias("set"), n.alias("n"), first.alias("first"), bits.alias("bits"))
 
 
 def _pairs_suffice(similarity: float) -> bool:
@@ -107,16 +121,31 @@ def _similar(texts: DataFrame, lines: DataFrame, sets: DataFrame, similarity: fl
     ranges = pairs.repartition("pair").distinct().select("*", F.min("set").over(at).alias("a"), F.max("set").over(at).alias("b"))
     met = materialize(ranges.filter("a != b").select("pair", "set"), "shared-pairs")
     shared = materialize(met.join(sets.drop("k"), "set"), "sets-at-pairs")
-    leads = shared.groupBy("pair").agg(F.min(F.struct("place", "set", "n")).alias("lead"))
-    leads = materialize(leads.select("pair", "lead.set", "lead.n").toDF("pair", "other", "m"), "first-lines")
-    values = materialize(_values(texts, shared.select("set", "place").distinct()), "line-texts")
-    found = materialize(_verified(shared.join(leads, "pair").filter("set != other"), values, similarity), "line-matches")
+    leads = shared.groupBy("pair").agg(F.min(F.struct("place", "set", "n", "bits")).alias("lead"))
+    leads = materialize(leads.select("pair", "lead.*").toDF("pair", *_EARLIER), "first-lines")
+    at_first = materialize(_likely(shared, leads, similarity), "likely-at-first-lines")
 
-    # The earliest line at a pair has none before it there.
-    later = shared.join(leads.select("pair", "other"), "pair").filter("set != other").drop("other").join(found, "set", "left_anti")
-    earlier = shared.select("pair", *[F.col(a).alias(b) for a, b in (("set", "other"), ("n", "m"), ("place", "before"))])
-    rest = later.join(earlier, "pair").filter(F.col("before") < F.col("place"))
-    return found.unionByName(_verified(rest, values, similarity))
+    # Lines unlike the first ones may be similar to others that they meet.
+    others = shared.select("pair", "place", "set", "n", "bits").toDF("pair", *_EARLIER)
+    unlike = shared.join(at_first.select("set").distinct(), "set", "left_anti")
+    likely = materialize(at_first.unionByName(_likely(unlike, others, similarity)), "likely-pairs")
+    found = materialize(_verified(texts, likely), "line-matches")
+
+    # So may the few that only seemed to be similar to a first line.
+    doubtful = at_first.select("set").distinct().join(found, "set", "left_anti")
+    likely = materialize(_likely(shared.join(doubtful, "set", "left_semi"), others, similarity), "likely-pairs")
+    return found if likely.isEmpty() else found.unionByName(_verified(texts, likely))
+
+
+def _likely(sets: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of a set and an earlier one it meets whose sizes and bits allow them to be
+    similar, each once, with the number of words needed in common."""
+    n, m = F.col("n"), F.col("m")
+    needed = F.ceil((n + m) * F.lit(similarity / (1 + similarity)) - _EPSILON)
+    differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    met = sets.join(earlier, "pair").filter(F.col("before") < F.col("place"))
+    possible = met.filter((F.least(n, m) >= needed) & (differing <= n + m - 2 * needed))
+    return possible.select("set", "place", "other", "before", needed.alias("needed")).distinct()
 
 
 def _values(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,15 +158,11 @@ def _values(texts: DataFrame, sets: DataFrame) -> DataFrame:
     return held.select("w.set", F.get("lines", F.col("w.line")).alias("value"))
 
 
-def _verified(pairs: DataFrame, values: DataFrame, similarity: float) -> DataFrame:
-    """The distinct ``set`` of the pairs (set, other) that are similar. n and m are the
-    sizes."""
-    n, m = F.col("n"), F.col("m")
-    needed = F.ceil((n + m) * F.lit(similarity / (1 + similarity)) - _EPSILON)
-    possible = pairs.filter(F.least(n, m) >= needed)
-    both = possible.select("set", "other", needed.alias("needed")).distinct().join(values, "set").join(
-        values.select(F.col("set").alias("other"), F.col("value").alias("other_value")), "other"
-    )
+def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct ``set`` of the pairs that have the needed words in common."""
+    wanted = pairs.select("set", "place").union(pairs.select("other", "before")).distinct()
+    values = materialize(_values(texts, wanted), "line-texts")
+    both = pairs.select("set", "other", "needed").join(values, "set").join(values.toDF("other", "other_value"), "other")
     common = F.size(F.array_remove(F.array_intersect(_words(F.col("value")), _words(F.col("other_value"))), ""))
     return both.filter(common >= F.col("needed")).select("set").distinct()
 

@@ -24,7 +24,7 @@ from lasttouch.llm.token_store import write_token_store
 from lasttouch.llm.toxicity import _sample, _sample_by_key, learn_toxicity, score_toxicity
 from lasttouch.llm.url_filters import filter_urls, label_pages
 from lasttouch.llm.vector_dedup import _directions, _projected, near_vectors
-from lasttouch.session import materialize
+from lasttouch.session import materialize, only_last_table_kept
 
 SCHEMA = "doc_id bigint, text string, score string, ids string, n_words string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -181,6 +181,21 @@ def test_lines_of_common_words_are_not_fetched_again(spark, monkeypatch):
     assert line_dedup.dedup_lines(table).filter("n_removed > 0").count() == 0
     assert rows["line-texts"] < 200
 
+    rows.clear()
+    meeting = table.selectExpr("doc_id", "concat(text, ' neighbouringwordsofeveryline anotherlongwordofeveryline')  as text")
+    assert line_dedup.dedup_lines(meeting).filter("n_removed > 0").count() == 0
+    assert rows["sets-at-pairs"] >= 600 and rows["line-texts"] < 60
+
+
+def test_tables_of_a_step_go_when_it_ends(spark):
+    with only_last_table_kept():
+        first = materialize(spark.range(3), "first")
+        with only_last_table_kept():
+            inner = materialize(first, "inner")
+        result = materialize(inner, "result")
+    left = [os.path.exists(urlparse(t.inputFiles()[0]).path) for t in (first, inner, result)]
+    assert left == [False, False, True] and result.count() == 3
+
 
 def test_byte_bpe(docs, texts, empty):
     tokens = read_ranks(RANKS)
