@@ -7,6 +7,7 @@ import os
 import random
 import re
 from math import ceil, comb
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -193,8 +194,9 @@ def test_tables_of_a_step_go_when_it_ends(spark):
         with only_last_table_kept():
             inner = materialize(first, "inner")
         result = materialize(inner, "result")
-    left = [os.path.exists(urlparse(t.inputFiles()[0]).path) for t in (first, inner, result)]
-    assert left == [False, False, True] and result.count() == 3
+        files = [urlparse(t.inputFiles()[0]).path for t in (first, inner, result)]
+        assert all(map(os.path.exists, files[::2]))
+    assert [os.path.exists(f) for f in files] == [False, False, True] and result.count() == 3
 
 
 def test_byte_bpe(docs, texts, empty):
