@@ -31,6 +31,9 @@ _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 # Texts encoded at once hold about this many characters; bounds the memory of one call.
 GROUP_CHARS = 1 << 20
+# Pieces that a worker remembers. Where texts are decoded in the same stage, every core has two
+# workers that take turns at encoding, and both keep theirs.
+MAX_PIECES = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -89,7 +92,7 @@ def encode(docs: DataFrame, rank_file: str, *, text: str = "text", offsets: bool
     position = docs.columns.index(text)
 
     def make() -> BatchFunction:
-        encoder = shared_encoder(rank_file, lambda: PieceEncoder(build_tokenizer(tokens), _PIECE.findall))
+        encoder = shared_encoder(rank_file, lambda: PieceEncoder(build_tokenizer(tokens), _PIECE.findall, MAX_PIECES))
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
 
         def run(batch: pa.RecordBatch) -> list[pa.Array]:

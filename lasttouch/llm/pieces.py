@@ -36,8 +36,8 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes lists of texts; ``cut`` gives the pieces of a text."""
 
-    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]]) -> None:
-        self.tokenizer, self.cut = tokenizer, cut
+    def __init__(self, tokenizer: Tokenizer, cut: Callable[[str], list[str]], max_pieces: int = MAX_PIECES) -> None:
+        self.tokenizer, self.cut, self.max_pieces = tokenizer, cut, max_pieces
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self._reset()
 
@@ -45,9 +45,15 @@ class PieceEncoder:
         self.codes, self.known = _Codes(), 0
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and how many each has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), lengths
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
-        if len(self.codes) > MAX_PIECES:
+        if len(self.codes) > self.max_pieces:
             self._reset()
         code, counts = self.codes.__getitem__, np.zeros(len(texts), np.int64)
         found = []
@@ -58,10 +64,9 @@ class PieceEncoder:
         if len(self.codes) > self.known:
             fresh = list(self.codes)[self.known :]
             calls = (fresh[i : i + _CALL_PIECES] for i in range(0, len(fresh), _CALL_PIECES))
-            ids = [e.ids for call in calls for e in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            ids, lengths = zip(*map(self._encode, calls))
+            self.ids = np.concatenate([self.ids, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
             self.known = len(self.codes)
         codes = np.concatenate(found) if found else np.zeros(0, np.int64)
         lengths = self.ends[codes + 1] - self.ends[codes]

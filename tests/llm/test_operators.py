@@ -10,12 +10,14 @@ from math import ceil, comb
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from lasttouch.llm import line_dedup, perfect_hash
 from lasttouch.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
+from lasttouch.llm.columns import PART_BYTES, add_columns
 from lasttouch.llm.contamination import find_passages
 from lasttouch.llm.language import identify_language, learn_languages
 from lasttouch.llm.line_dedup import dedup_lines
@@ -199,6 +201,13 @@ def test_tables_of_a_step_go_when_it_ends(spark):
     assert [os.path.exists(f) for f in files] == [False, False, True] and result.count() == 3
 
 
+def test_long_texts_are_handled_in_small_parts(spark):
+    long = spark.range(0, 6000, 1, 1).selectExpr("id", "repeat('long text ', 300) as text")
+    sized = add_columns(long, "size bigint", lambda: lambda part: [pa.array([part.nbytes] * len(part))])
+    row = sized.selectExpr("max(size)", "count(distinct id)", "min(length(text))").first()
+    assert row[0] <= PART_BYTES and row[1:] == (6000, 3000)
+
+
 def test_byte_bpe(docs, texts, empty):
     tokens = read_ranks(RANKS)
     expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
